@@ -11,10 +11,8 @@ from retail_lake.functions.parsing import parse_date, parse_decimal, parse_int
 from retail_lake.functions.rules import all_hold, failed_rules, sales_rules
 from retail_lake.functions.text import canonical_region, plain_region, trim_spaces
 from retail_lake.operators.cleaning import desc_nulls_last, latest_per_key
+from retail_lake.sales_columns import SALES_COLUMNS
 
-# Typed sales columns in table order (lineage last).
-SALES_COLUMNS = ["order_id", "sale_date", "customer_id", "product_id", "product",
-                 "quantity", "amount", "region", "channel", "_ingest_ts", "_source_file"]
 
 # Which version of a re-sent order wins: newest arrival, then the payload
 # (NULL lowest), so the choice is the same under any partitioning.
