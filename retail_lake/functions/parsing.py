@@ -3,7 +3,9 @@
 Every parser returns NULL instead of failing, so a malformed value becomes a
 data-quality finding (the row is quarantined) rather than a job failure. The
 text is gated by a pattern first because Spark's casts are more lenient than
-the feeds' contract (they trim blanks and accept ``1-5``-style dates).
+the feeds' contract (they trim blanks and accept ``1-5``-style dates). The
+patterns end in ``\\z`` (end of input), not ``$``, which would also accept a
+trailing line break.
 """
 
 from __future__ import annotations
@@ -12,11 +14,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text: digits with an optional sign, nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Dot-decimal text: digits with an optional sign and an optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # ISO-8601 local date-time: date, 'T', hours and minutes, optional seconds and fraction.
-LOCAL_DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$"
+LOCAL_DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -47,7 +49,7 @@ def parse_local_datetime_utc(c: Column | str) -> Column:
     not depend on the session time zone.
     """
     c = _col(c)
-    padded = F.when(c.rlike(r"T[0-9]{2}:[0-9]{2}$"), F.concat(c, F.lit(":00"))).otherwise(c)
+    padded = F.when(c.rlike(r"T[0-9]{2}:[0-9]{2}\z"), F.concat(c, F.lit(":00"))).otherwise(c)
     parsed = F.try_to_timestamp(F.concat(padded, F.lit("Z")),
                                 F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"))
     return F.when(c.rlike(LOCAL_DATETIME_TEXT), parsed)

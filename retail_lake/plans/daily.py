@@ -361,3 +361,206 @@ def flow_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily batch over the feed tables; returns the daily KPI table."""
     return DailyRun.from_feeds(spark, data_dir, "daily_batch").run_all()
+
+
+# Expected rows in DuckDB SQL over the feed tables (views named after them) ---------
+# Money is kept in integer cents where a quotient is rounded, because DuckDB
+# divides decimals in floating point; ``x // y`` with ``2x + y`` rounds half up.
+
+REGION_SQL = """CASE lower(trim({c}, ' '))
+      WHEN 'sudeste' THEN 'Sudeste' WHEN 'sul' THEN 'Sul' WHEN 'nordeste' THEN 'Nordeste'
+      WHEN 'norte' THEN 'Norte' WHEN 'centro-oeste' THEN 'Centro-Oeste'
+      ELSE array_to_string(list_transform(string_split(lower(trim({c}, ' ')), ' '),
+                                          lambda w: upper(w[1]) || w[2:]), ' ') END"""
+
+SALES_CTES_SQL = f"""
+sales_typed AS (
+  SELECT order_id,
+    CASE WHEN regexp_full_match(sale_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(sale_date AS DATE) END AS sale_date,
+    CASE WHEN regexp_full_match(customer_id, '[+-]?[0-9]+') THEN TRY_CAST(customer_id AS INTEGER) END AS customer_id,
+    CASE WHEN regexp_full_match(product_id, '[+-]?[0-9]+') THEN TRY_CAST(product_id AS INTEGER) END AS product_id,
+    trim(product, ' ') AS product,
+    CASE WHEN regexp_full_match(quantity, '[+-]?[0-9]+') THEN TRY_CAST(quantity AS INTEGER) END AS quantity,
+    CASE WHEN regexp_full_match(amount, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(amount AS DECIMAL(12,2)) END AS amount,
+    {REGION_SQL.format(c="region")} AS region,
+    channel, _ingest_ts, _source_file
+  FROM sales_feed),
+sales_chosen AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _ingest_ts DESC NULLS LAST,
+      amount DESC NULLS LAST, quantity DESC NULLS LAST, product_id DESC NULLS LAST, sale_date DESC NULLS LAST,
+      customer_id DESC NULLS LAST, region DESC NULLS LAST, product DESC NULLS LAST,
+      _source_file DESC NULLS LAST, channel DESC NULLS LAST) AS rn
+    FROM sales_typed) WHERE rn = 1),
+sales_flagged AS (
+  SELECT *,
+    concat_ws('; ',
+      CASE WHEN NOT coalesce(amount > 0, false) THEN 'valor_positivo' END,
+      CASE WHEN NOT coalesce(quantity BETWEEN 1 AND 100, false) THEN 'quantidade_valida' END,
+      CASE WHEN customer_id IS NULL THEN 'cliente_informado' END,
+      CASE WHEN NOT coalesce(sale_date <= DATE '2025-05-15', false) THEN 'data_nao_futura' END,
+      CASE WHEN NOT coalesce(region IN ('Sudeste', 'Sul', 'Nordeste', 'Norte', 'Centro-Oeste'), false)
+           THEN 'regiao_conhecida' END) AS reason
+  FROM sales_chosen),
+clean_sales AS (
+  SELECT order_id, sale_date, customer_id, product_id, product, quantity, amount, region, channel,
+         _ingest_ts, _source_file
+  FROM sales_flagged WHERE reason = ''),
+sales_quarantine AS (
+  SELECT order_id, sale_date, customer_id, product_id, product, quantity, amount, region, channel,
+         _ingest_ts, _source_file, reason
+  FROM sales_flagged WHERE reason <> ''),
+weather_typed AS (
+  SELECT CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(date AS DATE) END AS date,
+    {REGION_SQL.format(c="region")} AS region,
+    avg_temp, rain_mm, TRY_CAST(humidity_pct AS INTEGER) AS humidity_pct, _ingest_ts
+  FROM weather_feed),
+weather_chosen AS (
+  SELECT * EXCLUDE (rn),
+    avg_temp IS NOT NULL AND coalesce(rain_mm >= 0, false) AND coalesce(humidity_pct BETWEEN 0 AND 100, false)
+      AND coalesce(region IN ('Sudeste', 'Sul', 'Nordeste', 'Norte', 'Centro-Oeste'), false) AS valid
+  FROM (SELECT *, row_number() OVER (PARTITION BY date, region ORDER BY _ingest_ts DESC NULLS LAST,
+          avg_temp DESC NULLS LAST, rain_mm DESC NULLS LAST, humidity_pct DESC NULLS LAST) AS rn
+        FROM weather_typed) WHERE rn = 1),
+clean_weather AS (
+  SELECT date, region, avg_temp, rain_mm, humidity_pct, _ingest_ts FROM weather_chosen WHERE valid),
+enriched AS (
+  SELECT s.order_id, s.sale_date AS date, s.customer_id, s.product_id, s.product, s.quantity, s.amount,
+         s.region, w.avg_temp, w.rain_mm, w.humidity_pct, s._ingest_ts
+  FROM clean_sales s JOIN clean_weather w ON s.sale_date = w.date AND s.region = w.region),
+without_weather AS (
+  SELECT s.order_id, s.sale_date AS date, s.customer_id, s.product_id, s.product, s.quantity, s.amount,
+         s.region, s._ingest_ts
+  FROM clean_sales s ANTI JOIN clean_weather w ON s.sale_date = w.date AND s.region = w.region),
+fact AS (
+  SELECT order_id, date, customer_id, product_id, region, quantity, amount, avg_temp, rain_mm,
+    CASE WHEN quantity IS NOT NULL AND quantity <> 0 THEN
+      CAST(CAST(floor((2 * CAST(amount * 100 AS HUGEINT) + quantity) / (2 * quantity)) AS DECIMAL(18,0))
+           * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(12,2)) END AS unit_price
+  FROM enriched),
+dim_product AS (
+  SELECT product_id, min(product) AS product_name,
+    CASE WHEN regexp_matches(lower(min(product)), 'fone|headset') THEN 'Audio'
+         WHEN regexp_matches(lower(min(product)), 'mouse|teclado') THEN 'Perifericos'
+         WHEN regexp_matches(lower(min(product)), 'cabo|hub|carregador') THEN 'Acessorios'
+         ELSE 'Outros' END AS category
+  FROM enriched GROUP BY product_id),
+dim_date AS (
+  SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+    CAST(day(date) AS INTEGER) AS day, CAST(quarter(date) AS INTEGER) AS quarter,
+    dayname(date) AS weekday_name, CAST(dayofweek(date) + 1 AS INTEGER) AS weekday_number,
+    dayofweek(date) IN (0, 6) AS weekend, strftime(date, '%Y-%m') AS year_month
+  FROM (SELECT DISTINCT date FROM enriched)),
+dim_region AS (
+  SELECT region, CASE WHEN region IN ('Sudeste', 'Sul') THEN 'Sul-Sudeste' ELSE 'Norte-Nordeste-Centro' END
+         AS macro_region
+  FROM (SELECT DISTINCT region FROM enriched)),
+daily_kpis AS (
+  SELECT date, region, count(*) AS orders, CAST(sum(amount) AS DECIMAL(22,2)) AS revenue,
+    CAST(CAST(floor((2 * CAST(sum(amount) * 100 AS HUGEINT) * 10000 + count(*)) / (2 * count(*))) AS DECIMAL(28,0))
+         * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(16,6)) AS mean_amount,
+    min(amount) AS min_amount, max(amount) AS max_amount
+  FROM fact GROUP BY date, region),
+product_kpis AS (
+  SELECT product_id, count(*) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+         CAST(sum(amount) AS DECIMAL(22,2)) AS revenue
+  FROM fact GROUP BY product_id)
+"""
+
+CLEAN_SALES_SQL = f"WITH {SALES_CTES_SQL} SELECT * FROM clean_sales"
+CLEAN_WEATHER_SQL = f"WITH {SALES_CTES_SQL} SELECT * FROM clean_weather"
+ENRICH_SALES_WEATHER_SQL = f"WITH {SALES_CTES_SQL} SELECT * FROM enriched"
+FACT_SALES_SQL = f"WITH {SALES_CTES_SQL} SELECT * FROM fact"
+DIM_PRODUCT_SQL = f"WITH {SALES_CTES_SQL} SELECT * FROM dim_product"
+DIM_DATE_SQL = f"WITH {SALES_CTES_SQL} SELECT * FROM dim_date"
+DIM_REGION_SQL = f"WITH {SALES_CTES_SQL} SELECT * FROM dim_region"
+DAILY_KPIS_SQL = f"WITH {SALES_CTES_SQL} SELECT * FROM daily_kpis"
+PRODUCT_KPIS_SQL = f"WITH {SALES_CTES_SQL} SELECT * FROM product_kpis"
+
+DAILY_KPIS_DETAILED_SQL = f"""WITH {SALES_CTES_SQL}
+SELECT date, region, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
+  CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(amount) AS DECIMAL(22,2)) AS revenue,
+  CAST(CAST(floor((2 * CAST(sum(amount) * 100 AS HUGEINT) + count(amount)) / (2 * count(amount))) AS DECIMAL(28,0))
+       * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(16,2)) AS mean_ticket,
+  CAST(floor((2 * sum(CAST(round(avg_temp * 1000000) AS HUGEINT)) + count(avg_temp) * 100000)
+             / (2 * count(avg_temp) * 100000)) AS DOUBLE) / 10 AS mean_temp,
+  CAST(floor((2 * sum(CAST(round(rain_mm * 1000000) AS HUGEINT)) + count(DISTINCT order_id) * 10000)
+             / (2 * count(DISTINCT order_id) * 10000)) AS DOUBLE) / 100 AS rain_per_order
+FROM fact GROUP BY date, region"""
+
+PRODUCT_KPIS_DETAILED_SQL = f"""WITH {SALES_CTES_SQL}
+SELECT f.product_id, d.product_name, d.category, CAST(sum(f.quantity) AS BIGINT) AS units,
+  CAST(sum(f.amount) AS DECIMAL(22,2)) AS revenue,
+  CAST(CAST(floor((2 * CAST(sum(f.unit_price) * 100 AS HUGEINT) + count(f.unit_price)) / (2 * count(f.unit_price)))
+            AS DECIMAL(28,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(16,2)) AS mean_unit_price,
+  count(DISTINCT f.customer_id) AS customers
+FROM fact f JOIN dim_product d ON f.product_id = d.product_id
+GROUP BY f.product_id, d.product_name, d.category"""
+
+REVENUE_SERIES_SQL = f"""WITH {SALES_CTES_SQL}
+SELECT date, region, CAST(sum(revenue) AS DECIMAL(32,2)) AS total FROM daily_kpis GROUP BY date, region"""
+
+REVENUE_BY_REGION_SQL = f"""WITH {SALES_CTES_SQL}
+SELECT region, CAST(sum(amount) AS DECIMAL(22,2)) AS revenue FROM fact WHERE amount > 0 GROUP BY region"""
+
+REVENUE_BY_CATEGORY_MONTH_SQL = f"""WITH {SALES_CTES_SQL}
+SELECT d.year_month, p.category, count(*) AS orders, CAST(sum(f.quantity) AS BIGINT) AS units,
+       CAST(sum(f.amount) AS DECIMAL(22,2)) AS revenue
+FROM fact f JOIN dim_product p ON f.product_id = p.product_id JOIN dim_date d ON f.date = d.date
+GROUP BY d.year_month, p.category"""
+
+WEEKEND_REVENUE_BY_MACRO_REGION_SQL = f"""WITH {SALES_CTES_SQL}
+SELECT r.macro_region, d.weekend, count(*) AS orders, CAST(sum(f.amount) AS DECIMAL(22,2)) AS revenue,
+  CAST(CAST(floor((2 * CAST(sum(f.amount) * 100 AS HUGEINT) + count(*)) / (2 * count(*))) AS DECIMAL(28,0))
+       * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(16,2)) AS mean_ticket
+FROM fact f JOIN dim_date d ON f.date = d.date JOIN dim_region r ON f.region = r.region
+GROUP BY r.macro_region, d.weekend"""
+
+QUARANTINE_SUMMARY_SQL = f"""WITH {SALES_CTES_SQL}
+SELECT reason, count(*) AS rows FROM sales_quarantine GROUP BY reason"""
+
+QUARANTINE_BY_FILE_SQL = f"""WITH {SALES_CTES_SQL},
+rules AS (SELECT _source_file, unnest(string_split(reason, '; ')) AS rule FROM sales_quarantine),
+per_file AS (SELECT _source_file, count(DISTINCT order_id) AS n FROM sales_chosen GROUP BY _source_file)
+SELECT r._source_file, r.rule, count(*) AS rows, CAST(count(*) AS DOUBLE) / max(p.n) AS share
+FROM rules r LEFT JOIN per_file p ON r._source_file = p._source_file
+GROUP BY r._source_file, r.rule"""
+
+FRESHNESS_STATUS_SQL = f"""WITH {SALES_CTES_SQL}
+SELECT CASE WHEN max(date) = DATE '2025-04-30' THEN 'OK' ELSE 'FALHOU' END AS status, max(date) AS last_date
+FROM daily_kpis"""
+
+FACT_KEY_UNIQUENESS_SQL = f"""WITH {SALES_CTES_SQL}
+SELECT count(*) AS fact_rows, count(DISTINCT order_id) AS distinct_orders,
+       count(*) = count(DISTINCT order_id) AS "unique" FROM fact"""
+
+OVERSIZED_REGION_GROUPS_SQL = f"""WITH {SALES_CTES_SQL}
+SELECT region, count(*) AS rows FROM fact GROUP BY region HAVING count(*) > 1000"""
+
+LAYER_ROW_COUNTS_SQL = f"""WITH {SALES_CTES_SQL}
+SELECT 'sales_feed' AS table_name, 'raw' AS layer, (SELECT count(*) FROM sales_feed) AS rows
+UNION ALL SELECT 'weather_feed', 'raw', (SELECT count(*) FROM weather_feed)
+UNION ALL SELECT 'clean_sales', 'clean', (SELECT count(*) FROM clean_sales)
+UNION ALL SELECT 'sales_quarantine', 'quarantine', (SELECT count(*) FROM sales_quarantine)
+UNION ALL SELECT 'clean_weather', 'clean', (SELECT count(*) FROM clean_weather)
+UNION ALL SELECT 'weather_quarantine', 'quarantine', (SELECT count(*) FROM weather_chosen WHERE NOT valid)
+UNION ALL SELECT 'enrich_sales_weather', 'clean', (SELECT count(*) FROM enriched)
+UNION ALL SELECT 'sales_without_weather', 'quarantine', (SELECT count(*) FROM without_weather)
+UNION ALL SELECT 'fact_sales', 'business', (SELECT count(*) FROM fact)
+UNION ALL SELECT 'daily_kpis', 'business', (SELECT count(*) FROM daily_kpis)
+UNION ALL SELECT 'product_kpis', 'business', (SELECT count(*) FROM product_kpis)"""
+
+FLOW_RECONCILIATION_SQL = f"""WITH {SALES_CTES_SQL},
+checks AS (
+  SELECT 'orders_split' AS "check", CAST((SELECT count(DISTINCT order_id) FROM sales_feed) AS DECIMAL(38,2)) AS left_value,
+         CAST((SELECT count(*) FROM clean_sales) + (SELECT count(*) FROM sales_quarantine) AS DECIMAL(38,2)) AS right_value
+  UNION ALL
+  SELECT 'weather_split', CAST((SELECT count(*) FROM clean_sales) AS DECIMAL(38,2)),
+         CAST((SELECT count(*) FROM enriched) + (SELECT count(*) FROM without_weather) AS DECIMAL(38,2))
+  UNION ALL
+  SELECT 'daily_revenue', CAST((SELECT sum(revenue) FROM daily_kpis) AS DECIMAL(38,2)),
+         CAST((SELECT sum(amount) FROM fact) AS DECIMAL(38,2))
+  UNION ALL
+  SELECT 'product_revenue', CAST((SELECT sum(revenue) FROM product_kpis) AS DECIMAL(38,2)),
+         CAST((SELECT sum(amount) FROM fact) AS DECIMAL(38,2)))
+SELECT "check", left_value, right_value, coalesce(left_value = right_value, false) AS holds FROM checks"""
