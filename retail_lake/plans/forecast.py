@@ -113,3 +113,42 @@ def demand_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = run.train()
     run.score()
     return metrics
+
+
+# Expected rows in DuckDB SQL over the feed tables -------------------------------------
+
+def _features_sql() -> str:
+    from retail_lake.plans.daily import SALES_CTES_SQL
+
+    return f"""{SALES_CTES_SQL},
+base AS (
+  SELECT k.date, k.region, CAST(k.revenue AS DOUBLE) AS revenue, k.orders, CAST(k.mean_amount AS DOUBLE) AS mean_amount,
+         d.weekday_number, d.weekend, d.month
+  FROM daily_kpis k JOIN dim_date d ON k.date = d.date),
+lagged AS (
+  SELECT *, lag(revenue, 1) OVER w AS revenue_lag1, lag(revenue, 7) OVER w AS revenue_lag7,
+         avg(revenue) OVER (PARTITION BY region ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS mean_prev7
+  FROM base WINDOW w AS (PARTITION BY region ORDER BY date)),
+features AS (
+  SELECT * FROM lagged WHERE revenue IS NOT NULL AND orders IS NOT NULL AND mean_amount IS NOT NULL
+    AND weekday_number IS NOT NULL AND weekend IS NOT NULL AND month IS NOT NULL AND revenue_lag1 IS NOT NULL
+    AND revenue_lag7 IS NOT NULL AND mean_prev7 IS NOT NULL),
+split AS (
+  SELECT *, CASE WHEN date <= (SELECT max(date) FROM features) - INTERVAL 2 DAY THEN 'train' ELSE 'test' END AS split
+  FROM features)"""
+
+
+DEMAND_FEATURES_SQL = f"WITH {_features_sql()} SELECT * FROM features"
+
+REGION_INDICATORS_SQL = f"""WITH {_features_sql()}
+SELECT *, CAST(region = 'Nordeste' AS INTEGER) AS region_nordeste, CAST(region = 'Norte' AS INTEGER) AS region_norte,
+       CAST(region = 'Sudeste' AS INTEGER) AS region_sudeste, CAST(region = 'Sul' AS INTEGER) AS region_sul
+FROM features"""
+
+TEMPORAL_SPLIT_SQL = f"WITH {_features_sql()} SELECT date, region, split FROM split"
+
+LAG7_BASELINE_METRICS_SQL = f"""WITH {_features_sql()}
+SELECT avg(abs(revenue - revenue_lag7)) FILTER (WHERE split = 'test') AS mae,
+       avg(abs(revenue - revenue_lag7) / greatest(abs(revenue), 2.220446049250313e-16)) FILTER (WHERE split = 'test') AS mape,
+       count(*) FILTER (WHERE split = 'train') AS train_rows, count(*) FILTER (WHERE split = 'test') AS test_rows
+FROM split"""

@@ -9,19 +9,24 @@ from retail_lake.operators import cleaning, kpis, quality, sales
 from retail_lake.sinks.tables import Lake
 from retail_lake.sources.feeds import read_feed
 
-# Expectations of the declarative sales flow: (name, action, condition) on typed rows.
-HARD_EXPECTATIONS = {
-    "valor_positivo": F.col("amount") > 0,
-    "cliente_informado": F.col("customer_id").isNotNull(),
-}
-SOFT_EXPECTATIONS = {
-    "quantidade_razoavel": F.col("quantity").between(1, 100),
-}
+def hard_expectations() -> dict:
+    """Expectations of the declarative sales flow whose failing rows are dropped."""
+    return {
+        "valor_positivo": F.col("amount") > 0,
+        "cliente_informado": F.col("customer_id").isNotNull(),
+    }
+
+
+def soft_expectations() -> dict:
+    """Expectations whose failing rows are kept and only counted."""
+    return {
+        "quantidade_razoavel": F.col("quantity").between(1, 100),
+    }
 
 
 def sales_expectations() -> list[tuple[str, str, object]]:
-    return ([(n, "drop", c) for n, c in HARD_EXPECTATIONS.items()]
-            + [(n, "warn", c) for n, c in SOFT_EXPECTATIONS.items()])
+    return ([(n, "drop", c) for n, c in hard_expectations().items()]
+            + [(n, "warn", c) for n, c in soft_expectations().items()])
 
 
 def typed_for_expectations(raw: DataFrame) -> DataFrame:
@@ -63,7 +68,7 @@ def daily_kpis_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     applies, here over the whole raw table in one batch.
     """
     typed = typed_for_expectations(read_feed(spark, data_dir, "sales_feed"))
-    kept = quality.expect_drop(typed, HARD_EXPECTATIONS)
+    kept = quality.expect_drop(typed, hard_expectations())
     lake = Lake.scratch(spark, "daily_kpis_basic")
     return lake.overwrite(kpis.daily_kpis_basic(kept), "business", "kpi_daily_basic")
 

@@ -60,3 +60,39 @@ def ingest_stock_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every record of the stock event topic into the raw topic table."""
     lake = Lake.scratch(spark, "stock_messages")
     return consume_topic(lake, read_feed(spark, data_dir, "stock_messages"), "raw", "stock_events_topic")
+
+
+# Expected rows in DuckDB SQL over the feed tables -------------------------------------
+
+STOCK_EVENTS_SQL = """
+events AS (
+  SELECT *, timezone('UTC', CASE WHEN regexp_full_match(timestamp,
+      '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]{1,9})?)?')
+    THEN TRY_CAST(replace(timestamp, 'T', ' ') AS TIMESTAMP) END) AS event_ts
+  FROM stock_feed),
+valid AS (SELECT *, time_bucket(INTERVAL '5 minutes', event_ts) AS window_start FROM events WHERE event_ts IS NOT NULL)
+"""
+
+STOCK_FLOW_BATCH_SQL = f"""WITH {STOCK_EVENTS_SQL}
+SELECT window_start, window_start + INTERVAL '5 minutes' AS window_end, product_id, region,
+  CAST(sum(CASE WHEN direction = 'entrada' THEN quantity ELSE 0 END) AS BIGINT) AS qty_in,
+  CAST(sum(CASE WHEN direction = 'saida' THEN quantity ELSE 0 END) AS BIGINT) AS qty_out,
+  count(*) AS events
+FROM valid GROUP BY window_start, product_id, region"""
+
+STOCK_WINDOW_STREAM_SQL = f"""WITH {STOCK_EVENTS_SQL},
+arrivals AS (SELECT _ingest_ts, max(event_ts) AS m FROM valid GROUP BY _ingest_ts),
+marks AS (SELECT _ingest_ts, max(m) OVER (ORDER BY _ingest_ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 - INTERVAL '10 minutes' AS wm FROM arrivals),
+counted AS (SELECT v.* FROM valid v JOIN marks k ON v._ingest_ts = k._ingest_ts
+            WHERE k.wm IS NULL OR v.window_start + INTERVAL '5 minutes' > k.wm)
+SELECT window_start, window_start + INTERVAL '5 minutes' AS window_end, product_id, region,
+  CAST(sum(CASE WHEN direction = 'entrada' THEN quantity ELSE 0 END) AS BIGINT) AS qty_in,
+  CAST(sum(CASE WHEN direction = 'saida' THEN quantity ELSE 0 END) AS BIGINT) AS qty_out,
+  count(*) AS events
+FROM counted GROUP BY window_start, product_id, region
+HAVING window_start + INTERVAL '5 minutes' <= (SELECT max(event_ts) FROM valid) - INTERVAL '10 minutes'"""
+
+LATEST_STOCK_WINDOWS_SQL = f"""SELECT window_start, window_end, product_id, region, qty_in, qty_out
+FROM ({STOCK_WINDOW_STREAM_SQL})
+ORDER BY window_start DESC, product_id ASC NULLS FIRST, region ASC NULLS FIRST LIMIT 20"""

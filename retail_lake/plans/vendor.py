@@ -55,3 +55,38 @@ def vendor_revenue_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor revenue fact with a gapless sale id and numbered time and region keys."""
     return _run(spark, data_dir, "vendor_fact").fact()
+
+
+# Expected rows in DuckDB SQL over the feed tables -------------------------------------
+
+VENDOR_CTES_SQL = """
+vendor_typed AS (
+  SELECT CAST(vendor_id AS BIGINT) AS vendor_id,
+    CASE WHEN regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(sale_date AS DATE) END AS sale_date,
+    CASE lower(trim(region, ' '))
+      WHEN 'sudeste' THEN 'Sudeste' WHEN 'sul' THEN 'Sul' WHEN 'nordeste' THEN 'Nordeste'
+      WHEN 'norte' THEN 'Norte' WHEN 'centro-oeste' THEN 'Centro-Oeste'
+      ELSE array_to_string(list_transform(string_split(lower(trim(region, ' ')), ' '),
+                                          lambda w: upper(w[1]) || w[2:]), ' ') END AS region,
+    CASE WHEN regexp_full_match(revenue, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(revenue AS DECIMAL(10,2)) END AS revenue,
+    _ingest_ts
+  FROM vendor_revenue_feed),
+vendor_chosen AS (
+  SELECT * EXCLUDE (rn), coalesce(revenue > 0, false) AND region IS NOT NULL AS valid
+  FROM (SELECT *, row_number() OVER (PARTITION BY vendor_id, sale_date ORDER BY _ingest_ts DESC NULLS LAST,
+          revenue DESC NULLS LAST, region DESC NULLS LAST) AS rn FROM vendor_typed) WHERE rn = 1),
+vendor_clean AS (SELECT vendor_id, sale_date, region, revenue, _ingest_ts FROM vendor_chosen WHERE valid)
+"""
+
+VENDOR_REVENUE_CLEAN_SQL = f"WITH {VENDOR_CTES_SQL} SELECT * FROM vendor_clean"
+
+VENDOR_REVENUE_QUARANTINE_SQL = f"""WITH {VENDOR_CTES_SQL}
+SELECT vendor_id, sale_date, region, revenue, _ingest_ts,
+  CASE WHEN revenue <= 0 THEN 'receita_negativa_ou_zero' WHEN region IS NULL THEN 'regiao_vazia'
+       ELSE 'motivo_desconhecido' END AS reason
+FROM vendor_chosen WHERE NOT valid"""
+
+VENDOR_FACT_KEYS_SQL = f"""WITH {VENDOR_CTES_SQL}
+SELECT row_number() OVER (ORDER BY sale_date, vendor_id) AS sale_id, sale_date, vendor_id, region, revenue,
+  dense_rank() OVER (ORDER BY sale_date) AS time_id, dense_rank() OVER (ORDER BY region) AS region_id
+FROM vendor_clean"""

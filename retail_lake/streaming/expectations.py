@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.functions.rules import holds
 from retail_lake.operators import kpis, quality
-from retail_lake.plans.raw import HARD_EXPECTATIONS, SOFT_EXPECTATIONS, typed_for_expectations
+from retail_lake.plans.raw import hard_expectations, soft_expectations, typed_for_expectations
 from retail_lake.sales_columns import SALES_COLUMNS
 from retail_lake.sinks.tables import Lake
 from retail_lake.sources.files import drain
@@ -25,10 +25,10 @@ METRICS_NAME = "sales_expectations"
 def clean_stage(raw: DataFrame) -> DataFrame:
     """Typed rows minus hard-expectation failures, observed for every expectation's failures."""
     typed = typed_for_expectations(raw).select(*SALES_COLUMNS)
-    rules = {**HARD_EXPECTATIONS, **SOFT_EXPECTATIONS}
+    rules = {**hard_expectations(), **soft_expectations()}
     observed = typed.observe(METRICS_NAME, F.count(F.lit(1)).alias("rows"),
                              *[F.count_if(~holds(c)).alias(n) for n, c in rules.items()])
-    return quality.expect_drop(observed, HARD_EXPECTATIONS)
+    return quality.expect_drop(observed, hard_expectations())
 
 
 def run_clean_stage(lake: Lake, source: DataFrame, layer: str, table: str, checkpoint: str) -> DataFrame:
@@ -46,14 +46,14 @@ def run_clean_stage(lake: Lake, source: DataFrame, layer: str, table: str, check
     if not lake.location(layer, table).rstrip("/").endswith("/stream"):
         spark.sql(f"ALTER TABLE {lake.name(layer, table)} SET LOCATION '{path}'")
     spark.catalog.refreshTable(f"{lake.database(layer)}.{table}")
-    totals = {"rows": 0, **{n: 0 for n in {**HARD_EXPECTATIONS, **SOFT_EXPECTATIONS}}}
+    hard, soft = hard_expectations(), soft_expectations()
+    totals = {"rows": 0, **{n: 0 for n in {**hard, **soft}}}
     for progress in query.recentProgress:
         metrics = (progress.observedMetrics or {}).get(METRICS_NAME)
         if metrics is not None:
             for k in totals:
                 totals[k] += int(metrics[k] or 0)
-    entries = ([(n, "drop", totals[n]) for n in HARD_EXPECTATIONS]
-               + [(n, "warn", totals[n]) for n in SOFT_EXPECTATIONS])
+    entries = ([(n, "drop", totals[n]) for n in hard] + [(n, "warn", totals[n]) for n in soft])
     log = spark.createDataFrame(entries, "expectation string, action string, failed bigint") \
                .withColumns({"rows": F.lit(totals["rows"]).cast("bigint"), "run_id": F.lit(str(query.runId)),
                              "logged_at": F.current_timestamp()})
