@@ -29,6 +29,7 @@ def type_sales(raw: DataFrame, canonical: bool = True, trim_product: bool = True
     region = canonical_region("region") if canonical else plain_region("region")
     product = trim_spaces("product") if trim_product else F.col("product")
     channel = F.col("channel") if "channel" in raw.columns else F.lit(None).cast("string")
+    arrival = [F.col("_file_modified")] if "_file_modified" in raw.columns else []
     return raw.select(
         F.col("order_id"),
         parse_date("sale_date").alias("sale_date"),
@@ -41,12 +42,20 @@ def type_sales(raw: DataFrame, canonical: bool = True, trim_product: bool = True
         channel.alias("channel"),
         F.col("_ingest_ts"),
         F.col("_source_file"),
+        *arrival,
     )
 
 
+def version_order(df: DataFrame, order: list[str]) -> list:
+    """``order`` with the file arrival time right after the ingest time, when the rows carry it."""
+    if "_file_modified" in df.columns:
+        order = [order[0], "_file_modified", *order[1:]]
+    return desc_nulls_last(*order)
+
+
 def choose_versions(typed: DataFrame) -> DataFrame:
     """One row per ``order_id``: the latest arrival, ties broken on the payload."""
-    return latest_per_key(typed, ["order_id"], desc_nulls_last(*SALES_VERSION_ORDER))
+    return latest_per_key(typed, ["order_id"], version_order(typed, SALES_VERSION_ORDER))
 
 
 def with_verdict(df: DataFrame, as_of: _dt.date | str | Column | None = None) -> DataFrame:

@@ -20,8 +20,10 @@ def export_by_day(df: DataFrame, folder: str, date_col: str, fmt: str = "csv") -
     out = df.withColumn(DAY_COLUMN, F.date_format(F.col(date_col), "yyyy-MM-dd"))
     writer = out.repartition(DAY_COLUMN).write.mode("errorifexists").partitionBy(DAY_COLUMN)
     if fmt == "csv":
-        # Empty text is written bare, like NULL, so both read back as NULL.
+        # Empty text is written bare, like NULL, so both read back as NULL;
+        # leading and trailing white space inside values is kept.
         (writer.option("header", True).option("emptyValue", "")
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(folder))
     elif fmt == "json":
         writer.json(folder)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from retail_lake.sinks.tables import Lake
+from retail_lake.sinks.tables import Lake, align_to
 
 
 # Fixed schema of Spark's binaryFile source; only ``path`` is selected, so no content is read.
@@ -35,9 +35,16 @@ BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, co
 
 
 def lineage(size: bool = True, path_col: str = "_source_file") -> dict[str, Column]:
+    """Ingest time of the run, source file path, its size (optional) and modification time.
+
+    ``_file_modified`` orders files that one run reads together (a run that
+    catches up on several days of files stamps them all with one ingest time),
+    so later arrivals still win over earlier versions of the same key.
+    """
     cols = {"_ingest_ts": F.current_timestamp(), path_col: F.col("_metadata.file_path")}
     if size:
         cols["_file_size"] = F.col("_metadata.file_size")
+    cols["_file_modified"] = F.col("_metadata.file_modification_time")
     return cols
 
 
@@ -129,10 +136,6 @@ def _ensure_table(lake: Lake, layer: str, table: str, schema: StructType) -> Non
         spark.sql(f"ALTER TABLE {lake.name(layer, table)} ADD COLUMNS ({ddl})")
 
 
-def _drain_log(lake: Lake) -> str:
-    return f"{lake.root}/_ingest_runs"
-
-
 def _last_drain(lake: Lake, layer: str, table: str) -> _dt.datetime | None:
     if not lake.exists("raw", "_ingest_runs"):
         return None
@@ -148,7 +151,7 @@ def _record_drain(lake: Lake, layer: str, table: str) -> None:
 
 
 def _header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """Column names of one CSV file, from its first line."""
+    """Column names of one CSV file, from its first line (a one-partition, one-row read)."""
     return tuple(spark.read.option("header", True).option("inferSchema", False).csv(path).columns)
 
 
@@ -177,42 +180,61 @@ def ingest_csv(spark: SparkSession, landing: str, lake: Lake, layer: str, table:
     """Append new CSV files of ``landing`` to a raw text table, binding columns by header name.
 
     ``columns`` fixes the leading column order of a new table; columns that
-    appear later are appended (``Lake.append`` widens the table by name).
-    Every micro-batch appends its rows once: its id is logged with the table,
-    so a batch replayed after a failure is skipped.
+    appear later are appended (the table is widened by name). Every
+    micro-batch appends its rows once: its id is logged with the table, so a
+    batch replayed after a failure is skipped.
     """
     listing = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if max_files_per_trigger:
         listing = listing.option("maxFilesPerTrigger", max_files_per_trigger)
     files = listing.load(landing).select("path")
+    done = _batches_done(lake, layer, table)
+    state: dict[str, object] = {"schema": lake.read(layer, table).schema if lake.exists(layer, table) else None}
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        if _batch_done(lake, layer, table, batch_id):
+        if batch_id in done:
             return
         paths = sorted(r["path"] for r in batch.collect())
         rows = read_csv_by_header(spark, paths) if paths else None
         if rows is not None:
-            if columns and not lake.exists(layer, table):
-                lead = [c for c in columns if c in rows.columns]
+            known = state["schema"]
+            if known is None:
+                lead = [c for c in (columns or []) if c in rows.columns]
                 rows = rows.select(*lead, *[c for c in rows.columns if c not in lead])
-            lake.append(rows, layer, table)
-        _log_batch(lake, layer, table, batch_id, len(paths))
+                lake.append(rows, layer, table)
+                state["schema"] = lake.read(layer, table).schema
+            elif set(rows.columns) <= set(known.fieldNames()):
+                align_to(rows, known).write.mode("append").format("parquet").save(state.setdefault(
+                    "location", lake.location(layer, table)))
+            else:
+                lake.append(rows, layer, table)
+                state["schema"] = lake.read(layer, table).schema
+        _log_batch(lake, layer, table, batch_id, len(paths), state)
 
     drain(files.writeStream.foreachBatch(load_batch), checkpoint)
-    return lake.read(layer, table) if lake.exists(layer, table) else None
+    if lake.exists("raw", "_ingest_batches"):
+        spark.catalog.refreshTable(f"{lake.database('raw')}._ingest_batches")
+    if not lake.exists(layer, table):
+        return None
+    spark.catalog.refreshTable(f"{lake.database(layer)}.{table}")
+    return lake.read(layer, table)
 
 
-def _batch_done(lake: Lake, layer: str, table: str, batch_id: int) -> bool:
+def _batches_done(lake: Lake, layer: str, table: str) -> set[int]:
     if not lake.exists("raw", "_ingest_batches"):
-        return False
-    seen = (lake.read("raw", "_ingest_batches")
-            .filter((F.col("target") == f"{layer}.{table}") & (F.col("batch_id") == batch_id)).limit(1).count())
-    return seen > 0
+        return set()
+    log = lake.read("raw", "_ingest_batches").filter(F.col("target") == f"{layer}.{table}")
+    return {r["batch_id"] for r in log.select("batch_id").collect()}
 
 
-def _log_batch(lake: Lake, layer: str, table: str, batch_id: int, files: int) -> None:
+def _log_batch(lake: Lake, layer: str, table: str, batch_id: int, files: int,
+               state: dict[str, object]) -> None:
     entry = lake.spark.range(1).select(F.lit(f"{layer}.{table}").alias("target"),
                                        F.lit(batch_id).cast("bigint").alias("batch_id"),
                                        F.lit(files).cast("bigint").alias("files"),
                                        F.current_timestamp().alias("logged_at"))
-    lake.append(entry, "raw", "_ingest_batches")
+    if "log_location" not in state:
+        lake.append(entry, "raw", "_ingest_batches")
+        state["log_location"] = lake.location("raw", "_ingest_batches")
+    else:
+        entry.write.mode("append").format("parquet").save(state["log_location"])
