@@ -34,14 +34,19 @@ OVERSIZED_REGION_ROWS = 1000
 QUARANTINE_KEY = ["order_id", "date", "region", "_ingest_ts", "reason"]
 
 
-def append_new(lake: Lake, df: DataFrame, layer: str, table: str, keys: list[str]) -> None:
+def append_new(lake: Lake, df: DataFrame, layer: str, table: str, keys: list[str],
+               probe: Column | None = None) -> None:
     """Append only rows whose key (NULL-safe) is not in the table yet, so reruns add nothing.
 
     The key columns a frame lacks count as NULL, which lets differently shaped
-    reject sets share one table and one key.
+    reject sets share one table and one key. ``probe`` limits the existing
+    rows compared (e.g. to the increment's ingest times), so the check stays
+    proportional to the increment, not to the table's history.
     """
     if lake.exists(layer, table):
         existing = lake.read(layer, table)
+        if probe is not None:
+            existing = existing.filter(probe)
         present = [k for k in keys if k in existing.columns]
         probe = existing.select(*[F.col(k).alias(f"_k_{k}") for k in present]).distinct()
         tagged = df.withColumns({f"_q_{k}": (F.col(k) if k in df.columns else F.lit(None).cast(existing.schema[k].dataType))

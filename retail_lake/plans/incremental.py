@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lake.operators import sales
+from retail_lake.operators.cleaning import latest_per_key
 from retail_lake.plans.daily import AS_OF, append_new
 from retail_lake.sales_columns import SALES_COLUMNS
 from retail_lake.sinks.tables import Lake
@@ -62,33 +63,50 @@ class IncrementalSales:
 
     def load(self, raw: DataFrame, mark: _dt.datetime | None | str = "auto") -> DataFrame:
         """Process the rows after the mark (or after ``mark`` when given); return the clean table."""
-        lake = self.lake
         if mark == "auto":
             mark = self.mark()
         new = rows_since(raw, mark)
-        flagged = lake.checkpoint(sales.chosen_sales(new, self.as_of), "increment_chosen")
-        if flagged.limit(1).count() == 0:
+        # Materialised once (reliable checkpoint): the choice feeds four steps.
+        return self.apply(sales.chosen_sales(new, self.as_of).checkpoint())
+
+    def apply(self, flagged: DataFrame) -> DataFrame:
+        """Merge one increment's chosen versions (with verdicts) into the clean table and quarantine."""
+        lake = self.lake
+        first_arrival = flagged.agg(F.min("_ingest_ts")).first()[0]
+        if first_arrival is None:
             return lake.read("clean", "sales").select(*SALES_COLUMNS) if lake.exists("clean", "sales") else None
         fresh = sales.accepted(flagged)
+        keys = flagged.select("order_id")
         if not lake.exists("clean", "sales"):
             lake.overwrite(fresh, "clean", "sales", partition_by=["sale_date"])
         else:
             old = lake.read("clean", "sales")
-            replaced = old.join(flagged.select("order_id"), "order_id", "left_semi")
-            touched = [r[0] for r in fresh.select("sale_date").union(replaced.select("sale_date"))
-                       .distinct().collect()]
+            replaced = old.join(keys, "order_id", "left_semi").select("sale_date")
+            touched = [r[0] for r in fresh.select("sale_date").union(replaced).distinct().collect()]
             if touched:
                 in_slice = F.col("sale_date").isin(touched)
-                kept = old.filter(in_slice).join(flagged.select("order_id"), "order_id", "left_anti")
+                kept = old.filter(in_slice).join(keys, "order_id", "left_anti")
                 lake.replace_partitions(kept.unionByName(fresh), "clean", "sales", "sale_date", in_slice)
-        append_new(lake, sales.rejected(flagged, self.at), "clean", "sales_quarantine", ["order_id", "_ingest_ts"])
+        append_new(lake, sales.rejected(flagged, self.at), "clean", "sales_quarantine", ["order_id", "_ingest_ts"],
+                   probe=F.col("_ingest_ts") >= F.lit(first_arrival))
         return lake.read("clean", "sales").select(*SALES_COLUMNS)
 
     def replay(self, raw: DataFrame, ts_col: str = "_ingest_ts") -> DataFrame:
-        """Run one load per distinct arrival time, in order, each seeing exactly that arrival."""
-        arrivals = [r[0] for r in raw.select(ts_col).distinct().orderBy(ts_col).collect()]
+        """Run the load once per distinct arrival time, in order, each seeing exactly that arrival.
+
+        Each arrival's choice of versions depends only on its own rows, so
+        the choices of all arrivals are made in one distributed pass (one
+        version per order *and* arrival) and written once; the runs then
+        apply them arrival by arrival, reading their slice with a pushed-down
+        filter on the arrival time.
+        """
+        typed = sales.type_sales(raw)
+        per_arrival = latest_per_key(typed, ["order_id", ts_col],
+                                     sales.version_order(typed, sales.SALES_VERSION_ORDER))
+        flagged = self.lake.checkpoint(sales.with_verdict(per_arrival, self.as_of), "replay_chosen")
+        arrivals = [r[0] for r in flagged.select(ts_col).distinct().orderBy(ts_col).collect()]
         for ts in arrivals:
-            self.load(raw.filter(F.col(ts_col) == F.lit(ts)), mark=None)
+            self.apply(flagged.filter(F.col(ts_col) == F.lit(ts)))
         return self.lake.read("clean", "sales_quarantine")
 
 

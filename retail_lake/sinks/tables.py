@@ -56,6 +56,8 @@ class Lake:
         self.root = root.rstrip("/")
         self.namespace = namespace
         self._databases: set[str] = set()
+        # Location and partition columns per table, as last set by this object.
+        self._layout: dict[tuple[str, str], tuple[str, list[str]]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str = "run") -> "Lake":
@@ -81,6 +83,8 @@ class Lake:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
 
     def location(self, layer: str, table: str) -> str:
+        if (layer, table) in self._layout:
+            return self._layout[(layer, table)][0]
         rows = (self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}")
                 .filter(F.col("col_name") == "Location").collect())
         return rows[0]["data_type"]
@@ -89,6 +93,8 @@ class Lake:
         return self.spark.table(self.name(layer, table))
 
     def partition_columns(self, layer: str, table: str) -> list[str]:
+        if (layer, table) in self._layout:
+            return list(self._layout[(layer, table)][1])
         cols = self.spark.catalog.listColumns(f"{self.database(layer)}.{table}")
         return [c.name for c in cols if c.isPartition]
 
@@ -105,6 +111,7 @@ class Lake:
         self.spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet{parts} LOCATION '{path}'")
         if partition_by:
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        self._layout[(layer, table)] = (path, list(partition_by))
 
     def overwrite(self, df: DataFrame, layer: str, table: str, *,
                   partition_by: list[str] | None = None,
@@ -134,9 +141,11 @@ class Lake:
                           and self.partition_columns(layer, table) == partition_by)
             if same_shape and not partition_by:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self._layout[(layer, table)] = (path, [])
                 self.spark.catalog.refreshTable(f"{self.database(layer)}.{table}")
                 return self.read(layer, table)
             self.spark.sql(f"DROP TABLE {name}")
+            self._layout.pop((layer, table), None)
         self._create(layer, table, df.schema, path, partition_by)
         return self.read(layer, table)
 
@@ -166,6 +175,14 @@ class Lake:
             align_to(df, current).write.mode("append").format("parquet").save(self.location(layer, table))
         self.spark.catalog.refreshTable(f"{self.database(layer)}.{table}")
 
+    def partition_values(self, layer: str, table: str, partition_col: str) -> DataFrame:
+        """The table's partition values from the catalog (no data files are read)."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(layer, table)}")
+        dtype = self.read(layer, table).schema[partition_col].dataType
+        value = F.regexp_extract(F.col("partition"), f"(?:^|/){partition_col}=([^/]*)", 1)
+        return listed.select(F.when(value == "__HIVE_DEFAULT_PARTITION__", F.lit(None))
+                             .otherwise(F.url_decode(value)).cast(dtype).alias(partition_col))
+
     def replace_partitions(self, df: DataFrame, layer: str, table: str,
                            partition_col: str, in_slice: Column) -> DataFrame:
         """Replace exactly the partitions selected by ``in_slice`` with ``df``'s rows.
@@ -173,28 +190,45 @@ class Lake:
         ``df`` is first limited to the slice. Its rows go to a fresh snapshot
         folder; each slice partition of the table is then pointed at its new
         folder, slice partitions without new rows are dropped from the table,
-        and partitions outside the slice are not touched at all.
+        and partitions outside the slice are not touched at all. The affected
+        partition values come from the file listing and the catalog, not from
+        scanning data.
         """
         name = self.name(layer, table)
         new_rows = df.filter(in_slice)
         path = f"{self.folder(layer, table)}/{_snapshot_id()}"
         new_rows.write.mode("errorifexists").partitionBy(partition_col).format("parquet").save(path)
-        written = self.spark.read.parquet(path).select(partition_col).distinct()
-        new_values = {r[0] for r in written.collect()}
-        current = (self.read(layer, table).filter(in_slice).select(partition_col).distinct())
-        old_values = {r[0] for r in current.collect()}
-        for value in sorted(new_values, key=str):
-            spec = f"`{partition_col}` = '{value}'"
-            target = f"{path}/{partition_col}={value}"
-            if value in old_values:
-                self.spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{target}'")
-            else:
-                self.spark.sql(f"ALTER TABLE {name} ADD PARTITION ({spec}) LOCATION '{target}'")
-        for value in sorted(old_values - new_values, key=str):
-            self.spark.sql(f"ALTER TABLE {name} DROP PARTITION (`{partition_col}` = '{value}')")
+        marker = f"/{partition_col}="
+        new_values = {f.split(marker, 1)[1].split("/", 1)[0]
+                      for f in self.spark.read.format("parquet").load(path).inputFiles() if marker in f}
+        current = self.partition_values(layer, table, partition_col).filter(in_slice)
+        old_values = {str(r[0]) for r in current.collect() if r[0] is not None}
+        # Two catalog statements: drop the slice's current partitions, add the new ones.
+        if old_values:
+            specs = ", ".join(f"PARTITION (`{partition_col}` = '{v}')" for v in sorted(old_values))
+            self.spark.sql(f"ALTER TABLE {name} DROP {specs}")
+        if new_values:
+            specs = " ".join(f"PARTITION (`{partition_col}` = '{v}') LOCATION '{path}/{partition_col}={v}'"
+                             for v in sorted(new_values))
+            self.spark.sql(f"ALTER TABLE {name} ADD {specs}")
         self.spark.catalog.refreshTable(f"{self.database(layer)}.{table}")
         return self.read(layer, table)
 
+    def register(self, layer: str, table: str, schema: StructType, path: str) -> None:
+        """Register an existing (or empty) folder as an unpartitioned table."""
+        self._create(layer, table, schema, path, [])
+
+    def relocate(self, layer: str, table: str, path: str) -> None:
+        """Point the table at another folder of the same schema (an atomic swap)."""
+        self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{path}'")
+        self._layout[(layer, table)] = (path, self.partition_columns(layer, table))
+        self.spark.catalog.refreshTable(f"{self.database(layer)}.{table}")
+
+    def forget(self, layer: str, table: str) -> None:
+        """Remove the table from the catalog; its files stay where they are."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
+        self._layout.pop((layer, table), None)
+
     def comment(self, layer: str, table: str, text: str, properties: dict[str, str] | None = None) -> None:
         name = self.name(layer, table)
         escaped = text.replace("'", "\\'")

@@ -125,9 +125,7 @@ def _ensure_table(lake: Lake, layer: str, table: str, schema: StructType) -> Non
     """Create the raw table (empty) or widen it by name to ``schema``."""
     spark = lake.spark
     if not lake.exists(layer, table):
-        path = f"{lake.folder(layer, table)}/stream"
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE {lake.name(layer, table)} ({ddl}) USING parquet LOCATION '{path}'")
+        lake.register(layer, table, schema, f"{lake.folder(layer, table)}/stream")
         return
     current = lake.read(layer, table).schema
     new = [f for f in schema.fields if f.name not in current.fieldNames()]

@@ -44,7 +44,7 @@ def run_clean_stage(lake: Lake, source: DataFrame, layer: str, table: str, check
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     if not lake.location(layer, table).rstrip("/").endswith("/stream"):
-        spark.sql(f"ALTER TABLE {lake.name(layer, table)} SET LOCATION '{path}'")
+        lake.relocate(layer, table, path)
     spark.catalog.refreshTable(f"{lake.database(layer)}.{table}")
     hard, soft = hard_expectations(), soft_expectations()
     totals = {"rows": 0, **{n: 0 for n in {**hard, **soft}}}
