@@ -20,7 +20,6 @@ with the table's schema, so fields that first appear in later files become new
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,22 +62,31 @@ def merge_schemas(known: StructType | None, new: StructType) -> StructType:
     return StructType(fields)
 
 
-def infer_json_schema(spark: SparkSession, folder: str, as_text: bool,
-                      modified_after: _dt.datetime | None = None) -> StructType | None:
-    """Schema of the JSON Lines files in ``folder`` (only those modified after a time, if given)."""
-    reader = spark.read.option("primitivesAsString", as_text)
-    if modified_after is not None:
-        reader = reader.option("modifiedAfter", modified_after.strftime("%Y-%m-%dT%H:%M:%S"))
-    try:
-        schema = reader.json(folder).schema
-    except Exception as exc:  # no file to infer from yet
-        if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "Unable to infer schema" in str(exc) or "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
+def infer_json_schema(spark: SparkSession, paths: list[str], as_text: bool) -> StructType | None:
+    """Schema of the given JSON Lines files (None when there is nothing to infer from)."""
+    if not paths:
+        return None
+    schema = spark.read.option("primitivesAsString", as_text).json(paths).schema
     fields = [f for f in schema.fields if f.name != "_corrupt_record"]
     return StructType(fields) if fields else None
 
 
+def unseen_files(lake: Lake, landing: str, target: str) -> list[str]:
+    """Landing files whose schema this target has not looked at yet (a listing, no file is read)."""
+    spark = lake.spark
+    listed = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(landing).select("path")
+    if lake.exists("raw", "_schema_files"):
+        seen = lake.read("raw", "_schema_files").filter(F.col("target") == target).select("path")
+        listed = listed.join(seen, "path", "left_anti")
+    return sorted(r["path"] for r in listed.collect())
+
+
+def _remember_files(lake: Lake, paths: list[str], target: str) -> None:
+    if paths:
+        seen = lake.spark.createDataFrame([(target, p) for p in paths], "target string, path string")
+        lake.append(seen, "raw", "_schema_files")
+
+
 def drain(writer, checkpoint: str) -> None:
     """Run a stream over everything available now, then stop (resumes from ``checkpoint``)."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -95,14 +103,17 @@ def ingest_json(spark: SparkSession, landing: str, lake: Lake, layer: str, table
 
     ``as_text`` keeps every field as its JSON text (no type inference).
     ``transform`` derives columns (e.g. a parsed event time) inside the stream.
+    Only files the table has not inferred from before are read for the
+    schema; their fields are merged, add-only, into the table's schema.
     """
     known = lake.read(layer, table).schema if lake.exists(layer, table) else None
     payload_known = None
     if known is not None:
         payload_known = StructType([f for f in known.fields
                                     if not f.name.startswith("_") and f.name != "event_ts"])
-    since = _last_drain(lake, layer, table)
-    inferred = infer_json_schema(spark, landing, as_text, since)
+    target = f"{layer}.{table}"
+    new_files = unseen_files(lake, landing, target)
+    inferred = infer_json_schema(spark, new_files, as_text)
     if inferred is None and payload_known is None:
         return lake.read(layer, table) if known is not None else None
     schema = merge_schemas(payload_known, inferred) if inferred is not None else payload_known
@@ -116,7 +127,7 @@ def ingest_json(spark: SparkSession, landing: str, lake: Lake, layer: str, table
     _ensure_table(lake, layer, table, stream.schema)
     drain(stream.writeStream.format("parquet").outputMode("append")
           .option("path", lake.location(layer, table)), checkpoint)
-    _record_drain(lake, layer, table)
+    _remember_files(lake, new_files, target)
     spark.catalog.refreshTable(f"{lake.database(layer)}.{table}")
     return lake.read(layer, table)
 
@@ -134,20 +145,6 @@ def _ensure_table(lake: Lake, layer: str, table: str, schema: StructType) -> Non
         spark.sql(f"ALTER TABLE {lake.name(layer, table)} ADD COLUMNS ({ddl})")
 
 
-def _last_drain(lake: Lake, layer: str, table: str) -> _dt.datetime | None:
-    if not lake.exists("raw", "_ingest_runs"):
-        return None
-    row = (lake.read("raw", "_ingest_runs").filter(F.col("target") == f"{layer}.{table}")
-           .agg(F.max("started_at")).first())
-    return row[0] if row else None
-
-
-def _record_drain(lake: Lake, layer: str, table: str) -> None:
-    run = lake.spark.range(1).select(F.lit(f"{layer}.{table}").alias("target"),
-                                     F.current_timestamp().alias("started_at"))
-    lake.append(run, "raw", "_ingest_runs")
-
-
 def _header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
     """Column names of one CSV file, from its first line (a one-partition, one-row read)."""
     return tuple(spark.read.option("header", True).option("inferSchema", False).csv(path).columns)
