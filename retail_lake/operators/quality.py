@@ -12,6 +12,30 @@ from retail_lake.functions.rules import holds
 from retail_lake.functions.text import REGIONS, canonical_region, plain_region
 
 
+def split_valid(df: DataFrame, rules: Mapping[str, Column], on_null: str = "fail") -> tuple[DataFrame, DataFrame]:
+    """Split rows into those passing every rule and the rest (with ``reason``).
+
+    ``on_null="fail"`` treats a NULL condition as a failure, so every row lands
+    on exactly one side. ``on_null="drop"`` keeps plain SQL filtering, where a
+    row whose verdict is NULL passes neither the filter nor its negation and
+    is in neither output.
+    """
+    from retail_lake.functions.rules import all_hold, failed_rules
+
+    if on_null == "fail":
+        verdict = all_hold(rules)
+    elif on_null == "drop":
+        verdict = F.lit(True)
+        for cond in rules.values():
+            verdict = verdict & cond
+    else:
+        raise ValueError(f"on_null must be 'fail' or 'drop', not {on_null!r}")
+    flagged = df.withColumns({"_verdict": verdict, "reason": failed_rules(rules)})
+    ok = flagged.filter(F.col("_verdict")).drop("_verdict", "reason")
+    bad = flagged.filter(~F.col("_verdict")).drop("_verdict")
+    return ok, bad
+
+
 def expect_drop(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Keep only rows where every hard expectation holds (NULL fails); batch or stream."""
     keep = F.lit(True)

@@ -20,13 +20,15 @@ SALES_VERSION_ORDER = ["_ingest_ts", "amount", "quantity", "product_id", "sale_d
                        "customer_id", "region", "product", "_source_file", "channel"]
 
 
-def type_sales(raw: DataFrame, canonical: bool = True, trim_product: bool = True) -> DataFrame:
+def type_sales(raw: DataFrame, region_rule: str = "canonical", trim_product: bool = True) -> DataFrame:
     """Type the raw text columns; normalise region (and trim the product name).
 
-    ``canonical=False`` keeps the plain capitalising rule for regions, which
-    turns ``CENTRO-OESTE`` into ``Centro-oeste`` and so fails the region rule.
+    ``region_rule``: ``canonical`` (the allow-list spelling), ``plain`` (the
+    capitalising rule, which turns ``CENTRO-OESTE`` into ``Centro-oeste`` and
+    so fails the region rule) or ``raw`` (the text as landed).
     """
-    region = canonical_region("region") if canonical else plain_region("region")
+    rules = {"canonical": canonical_region("region"), "plain": plain_region("region"), "raw": F.col("region")}
+    region = rules[region_rule]
     product = trim_spaces("product") if trim_product else F.col("product")
     channel = F.col("channel") if "channel" in raw.columns else F.lit(None).cast("string")
     arrival = [F.col("_file_modified")] if "_file_modified" in raw.columns else []
@@ -64,9 +66,16 @@ def with_verdict(df: DataFrame, as_of: _dt.date | str | Column | None = None) ->
     return df.withColumns({"_accepted": all_hold(rules), "reason": failed_rules(rules)})
 
 
-def chosen_sales(raw: DataFrame, as_of: _dt.date | str | Column | None = None) -> DataFrame:
-    """Typed, normalised, one version per order, with the verdict columns."""
-    return with_verdict(choose_versions(type_sales(raw)), as_of)
+def chosen_sales(raw: DataFrame, as_of: _dt.date | str | Column | None = None,
+                 normalize: bool = True, dedup: bool = True) -> DataFrame:
+    """Typed, normalised, one version per order, with the verdict columns.
+
+    ``normalize=False`` keeps region and product text as landed (only typed);
+    ``dedup=False`` validates every raw row instead of one version per order.
+    Both exist to reproduce older loads for comparison.
+    """
+    typed = type_sales(raw, region_rule="canonical" if normalize else "raw", trim_product=normalize)
+    return with_verdict(choose_versions(typed) if dedup else typed, as_of)
 
 
 def accepted(flagged: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def sales_expectations() -> list[tuple[str, str, object]]:
 
 def typed_for_expectations(raw: DataFrame) -> DataFrame:
     """Typing of the declarative flow: as the clean sales, but the product is not trimmed."""
-    return sales.type_sales(raw, canonical=True, trim_product=False)
+    return sales.type_sales(raw, region_rule="canonical", trim_product=False)
 
 
 def sales_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:

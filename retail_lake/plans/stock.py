@@ -40,19 +40,26 @@ def consume_topic(lake: Lake, records: DataFrame, layer: str, table: str) -> Dat
     """Append decoded records after the last offset already written, per partition.
 
     ``records`` is what the broker hands out (a batch read of the topic from
-    the earliest offset, or a topic table). The last written offset per
-    partition is one small aggregate; records at or before it are skipped,
-    so a restart resumes exactly after the last offset written.
+    the earliest offset, or a topic table). The last written offset of every
+    topic partition is kept in a small companion table (one row per
+    partition), so a restart resumes exactly after the last offset written
+    without scanning the events table. Records at or before it are skipped.
     """
+    offsets_table = f"{table}_offsets"
     fresh = records
-    if lake.exists(layer, table):
-        written = (lake.read(layer, table).groupBy("partition")
-                   .agg(F.max("offset").alias("_last_offset")))
+    if lake.exists(layer, offsets_table):
+        written = lake.read(layer, offsets_table)
         fresh = (records.join(bounded_broadcast(written, PARTITION_BROADCAST_ROWS), "partition", "left")
                         .filter(F.col("_last_offset").isNull() | (F.col("offset") > F.col("_last_offset")))
                         .drop("_last_offset"))
-    decoded = decode_events(fresh).withColumn("_ingest_ts", F.current_timestamp())
-    lake.append(decoded, layer, table)
+    batch = lake.checkpoint(decode_events(fresh).withColumn("_ingest_ts", F.current_timestamp()),
+                            f"{table}_incoming")
+    lake.append(batch, layer, table)
+    seen = batch.groupBy("partition").agg(F.max("offset").alias("_last_offset"))
+    if lake.exists(layer, offsets_table):
+        seen = (seen.unionByName(lake.read(layer, offsets_table))
+                    .groupBy("partition").agg(F.max("_last_offset").alias("_last_offset")))
+    lake.overwrite(seen, layer, offsets_table)
     return lake.read(layer, table)
 
 

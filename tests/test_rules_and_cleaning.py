@@ -138,3 +138,21 @@ def test_macro_regions(spark):
     got = {r["region"]: r["macro_region"] for r in star.dim_region(df).collect()}
     assert got == {"Sudeste": "Sul-Sudeste", "Sul": "Sul-Sudeste", "Norte": "Norte-Nordeste-Centro",
                    "Exterior": "Norte-Nordeste-Centro"}
+
+
+def test_split_valid_null_handling(spark):
+    from retail_lake.operators.quality import split_valid
+
+    df = spark.createDataFrame([(1, 5), (2, None), (3, -1)], "id int, amount int")
+    rules = {"positive": F.col("amount") > 0}
+    ok, bad = split_valid(df, rules)
+    assert [r["id"] for r in ok.collect()] == [1] and sorted(r["id"] for r in bad.collect()) == [2, 3]
+    ok, bad = split_valid(df, rules, on_null="drop")
+    assert [r["id"] for r in ok.collect()] == [1] and [r["id"] for r in bad.collect()] == [3]
+
+
+def test_older_load_options_keep_raw_text_and_copies(spark):
+    raw = spark.createDataFrame([sale("P1", region="SUDESTE "), sale("P1", region="SUDESTE ")], RAW_SALES)
+    assert sales.chosen_sales(raw, "2025-05-15", normalize=False, dedup=False).count() == 2
+    rows = sales.chosen_sales(raw, "2025-05-15", normalize=False).collect()
+    assert rows[0]["region"] == "SUDESTE " and rows[0]["reason"] == "regiao_conhecida"

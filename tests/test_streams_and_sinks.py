@@ -189,3 +189,18 @@ def test_expectation_metrics_counts_nulls_as_failures(spark):
     df = spark.createDataFrame([(Decimal("1.00"),), (None,), (Decimal("-1.00"),)], "amount decimal(12,2)")
     out = quality.expectation_metrics(df, [("positive", "drop", F.col("amount") > 0)]).collect()[0]
     assert (out["passed"], out["failed"]) == (1, 2)
+
+
+def test_topic_consumption_resumes_after_last_offset(spark, lake):
+    from retail_lake.plans.stock import consume_topic
+
+    def records(offsets):
+        # Made-up topic records with a minimal payload.
+        return spark.createDataFrame([(None, b'{"event_id":"E"}', "t", p, o, dt.datetime(2025, 1, 1, tzinfo=UTC), 0)
+                                      for p, o in offsets],
+                                     "key binary, value binary, topic string, partition int, offset bigint, "
+                                     "timestamp timestamp, timestamp_type int")
+
+    consume_topic(lake, records([(0, 0), (0, 1), (1, 0)]), "raw", "events")
+    out = consume_topic(lake, records([(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]), "raw", "events")
+    assert sorted((r["partition"], r["offset"]) for r in out.collect()) == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]
