@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from retail_lake.functions.parsing import parse_date, parse_decimal, parse_int
 from retail_lake.functions.rules import all_hold, failed_rules, sales_rules
 from retail_lake.functions.text import canonical_region, plain_region, trim_spaces
-from retail_lake.operators.cleaning import desc_nulls_last, latest_per_key
+from retail_lake.operators.cleaning import cluster_small_input, desc_nulls_last, latest_per_key
 from retail_lake.sales_columns import SALES_COLUMNS
 
 
@@ -74,7 +74,8 @@ def chosen_sales(raw: DataFrame, as_of: _dt.date | str | Column | None = None,
     ``dedup=False`` validates every raw row instead of one version per order.
     Both exist to reproduce older loads for comparison.
     """
-    typed = type_sales(raw, region_rule="canonical" if normalize else "raw", trim_product=normalize)
+    source = cluster_small_input(raw, ["order_id"]) if dedup else raw
+    typed = type_sales(source, region_rule="canonical" if normalize else "raw", trim_product=normalize)
     return with_verdict(choose_versions(typed) if dedup else typed, as_of)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lake.operators import sales
-from retail_lake.operators.cleaning import latest_per_key
+from retail_lake.operators.cleaning import cluster_small_input, latest_per_key
 from retail_lake.plans.daily import AS_OF, append_new
 from retail_lake.sales_columns import SALES_COLUMNS
 from retail_lake.sinks.tables import Lake
@@ -100,7 +100,7 @@ class IncrementalSales:
         apply them arrival by arrival, reading their slice with a pushed-down
         filter on the arrival time.
         """
-        typed = sales.type_sales(raw)
+        typed = sales.type_sales(cluster_small_input(raw, ["order_id", ts_col]))
         per_arrival = latest_per_key(typed, ["order_id", ts_col],
                                      sales.version_order(typed, sales.SALES_VERSION_ORDER))
         flagged = self.lake.checkpoint(sales.with_verdict(per_arrival, self.as_of), "replay_chosen")
