@@ -98,6 +98,18 @@ def quarantine_by_file(quarantine: DataFrame, chosen: DataFrame, sep: str = "; "
                             (F.col("rows") / F.col("_orders")).cast("double").alias("share")))
 
 
+def arrival_lag(sales: DataFrame, date_col: str = "sale_date", ts_col: str = "_ingest_ts") -> DataFrame:
+    """Orders per arrival lag in whole days (arrival day minus sale day), with their share.
+
+    Sizes the look-back an incremental load or a recent-days refresh needs:
+    the share of orders that arrive more than N days after the sale.
+    """
+    lag = F.datediff(F.to_date(F.col(ts_col)), F.col(date_col))
+    counted = sales.groupBy(lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("orders"))
+    total = sales.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    return counted.withColumn("share", (F.col("orders") / F.lit(max(total, 1))).cast("double"))
+
+
 def ingestion_audit(raw: DataFrame) -> DataFrame:
     """Rows, distinct landing files, first and last ingest time of a raw table."""
     return raw.agg(F.count(F.lit(1)).alias("rows"),

@@ -288,6 +288,12 @@ def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quarantine_by_file(run.sales_quarantine, run.sales_chosen)
 
 
+def sales_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted orders per arrival lag in days (ingest day minus sale day) and their share."""
+    run = DailyRun.from_feeds(spark, data_dir, "arrival_lag")
+    return quality.arrival_lag(run.clean_sales)
+
+
 def freshness_status(spark: SparkSession, data_dir: str, as_of: _dt.date | str = _dt.date(2025, 4, 30)) -> DataFrame:
     """Alert check: ``OK`` when the daily KPIs reach ``as_of``, else ``FALHOU``."""
     run = DailyRun.from_feeds(spark, data_dir, "freshness")
@@ -531,6 +537,11 @@ SELECT r._source_file, r.rule, count(*) AS rows, CAST(count(*) AS DOUBLE) / max(
 FROM rules r LEFT JOIN per_file p ON r._source_file = p._source_file
 GROUP BY r._source_file, r.rule"""
 
+SALES_ARRIVAL_LAG_SQL = f"""WITH {SALES_CTES_SQL}
+SELECT CAST(CAST(_ingest_ts AS DATE) - sale_date AS INTEGER) AS lag_days, count(*) AS orders,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM clean_sales) AS share
+FROM clean_sales GROUP BY 1"""
+
 FRESHNESS_STATUS_SQL = f"""WITH {SALES_CTES_SQL}
 SELECT CASE WHEN max(date) = DATE '2025-04-30' THEN 'OK' ELSE 'FALHOU' END AS status, max(date) AS last_date
 FROM daily_kpis"""

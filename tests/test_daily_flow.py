@@ -40,6 +40,7 @@ TABLES = [
     ("oversized_regions", lambda r: quality.oversized_groups(r.fact, ["region"], 1000),
      daily.OVERSIZED_REGION_GROUPS_SQL),
     ("freshness", lambda r: quality.freshness(r.daily_kpis, "date", "2025-04-30"), daily.FRESHNESS_STATUS_SQL),
+    ("arrival_lag", lambda r: quality.arrival_lag(r.clean_sales), daily.SALES_ARRIVAL_LAG_SQL),
 ]
 
 
