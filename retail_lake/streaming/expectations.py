@@ -17,7 +17,6 @@ from retail_lake.operators import kpis, quality
 from retail_lake.plans.raw import hard_expectations, soft_expectations, typed_for_expectations
 from retail_lake.sales_columns import SALES_COLUMNS
 from retail_lake.sinks.tables import Lake
-from retail_lake.sources.files import drain
 
 METRICS_NAME = "sales_expectations"
 
