@@ -37,8 +37,14 @@ def with_lags(df: DataFrame, col: str, keys: Sequence[str], order: str, lags: Se
 
 
 def trailing_mean(df: DataFrame, col: str, keys: Sequence[str], order: str, n: int, name: str) -> DataFrame:
-    """Mean of up to ``n`` preceding rows within each key, current row excluded."""
+    """Mean of up to ``n`` preceding rows within each key, current row excluded.
+
+    A decimal column is summed exactly and divided once, so the mean does not
+    depend on the order in which values are added.
+    """
     w = Window.partitionBy(*keys).orderBy(order).rowsBetween(-n, -1)
+    if df.schema[col].dataType.typeName() == "decimal":
+        return df.withColumn(name, F.sum(col).over(w).cast("double") / F.count(col).over(w))
     return df.withColumn(name, F.avg(col).over(w))
 
 
@@ -48,11 +54,12 @@ def demand_features(daily_kpis: DataFrame, dim_date: DataFrame) -> DataFrame:
     Rows with any NULL are dropped, so each region loses its first 7 rows.
     """
     base = (daily_kpis.join(dim_date.select("date", "weekday_number", "weekend", "month"), "date", "inner")
-            .select("date", "region", F.col("revenue").cast("double").alias("revenue"), "orders",
+            .select("date", "region", F.col("revenue").alias("_revenue"),
+                    F.col("revenue").cast("double").alias("revenue"), "orders",
                     F.col("mean_amount").cast("double").alias("mean_amount"),
                     "weekday_number", "weekend", "month"))
     lagged = with_lags(base, "revenue", ["region"], "date", [1, 7])
-    meaned = trailing_mean(lagged, "revenue", ["region"], "date", 7, "mean_prev7")
+    meaned = trailing_mean(lagged, "_revenue", ["region"], "date", 7, "mean_prev7")
     return meaned.select(*FEATURE_COLUMNS).dropna(how="any")
 
 
@@ -77,13 +84,25 @@ def temporal_split(df: DataFrame, date_col: str = "date", days: int = HELD_OUT_D
 
 
 def regression_metrics(scored: DataFrame, label: str = "revenue", prediction: str = "prediction",
-                       split: str = "split") -> DataFrame:
-    """MAE and MAPE (a fraction) over the test rows, with train and test row counts."""
+                       split: str = "split", exact_scale: int | None = None) -> DataFrame:
+    """MAE and MAPE (a fraction) over the test rows, with train and test row counts.
+
+    With ``exact_scale`` (label and prediction are both decimals of that
+    scale held as doubles, e.g. a lagged revenue), absolute errors are summed
+    as exact decimals and divided once, so the MAE does not depend on the
+    order in which rows are added.
+    """
     is_test = F.col(split) == "test"
     err = F.abs(F.col(label) - F.col(prediction))
     ape = err / F.greatest(F.abs(F.col(label)), F.lit(MAPE_EPSILON))
+    if exact_scale is None:
+        mae = F.avg(F.when(is_test, err))
+    else:
+        dec = f"decimal(24,{exact_scale})"
+        exact_err = F.abs(F.col(label).cast(dec) - F.col(prediction).cast(dec))
+        mae = F.sum(F.when(is_test, exact_err)).cast("double") / F.count_if(is_test)
     return scored.agg(
-        F.avg(F.when(is_test, err)).alias("mae"),
+        mae.alias("mae"),
         F.avg(F.when(is_test, ape)).alias("mape"),
         F.count_if(F.col(split) == "train").alias("train_rows"),
         F.count_if(is_test).alias("test_rows"),

@@ -92,7 +92,7 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def lag7_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE and MAPE of the naive forecast (revenue seven rows earlier) on the held-out days."""
     split = _run(spark, data_dir, "lag7_baseline").split
-    return forecast.regression_metrics(split.withColumn("prediction", F.col("revenue_lag7")))
+    return forecast.regression_metrics(split.withColumn("prediction", F.col("revenue_lag7")), exact_scale=2)
 
 
 def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,13 +122,15 @@ def _features_sql() -> str:
 
     return f"""{SALES_CTES_SQL},
 base AS (
-  SELECT k.date, k.region, CAST(k.revenue AS DOUBLE) AS revenue, k.orders, CAST(k.mean_amount AS DOUBLE) AS mean_amount,
+  SELECT k.date, k.region, k.revenue AS revenue_exact, CAST(k.revenue AS DOUBLE) AS revenue, k.orders,
+         CAST(k.mean_amount AS DOUBLE) AS mean_amount,
          d.weekday_number, d.weekend, d.month
   FROM daily_kpis k JOIN dim_date d ON k.date = d.date),
 lagged AS (
   SELECT *, lag(revenue, 1) OVER w AS revenue_lag1, lag(revenue, 7) OVER w AS revenue_lag7,
-         avg(revenue) OVER (PARTITION BY region ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS mean_prev7
-  FROM base WINDOW w AS (PARTITION BY region ORDER BY date)),
+         CAST(sum(revenue_exact) OVER p7 AS DOUBLE) / count(revenue_exact) OVER p7 AS mean_prev7
+  FROM base WINDOW w AS (PARTITION BY region ORDER BY date),
+              p7 AS (PARTITION BY region ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)),
 features AS (
   SELECT * FROM lagged WHERE revenue IS NOT NULL AND orders IS NOT NULL AND mean_amount IS NOT NULL
     AND weekday_number IS NOT NULL AND weekend IS NOT NULL AND month IS NOT NULL AND revenue_lag1 IS NOT NULL
@@ -138,17 +140,18 @@ split AS (
   FROM features)"""
 
 
-DEMAND_FEATURES_SQL = f"WITH {_features_sql()} SELECT * FROM features"
+DEMAND_FEATURES_SQL = f"WITH {_features_sql()} SELECT * EXCLUDE (revenue_exact) FROM features"
 
 REGION_INDICATORS_SQL = f"""WITH {_features_sql()}
-SELECT *, CAST(region = 'Nordeste' AS INTEGER) AS region_nordeste, CAST(region = 'Norte' AS INTEGER) AS region_norte,
+SELECT * EXCLUDE (revenue_exact), CAST(region = 'Nordeste' AS INTEGER) AS region_nordeste, CAST(region = 'Norte' AS INTEGER) AS region_norte,
        CAST(region = 'Sudeste' AS INTEGER) AS region_sudeste, CAST(region = 'Sul' AS INTEGER) AS region_sul
 FROM features"""
 
 TEMPORAL_SPLIT_SQL = f"WITH {_features_sql()} SELECT date, region, split FROM split"
 
 LAG7_BASELINE_METRICS_SQL = f"""WITH {_features_sql()}
-SELECT avg(abs(revenue - revenue_lag7)) FILTER (WHERE split = 'test') AS mae,
+SELECT CAST(sum(abs(CAST(revenue AS DECIMAL(24,2)) - CAST(revenue_lag7 AS DECIMAL(24,2))))
+            FILTER (WHERE split = 'test') AS DOUBLE) / count(*) FILTER (WHERE split = 'test') AS mae,
        avg(abs(revenue - revenue_lag7) / greatest(abs(revenue), 2.220446049250313e-16)) FILTER (WHERE split = 'test') AS mape,
        count(*) FILTER (WHERE split = 'train') AS train_rows, count(*) FILTER (WHERE split = 'test') AS test_rows
 FROM split"""
