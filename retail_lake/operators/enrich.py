@@ -27,19 +27,28 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
-def _weather_side(weather: DataFrame) -> DataFrame:
+def weather_side(weather: DataFrame) -> DataFrame:
+    """The weather readings as a join side, marked for broadcast after the size check."""
     side = weather.select(F.col("date").alias("_w_date"), F.col("region").alias("_w_region"),
                           "avg_temp", "rain_mm", "humidity_pct")
     return bounded_broadcast(side, WEATHER_BROADCAST_ROWS)
 
 
+def _side(weather: DataFrame) -> DataFrame:
+    return weather if "_w_date" in weather.columns else weather_side(weather)
+
+
 def _match(sales: DataFrame, side: DataFrame) -> Column:
     return (sales["sale_date"] == side["_w_date"]) & (sales["region"] == side["_w_region"])
 
 
 def enrich_with_weather(sales: DataFrame, weather: DataFrame) -> DataFrame:
-    """Accepted sales that found a weather reading for their day and region."""
-    side = _weather_side(weather)
+    """Accepted sales that found a weather reading for their day and region.
+
+    ``weather`` is the clean weather table or a ``weather_side`` of it (which
+    lets two joins share one size check).
+    """
+    side = _side(weather)
     joined = sales.join(side, _match(sales, side), "inner")
     return joined.select(*[F.col("sale_date").alias("date") if c == "date" else F.col(c)
                            for c in ENRICHED_COLUMNS])
@@ -47,7 +56,7 @@ def enrich_with_weather(sales: DataFrame, weather: DataFrame) -> DataFrame:
 
 def without_weather(sales: DataFrame, weather: DataFrame, at: Column | None = None) -> DataFrame:
     """Accepted sales with no weather reading for their day and region, with the reason."""
-    side = _weather_side(weather)
+    side = _side(weather)
     missing = sales.join(side, _match(sales, side), "left_anti")
     stamp = at if at is not None else F.current_timestamp()
     return missing.select(*[F.col("sale_date").alias("date") if c == "date" else F.col(c)

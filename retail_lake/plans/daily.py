@@ -112,16 +112,20 @@ class DailyRun:
                 .filter(F.col("reason") == F.lit(weather.WEATHER_INVALID))
                 .select(*weather.WEATHER_COLUMNS, "reason", "quarantined_at"))
 
+    @cached_property
+    def weather_side(self) -> DataFrame:
+        return enrich.weather_side(self.clean_weather)
+
     @cached_property
     def enriched(self) -> DataFrame:
-        out = self.lake.overwrite(enrich.enrich_with_weather(self.clean_sales, self.clean_weather),
+        out = self.lake.overwrite(enrich.enrich_with_weather(self.clean_sales, self.weather_side),
                                   "clean", "sales_enriched")
         self.sales_without_weather
         return out
 
     @cached_property
     def sales_without_weather(self) -> DataFrame:
-        missing = enrich.without_weather(self.clean_sales, self.clean_weather, self.at)
+        missing = enrich.without_weather(self.clean_sales, self.weather_side, self.at)
         append_new(self.lake, missing, "clean", "quarantine", QUARANTINE_KEY)
         return (self.lake.read("clean", "quarantine")
                 .filter(F.col("reason") == F.lit(enrich.WEATHER_NOT_FOUND))
