@@ -102,9 +102,11 @@ def arrival_lag(sales: DataFrame, date_col: str = "sale_date", ts_col: str = "_i
     """Orders per arrival lag in whole days (arrival day minus sale day), with their share.
 
     Sizes the look-back an incremental load or a recent-days refresh needs:
-    the share of orders that arrive more than N days after the sale.
+    the share of orders that arrive more than N days after the sale. The
+    arrival day is the UTC day, whatever the session time zone.
     """
-    lag = F.datediff(F.to_date(F.col(ts_col)), F.col(date_col))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts_col)) / F.lit(86_400_000_000)).cast("int"))
+    lag = F.datediff(utc_day, F.col(date_col))
     counted = sales.groupBy(lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("orders"))
     total = sales.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     return counted.withColumn("share", (F.col("orders") / F.lit(max(total, 1))).cast("double"))
