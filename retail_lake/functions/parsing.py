@@ -3,7 +3,7 @@
 Every parser returns NULL instead of failing, so a malformed value becomes a
 data-quality finding (the row is quarantined) rather than a job failure. The
 text is gated by a pattern first because Spark's casts are more lenient than
-the feeds' contract (they trim blanks and accept ``1-5``-style dates). The
+the feeds' format rules (they trim blanks and accept ``1-5``-style dates). The
 patterns end in ``\\z`` (end of input), not ``$``, which would also accept a
 trailing line break.
 """
