@@ -118,9 +118,8 @@ def remove_repeated_passages(docs: DataFrame, match_words: int = MATCH_WORDS, gr
     all rows without one, which comes last.
     """
     units = word_units(match_words, gram_words)
-    pieces = repeats.candidate_pieces(repeats.numbered(docs), units)
-    dealt = pieces.repartition("gram").sortWithinPartitions("gram", "doc_id", "start")
-    stretches = repeats.repeated_stretches(dealt, lambda some: known_passages(some, match_words), units)
+    by_gram = lambda pieces: pieces.repartition("gram").sortWithinPartitions("gram", "doc_id", "start")
+    found = repeats.with_repeats(docs, units, by_gram, lambda pieces: known_passages(pieces, match_words))
 
     def cut(texts: pa.Array, stretches: pa.Array) -> pa.Array:
         rows = []
@@ -133,7 +132,7 @@ def remove_repeated_passages(docs: DataFrame, match_words: int = MATCH_WORDS, gr
 
     kind = pa.struct({"kept": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()})
     result = F.arrow_udf(cut, "kept string, n_words long, n_removed long")
-    return repeats.with_stretches(docs, stretches).withColumn("_cut", result("text", "stretches")) \
+    return found.withColumn("_cut", result("text", "stretches")) \
                   .withColumns({name: F.col(f"_cut.{name}") for name in ("kept", "n_words", "n_removed")}) \
                   .drop("_cut", "stretches")
 

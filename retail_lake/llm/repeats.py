@@ -3,9 +3,9 @@
 A window is a fixed number of consecutive units (bytes or words) of a document.
 To compare all windows of a corpus without moving them all, each window is
 represented by the gram inside it whose hash is lowest: equal windows choose the
-same one, and neighbouring windows mostly share it. Only grams that occur more
-than once anywhere can belong to repeated windows, so only the text around these
-is sent on, to be compared exactly.
+same one. Neighbouring windows mostly share it and make up a piece. Pieces meet by
+gram, as hashes: equal ones settle that way. Only where different pieces share a
+gram is their text fetched, to find the windows that they have in common.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_lake.llm.tables import stored
 from retail_lake.llm.words import utf8_texts
 
 CHUNK = 1 << 19  # units looked at together; longer documents are cut, with windows whole
@@ -37,13 +38,11 @@ class Units(NamedTuple):
 
 
 class Segment(NamedTuple):
-    """Units of one document, from number ``start`` on; ``base`` is their place in the chunk."""
+    """Units of one document, from number ``start`` on."""
 
     doc_id: int
     start: int
-    base: int
     units: list[bytes] | bytes
-    extra: object
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -76,125 +75,105 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
     return lower(best, width - size)[1] if width > size else best[1]
 
 
-class Runs(NamedTuple):
-    """Neighbouring windows with the same gram: its hash and place, the first and last window, the segment."""
-
-    key: np.ndarray
-    gram: np.ndarray
-    first: np.ndarray
-    last: np.ndarray
-    segment: np.ndarray
-
-
-def window_runs(segments: list[Segment], units: Units) -> Runs:
-    hashes = gram_hashes(np.concatenate([units.hash(s.units) for s in segments]), units.gram)
-    chosen = lowest(hashes, units.window - units.gram + 1)
-    lengths = np.array([len(s.units) for s in segments])
-    segment = np.repeat(np.arange(len(segments)), lengths)[:len(chosen)]
-    inside = np.flatnonzero(np.arange(len(chosen)) + units.window <= lengths.cumsum()[segment])
-    border = np.flatnonzero(np.diff(chosen[inside]) | (np.diff(inside) > 1))
-    first, last = inside[np.r_[0, border + 1][:len(inside)]], inside[np.r_[border, len(inside) - 1][:len(inside)]]
-    return Runs(hashes[chosen[first]], chosen[first], first, last, segment[first])
-
-
 def chunks(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[list[Segment]]:
     """Documents in groups of about ``CHUNK`` units; those without a whole window are left out."""
-    segments, base = [], 0
+    segments, size = [], 0
     for batch in batches:
-        extras = batch["extra"] if "extra" in batch.schema.names else [None] * batch.num_rows
-        for doc_id, text, extra in zip(batch["doc_id"].to_pylist(), utf8_texts(batch["text"]), extras):
+        for doc_id, text in zip(batch["_id"].to_pylist(), utf8_texts(batch["text"])):
             split = units.split(text)
             for start in range(0, len(split) - units.window + 1, CHUNK):
-                part = split[start:start + CHUNK + units.window - 1]
-                segments.append(Segment(doc_id, start, base, part, extra))
-                base += len(part)
-                if base >= CHUNK:
+                segments.append(Segment(doc_id, start, split[start:start + CHUNK + units.window - 1]))
+                size += len(segments[-1].units)
+                if size >= CHUNK:
                     yield segments
-                    segments, base = [], 0
+                    segments, size = [], 0
     if segments:
         yield segments
 
 
-def earlier_twins(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each key: whether it occurs twice or more, and whether this isn't its first place."""
-    _, first, group, uses = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-    return uses[group] > 1, first[group] != np.arange(len(keys))
-
-
-def repeated_grams(docs: DataFrame, units: Units) -> DataFrame:
-    """``doc_id`` and ``extra``, the first windows of all runs whose gram occurs more than once.
-
-    Of the equal grams in a chunk only the first is compared with other chunks'.
-    So a gram that fills the corpus doesn't fill the task that it goes to.
-    """
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segments in chunks(batches, units):
-            runs = window_runs(segments, units)
-            twin, later = earlier_twins(runs.key)
-            doc_ids, shift = (np.array(x) for x in zip(*((s.doc_id, s.start - s.base) for s in segments)))
-            place = runs.first + shift[runs.segment]
-            key = np.where(later, _mix(runs.key + place.astype(np.uint64) * _ODD + doc_ids[runs.segment].astype(np.uint64)), runs.key)
-            yield pa.record_batch({"key": key.view(np.int64), "doc_id": doc_ids[runs.segment], "place": place * 2 + twin})
-
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            key, place = table["key"].to_numpy(), table["place"].to_numpy()
-            same = key[1:] == key[:-1]
-            found = (place & 1 > 0) | np.r_[False, same] | np.r_[same, False]
-            found[-1:] = False  # told with the next batch
-            yield pa.record_batch({"doc_id": table["doc_id"].to_numpy()[found], "place": place[found] >> 1})
-            if len(key):
-                last = table.slice(len(key) - 1)
-                mark = place[-1:] | same[-1:].any()
-                held = pa.record_batch({"key": key[-1:], "doc_id": last["doc_id"].to_numpy(), "place": mark})
-        if held is not None and held["place"][0].as_py() & 1:
-            yield pa.record_batch({"doc_id": held["doc_id"], "place": pa.array([held["place"][0].as_py() >> 1])})
-
-    found = docs.mapInArrow(grams, "key long, doc_id long, place long").repartition("key").sortWithinPartitions("key") \
-                .mapInArrow(repeated, "doc_id long, place long")
-    return found.groupBy("doc_id").agg(F.collect_list("place").alias("extra"))
-
-
-def candidate_pieces(docs: DataFrame, units: Units) -> DataFrame:
-    """The text of every run of windows that may be repeated, by its gram.
-
-    ``gram`` and ``piece`` are text, ``start`` is the first unit's number and ``size``
-    the number of units. Where the same piece also lies earlier in the same chunk,
-    all its windows are repeated: ``piece`` is NULL, and ``gram`` is only there to
-    deal such rows out evenly.
+def pieces_of(segments: list[Segment], units: Units) -> dict[str, np.ndarray]:
+    """Every piece of the documents: hashes of its gram and its text, start and size, and where the gram lies in it."""
+    segments = sorted(segments, key=lambda s: (s.doc_id, s.start))
+    symbols = np.concatenate([units.hash(s.units) for s in segments])
+    grams = gram_hashes(symbols, units.gram)
+    chosen = lowest(grams, units.window - units.gram + 1)
+    sizes = np.array([len(s.units) for s in segments])
+    ends = sizes.cumsum()
+    segment = np.repeat(np.arange(len(segments)), sizes)[:len(chosen)]
+    inside = np.flatnonzero(np.arange(len(chosen)) + units.window <= ends[segment])
+    edge = np.flatnonzero((np.diff(chosen[inside]) != 0) | (np.diff(inside) > 1))
+    first, last = inside[np.r_[0, edge + 1]], inside[np.r_[edge, len(inside) - 1]]
+    # The first and the last window overlap, so together they stand for the whole piece.
+    whole = gram_hashes(symbols, units.window)
+    text = _mix(_mix(whole[first]) + whole[last]) + (last - first).astype(np.uint64)
+    doc_id, shift = (np.array(x)[segment[first]] for x in ([s.doc_id for s in segments],
+                                                           np.array([s.start for s in segments]) - ends + sizes))
+    return {"gram": grams[chosen[first]].view(np.int64), "text": text.view(np.int64), "doc_id": doc_id,
+            "start": first + shift, "size": last - first + units.window, "at": chosen[first] - first}
+
+
+PLACE = "doc_id long, start long, size long, at long"
+
+
+def compared_pieces(docs: DataFrame, units: Units) -> DataFrame:
+    """Pieces that may be repeated; ``at`` is NULL where the same piece lies earlier, and so all of its windows do.
+
+    Otherwise the piece is the first of its kind, others have the same gram, and
+    ``at`` is the gram's place in it. Equal pieces within a chunk settle before the
+    shuffle, so a text that fills the corpus doesn't fill the task that it goes to.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segments in chunks(batches, units):
-            segments.sort(key=lambda s: (s.doc_id, s.start))
-            base = 0
-            for i, s in enumerate(segments):
-                segments[i] = s._replace(base=base)
-                base += len(s.units)
-            runs = window_runs(segments, units)
-            wanted = np.zeros(base, bool)
-            for s in segments:
-                places = s.extra.values.to_numpy() - s.start
-                wanted[s.base + places[(places >= 0) & (places < len(s.units))]] = True
-            seen: set[bytes] = set()
-            rows = []
-            for i in np.flatnonzero(wanted[runs.first]).tolist():
-                s = segments[runs.segment[i]]
-                a, b, g = int(runs.first[i]) - s.base, int(runs.last[i]) - s.base + units.window, int(runs.gram[i]) - s.base
-                piece = units.join(s.units[a:b])
-                start = s.start + a
-                if piece in seen:
-                    rows.append((b"%d %d" % (start, s.doc_id), None, s.doc_id, start, b - a))
-                else:
-                    seen.add(piece)
-                    rows.append((units.join(s.units[g:g + units.gram]), piece, s.doc_id, start, b - a))
-            if rows:
-                yield pa.record_batch(dict(zip(("gram", "piece", "doc_id", "start", "size"), map(list, zip(*rows)))), schema)
-
-    schema = pa.schema({"gram": pa.binary(), "piece": pa.binary(), "doc_id": pa.int64(), "start": pa.int64(), "size": pa.int64()})
-    found = repeated_grams(docs, units).hint("shuffle_hash")
-    return docs.join(found, "doc_id").mapInArrow(pieces, "gram binary, piece binary, doc_id long, start long, size long")
+            found = pieces_of(segments, units)
+            _, first = np.unique(found["text"], return_index=True)
+            again = np.ones(len(found["text"]), bool)
+            again[first] = False
+            # Settled rows need no partner; a key of their own spreads them evenly.
+            found["gram"] = np.where(again, found["text"] + found["start"] + found["doc_id"], found["gram"])
+            found["at"] = np.where(again, -1, found["at"])
+            yield pa.record_batch(found)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, before = None, (None, None)  # the first piece of the last gram, until another follows
+        for batch in batches:
+            gram, text, at = (batch[name].to_numpy() for name in ("gram", "text", "at"))
+            if not len(gram):
+                continue
+            settled = at < 0
+            new_gram = np.r_[gram[0] != before[0], gram[1:] != gram[:-1]] | settled
+            new_text = new_gram | np.r_[text[0] != before[1], text[1:] != text[:-1]]
+            before = gram[-1], text[-1]
+            kinds = np.flatnonzero(new_text & ~settled)
+            opens = new_gram[kinds]
+            partners = kinds[~opens | np.r_[~opens[1:], False][:len(kinds)]]
+            places = batch.select(["doc_id", "start", "size", "at"])
+            if len(kinds):
+                if waiting is not None and not opens[0]:
+                    yield waiting
+                waiting = places.slice(kinds[-1], 1) if opens[-1] else None
+            yield places.take(pa.array(partners))
+            again = places.take(pa.array(np.flatnonzero(settled | ~new_text)))
+            yield again.set_column(3, "at", pa.nulls(len(again), pa.int64()))
+
+    dealt = docs.select("_id", "text").mapInArrow(pieces, f"gram long, text long, {PLACE}").repartition("gram")
+    return dealt.sortWithinPartitions("gram", "text", "doc_id", "start").mapInArrow(compared, PLACE)
+
+
+def piece_texts(docs: DataFrame, places: DataFrame, units: Units) -> DataFrame:
+    """``gram`` and ``piece`` as text for the pieces at ``places``, with their ``doc_id`` and ``start``."""
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, found in zip(batch["_id"].to_pylist(), utf8_texts(batch["text"]), batch["places"]):
+                split = units.split(text)
+                start, size, at = (found.values.field(name).to_numpy() for name in ("start", "size", "at"))
+                cut = lambda first, length: [units.join(split[a:b]) for a, b in zip(first.tolist(), (first + length).tolist())]
+                yield pa.record_batch({"gram": pa.array(cut(start + at, units.gram), pa.binary()),
+                                       "piece": pa.array(cut(start, size), pa.binary()),
+                                       "doc_id": np.full(len(start), doc_id), "start": start})
+
+    lists = places.groupBy(F.col("doc_id").alias("_at")).agg(F.collect_list(F.struct("start", "size", "at")).alias("places"))
+    return docs.join(lists.hint("shuffle_hash"), F.col("_id") == F.col("_at")) \
+               .mapInArrow(texts, "gram binary, piece binary, doc_id long, start long")
 
 
 class Pieces(NamedTuple):
@@ -209,12 +188,12 @@ class Pieces(NamedTuple):
 Repeats = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
-def repeated_stretches(dealt: DataFrame, find: Callable[[Pieces], Repeats], units: Units, at_once: int = 8192) -> DataFrame:
-    """``doc_id``, ``start`` and ``size`` of stretches made of windows that also start earlier.
+def common_windows(dealt: DataFrame, find: Callable[[Pieces], Repeats], units: Units, at_once: int = 8192) -> DataFrame:
+    """``doc_id``, ``start`` and ``size`` of stretches made of windows that also start in an earlier piece.
 
-    ``dealt`` holds candidate pieces, those with equal grams in one partition.
-    ``find`` gets pieces with whole groups of equal grams and gives, for some
-    windows that lie earlier too, their piece's number and place in it.
+    ``dealt`` holds pieces in order, those with equal grams in one partition.
+    ``find`` gets whole groups of equal grams and gives, for each window that
+    occurred before, its piece's number and its place there.
     """
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -229,13 +208,8 @@ def repeated_stretches(dealt: DataFrame, find: Callable[[Pieces], Repeats], unit
 
         waiting: list[pa.Table] = []
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            settled = table.filter(pa.compute.is_null(table["piece"]))
-            yield from settled.select(["doc_id", "start", "size"]).to_batches()
-            table = table.filter(pa.compute.is_valid(table["piece"]))
-            while table.num_rows:
-                part, table = table.slice(0, at_once), table.slice(at_once)
-                whole = pa.concat_tables([*waiting, part])
+            for at in range(0, batch.num_rows, at_once):
+                whole = pa.concat_tables([*waiting, pa.Table.from_batches([batch.slice(at, at_once)])])
                 last = pa.compute.equal(whole["gram"], whole["gram"][-1])
                 done = whole.num_rows - pa.compute.sum(last).as_py()  # the last gram may go on
                 if done:
@@ -247,16 +221,20 @@ def repeated_stretches(dealt: DataFrame, find: Callable[[Pieces], Repeats], unit
     return dealt.mapInArrow(stretches, "doc_id long, start long, size long")
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text``; a document without an id counts as the last one."""
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_UNNAMED)).alias("doc_id"), "text")
+def with_repeats(docs: DataFrame, units: Units, deal: Callable[[DataFrame], DataFrame],
+                 find: Callable[[Pieces], Repeats]) -> DataFrame:
+    """``docs`` with ``stretches``: start and size of the parts made of windows that also start earlier.
 
-
-def with_stretches(docs: DataFrame, stretches: DataFrame) -> DataFrame:
-    """``docs`` with ``stretches``, an array of start and size, NULL if there are none."""
-    lists = stretches.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "size")).alias("stretches"))
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(_UNNAMED))
-    return docs.join(lists.hint("shuffle_hash"), key == F.col("_id"), "left").drop("_id")
+    NULL if there are none. ``deal`` brings pieces with equal grams together and in
+    order. The texts are shuffled once: both joins below read the same exchange.
+    """
+    docs = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_UNNAMED)))
+    places = stored(compared_pieces(docs, units), "pieces")
+    partners = piece_texts(docs, places.filter("at is not null"), units)
+    stretches = places.filter("at is null").select("doc_id", "start", "size") \
+                      .union(common_windows(deal(partners), find, units))
+    lists = stretches.groupBy(F.col("doc_id").alias("_at")).agg(F.collect_list(F.struct("start", "size")).alias("stretches"))
+    return docs.join(lists.hint("shuffle_hash"), F.col("_id") == F.col("_at"), "left").drop("_id", "_at")
 
 
 def covered(stretches: pa.Scalar, size: int) -> np.ndarray:

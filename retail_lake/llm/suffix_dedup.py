@@ -62,6 +62,10 @@ def earlier_windows(length: int) -> Callable[[repeats.Pieces], repeats.Repeats]:
     return find
 
 
+def by_leading_bytes(pieces: DataFrame) -> DataFrame:
+    return pieces.repartitionByRange("gram").sortWithinPartitions("gram", "doc_id", "start")
+
+
 def remove_repeated_bytes(docs: DataFrame, match_bytes: int = MATCH_BYTES, gram_bytes: int = GRAM_BYTES) -> DataFrame:
     """``docs`` with ``kept`` (binary), the UTF-8 text without repeats, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
@@ -74,9 +78,7 @@ def remove_repeated_bytes(docs: DataFrame, match_bytes: int = MATCH_BYTES, gram_
     do all rows without one, which comes last.
     """
     units = byte_units(match_bytes, gram_bytes)
-    pieces = repeats.candidate_pieces(repeats.numbered(docs), units)
-    dealt = pieces.repartitionByRange("gram").sortWithinPartitions("gram", "doc_id", "start")
-    found = repeats.with_stretches(docs, repeats.repeated_stretches(dealt, earlier_windows(match_bytes), units))
+    found = repeats.with_repeats(docs, units, by_leading_bytes, earlier_windows(match_bytes))
 
     def cut(texts: pa.Array, stretches: pa.Array) -> pa.Array:
         rows = []
