@@ -23,27 +23,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
               .drop("_rank"))
 
 
-def cluster_small_input(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition a batch input on ``keys`` when it would scan in too few tasks.
-
-    A table stored as very few row groups scans in very few tasks, and every
-    row-wise step before the first shuffle (typing, pattern checks, the
-    per-partition pre-sort of a top-1) would run on that many cores. Shuffling
-    on the later grouping keys up front spreads that work and satisfies the
-    grouping's distribution, so the plan still has a single exchange. Inputs
-    that already scan in enough tasks (any large table) are left as they are,
-    keeping the per-partition pre-limit before the shuffle.
-    """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 >= parallelism:
-        return df
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, *[F.col(k) for k in keys])
-
-
 def distinct_rows(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Exact-duplicate removal over all columns (NULL equals NULL), or one row per key."""
     return df.distinct() if not keys else df.dropDuplicates(list(keys))

@@ -44,10 +44,13 @@ def daily_kpis(fact: DataFrame) -> DataFrame:
 
 
 def daily_kpis_detailed(fact: DataFrame) -> DataFrame:
-    """Distinct orders and customers, units, revenue, mean ticket, mean temperature, rain per order."""
+    """Orders and distinct customers, units, revenue, mean ticket, mean temperature, rain per order.
+
+    The fact has one row per order, so orders are counted without a second distinct count.
+    """
     rain = F.col("rain_mm").cast("decimal(24,6)")
     out = fact.groupBy("date", "region").agg(
-        F.count_distinct("order_id").alias("orders"),
+        F.count("order_id").alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
         F.sum(F.col("quantity").cast("bigint")).alias("units"),
         F.sum("amount").alias("revenue"),

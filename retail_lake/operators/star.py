@@ -72,17 +72,19 @@ def _scaled(df: DataFrame, c: str, bits: int) -> tuple[DataFrame, Column]:
     """An order-preserving integer in [0, 2**bits) for column ``c``.
 
     Numbers, dates and timestamps are scaled linearly between the column's
-    minimum and maximum (one small aggregate). Text is mapped to the dense
-    rank of its value among the column's distinct values; clustering columns
-    are low-cardinality (regions, categories), so the ranked set stays small.
+    minimum and maximum (one small aggregate). Text is scaled by the rank of
+    its value among the column's distinct values, so a few regions weigh as much
+    in the layout as many dates; clustering columns are low-cardinality, so the
+    ranked set stays small.
     """
     dtype = df.schema[c].dataType.typeName()
     top = (1 << bits) - 1
     if dtype in ("string", "binary", "boolean"):
         values = df.select(F.col(c).alias("_v")).distinct()
-        ranked = values.withColumn("_r", F.dense_rank().over(Window.orderBy(F.col("_v").asc_nulls_first())) - 1)
+        place = F.percent_rank().over(Window.orderBy(F.col("_v").asc_nulls_first()))
+        ranked = values.withColumn("_r", (place * top).cast("long"))
         joined = df.join(ranked, df[c].eqNullSafe(ranked["_v"]), "left").drop("_v")
-        return joined, F.least(F.col("_r").cast("long"), F.lit(top))
+        return joined, F.col("_r")
     if dtype == "date":
         num = F.unix_date(F.col(c)).cast("double")
     elif dtype == "timestamp":

@@ -34,6 +34,11 @@ OVERSIZED_REGION_ROWS = 1000
 QUARANTINE_KEY = ["order_id", "date", "region", "_ingest_ts", "reason"]
 
 
+QUARANTINE_COLUMNS = ["order_id", "sale_date", "date", "customer_id", "product_id", "product", "quantity", "amount",
+                      "region", "channel", "avg_temp", "rain_mm", "humidity_pct", "_ingest_ts", "_source_file",
+                      "reason", "quarantined_at"]
+
+
 def append_new(lake: Lake, df: DataFrame, layer: str, table: str, keys: list[str],
                probe: Column | None = None) -> None:
     """Append only rows whose key (NULL-safe) is not in the table yet, so reruns add nothing.
@@ -134,7 +139,7 @@ class DailyRun:
     @cached_property
     def quarantine(self) -> DataFrame:
         self.sales_quarantine, self.weather_quarantine, self.sales_without_weather
-        return self.lake.read("clean", "quarantine")
+        return self.lake.read("clean", "quarantine").select(*QUARANTINE_COLUMNS)
 
     # business layer --------------------------------------------------------------
     @cached_property
@@ -152,7 +157,7 @@ class DailyRun:
     @cached_property
     def fact(self) -> DataFrame:
         return self.lake.overwrite(star.fact_sales(self.enriched), "business", "fact_sales",
-                                   cluster_by=["date", "region"])
+                                   cluster_by=["date", "region", "order_id"])
 
     @cached_property
     def daily_kpis(self) -> DataFrame:

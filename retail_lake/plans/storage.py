@@ -28,9 +28,11 @@ def compact_zorder(lake: Lake, layer: str, table: str, columns: list[str],
     """
     current = lake.read(layer, table)
     rows = current.count()
-    files = max(1, -(-rows // rows_per_file))
+    files = max(1, min(-(-rows // rows_per_file), len(current.inputFiles())))
     keyed = star.with_zorder_key(current, columns)
-    laid_out = keyed.repartitionByRange(files, "_zorder").sortWithinPartitions("_zorder").drop("_zorder")
+    # The hash splits rows with one key over several files when they are too many for one.
+    laid_out = (keyed.repartitionByRange(files, "_zorder", F.xxhash64(*current.columns))
+                     .sortWithinPartitions("_zorder").drop("_zorder"))
     return lake.overwrite(laid_out, layer, table)
 
 

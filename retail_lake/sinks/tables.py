@@ -34,7 +34,7 @@ def _ddl(schema: StructType, skip: tuple[str, ...] = ()) -> str:
 
 
 def _snapshot_id() -> str:
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
@@ -80,7 +80,31 @@ class Lake:
         return f"{self.root}/{layer}/{table}"
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
+        """Whether the table is in the catalog or can be found again on storage."""
+        return (self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
+                or self._find_again(layer, table))
+
+    def _find_again(self, layer: str, table: str) -> bool:
+        """Register the newest complete snapshot of a table that this session's catalog doesn't know.
+
+        A catalog kept in memory ends with its session, while the files stay.
+        Snapshots are named by time, and Spark marks a finished write. Tables with
+        partitions may be spread over several snapshots, so they need a persistent
+        catalog; here they count as missing and are built anew.
+        """
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        folder = hadoop.Path(self.folder(layer, table))
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = files.globStatus(hadoop.Path(folder, "snapshot-*/_SUCCESS")) or []
+        if not found:
+            return False
+        path = max(str(status.getPath().getParent()) for status in found)
+        if files.globStatus(hadoop.Path(f"{path}/*=*")):
+            return False
+        # Appends may have widened the table, so the schema is that of all its files.
+        schema = self.spark.read.option("mergeSchema", True).parquet(path).schema
+        self._create(layer, table, schema, path, [])
+        return True
 
     def location(self, layer: str, table: str) -> str:
         if (layer, table) in self._layout:
@@ -90,6 +114,7 @@ class Lake:
         return rows[0]["data_type"]
 
     def read(self, layer: str, table: str) -> DataFrame:
+        self.exists(layer, table)
         return self.spark.table(self.name(layer, table))
 
     def partition_columns(self, layer: str, table: str) -> list[str]:
