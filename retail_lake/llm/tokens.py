@@ -1,44 +1,62 @@
-"""Token ids of texts, for tokenizers that treat white space only as a border between words."""
+"""Token ids of texts, for tokenizers that ignore capitals and cut at white space and punctuation."""
 
 from __future__ import annotations
 
 import os
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 192 << 20
+ENTRY_BYTES = 170  # of a dictionary entry, beside its contents
 ENCODED_AT_ONCE = 4096
 ID = np.dtype("<u4")
+PUNCTUATION = ".,;:!?#*$%&|()\""
+SPECIAL = b"<|"  # starts the tokenizer's own marks, which only count as written
 
 
 class WordEncoder:
     """Ids of whole texts, put together from the ids of their words.
 
     Most words of a corpus repeat, so each is encoded once and then looked up.
-    The words kept stay within ``CACHE_BYTES``.
+    Many new words are a known one with other punctuation or capitals, which the
+    tokenizer treats apart or drops. What is kept stays within ``CACHE_BYTES``.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
         self.size = 0
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of every UTF-8 text as little-endian 32-bit numbers."""
-        split = [text.split() for text in texts]
+        split = [(text if SPECIAL in text else text.lower()).split() for text in texts]
         if self.size > CACHE_BYTES:
-            self.known, self.size = {}, 0
-        new = list(set().union(*split) - self.known.keys())
-        for at in range(0, len(new), ENCODED_AT_ONCE):
-            words = new[at:at + ENCODED_AT_ONCE]
-            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-            for word, encoding in zip(words, encoded):
-                self.known[word] = ids = np.array(encoding.ids, ID).tobytes()
-                self.size += len(word) + len(ids) + 160
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.words, self.parts, self.size = {}, {"": b""}, 0
+        new = {word: two_parts(word.decode()) for word in set().union(*split) if word not in self.words}
+        self._learn(list({part for parts in new.values() for part in parts if part not in self.parts}))
+        for word, (stem, marks) in new.items():
+            self.words[word] = ids = self.parts[stem] + self.parts[marks]
+            self.size += len(word) + len(ids) + ENTRY_BYTES
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+
+    def _learn(self, parts: list[str]) -> None:
+        for at in range(0, len(parts), ENCODED_AT_ONCE):
+            some = parts[at:at + ENCODED_AT_ONCE]
+            for part, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                ids = encoding.ids
+                self.parts[part] = pack(f"<{len(ids)}I", *ids)
+                self.size += len(part) + 4 * len(ids) + ENTRY_BYTES
+
+
+def two_parts(word: str) -> tuple[str, str]:
+    """A word and the punctuation after it, if the tokenizer cuts there too: after a letter or digit."""
+    stem = word.rstrip(PUNCTUATION)
+    return (stem, word[len(stem):]) if stem and stem[-1].lower().isalnum() and "<|" not in word else (word, "")
 
 
 @lru_cache(maxsize=1)
