@@ -132,9 +132,9 @@ def remove_repeated_passages(docs: DataFrame, match_words: int = MATCH_WORDS, gr
 
     kind = pa.struct({"kept": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()})
     result = F.arrow_udf(cut, "kept string, n_words long, n_removed long")
-    return found.withColumn("_cut", result("text", "stretches")) \
+    return found.withColumn("_cut", result("text", "_stretches")) \
                   .withColumns({name: F.col(f"_cut.{name}") for name in ("kept", "n_words", "n_removed")}) \
-                  .drop("_cut", "stretches")
+                  .drop("_cut", "_stretches")
 
 
 def documents_without_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -223,7 +223,7 @@ def common_windows(dealt: DataFrame, find: Callable[[Pieces], Repeats], units: U
 
 def with_repeats(docs: DataFrame, units: Units, deal: Callable[[DataFrame], DataFrame],
                  find: Callable[[Pieces], Repeats]) -> DataFrame:
-    """``docs`` with ``stretches``: start and size of the parts made of windows that also start earlier.
+    """``docs`` with ``_stretches``: start and size of the parts made of windows that also start earlier.
 
     NULL if there are none. ``deal`` brings pieces with equal grams together and in
     order. The texts are shuffled once: both joins below read the same exchange.
@@ -233,7 +233,7 @@ def with_repeats(docs: DataFrame, units: Units, deal: Callable[[DataFrame], Data
     partners = piece_texts(docs, places.filter("at is not null"), units)
     stretches = places.filter("at is null").select("doc_id", "start", "size") \
                       .union(common_windows(deal(partners), find, units))
-    lists = stretches.groupBy(F.col("doc_id").alias("_at")).agg(F.collect_list(F.struct("start", "size")).alias("stretches"))
+    lists = stretches.groupBy(F.col("doc_id").alias("_at")).agg(F.collect_list(F.struct("start", "size")).alias("_stretches"))
     return docs.join(lists.hint("shuffle_hash"), F.col("_id") == F.col("_at"), "left").drop("_id", "_at")
 
 

@@ -92,8 +92,8 @@ def remove_repeated_bytes(docs: DataFrame, match_bytes: int = MATCH_BYTES, gram_
     names = ("n_bytes", "n_removed", "n_spans")
     kind = pa.struct({"kept": pa.binary(), **{name: pa.int64() for name in names}})
     result = F.arrow_udf(cut, "kept binary, n_bytes long, n_removed long, n_spans long")
-    return found.withColumn("_cut", result("text", "stretches")) \
-                .withColumns({name: F.col(f"_cut.{name}") for name in ("kept", *names)}).drop("_cut", "stretches")
+    return found.withColumn("_cut", result("text", "_stretches")) \
+                .withColumns({name: F.col(f"_cut.{name}") for name in ("kept", *names)}).drop("_cut", "_stretches")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
