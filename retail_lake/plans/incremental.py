@@ -1,9 +1,9 @@
 """Incremental sales load: only rows that arrived after the last processed ingest time.
 
-The high-water mark is the latest ``_ingest_ts`` among accepted *and*
-quarantined rows (a run whose rows were all rejected still advances it); a
-missing or empty target means a full load. The mark is one scalar aggregate,
-and the increment is read with a literal filter that reaches the Parquet scan.
+The high-water mark is the latest ``_ingest_ts`` that a finished run has
+processed, accepted or not. It is written after both tables, so a run that
+stopped half-way is repeated; a missing target means a full load. The increment
+is read with a literal filter that reaches the Parquet scan.
 
 The clean table is partitioned by sale date. An increment rewrites only the
 dates it touches: the dates of its accepted rows and of the older accepted
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_lake.operators import sales
@@ -58,8 +58,13 @@ class IncrementalSales:
         self.at = at
 
     def mark(self) -> _dt.datetime | None:
-        tables = [self.lake.read("clean", t) for t in ("sales", "sales_quarantine") if self.lake.exists("clean", t)]
-        return high_water_mark(*tables) if tables else None
+        """Latest arrival that a finished run has processed."""
+        if not (self.lake.exists("clean", "sales") and self.lake.exists("clean", "sales_mark")):
+            return None
+        return self.lake.read("clean", "sales_mark").first()[0]
+
+    def _set_mark(self, processed: DataFrame) -> None:
+        self.lake.overwrite(processed.agg(F.max("_ingest_ts").alias("_ingest_ts")), "clean", "sales_mark")
 
     def load(self, raw: DataFrame, mark: _dt.datetime | None | str = "auto") -> DataFrame:
         """Process the rows after the mark (or after ``mark`` when given); return the clean table."""
@@ -89,26 +94,34 @@ class IncrementalSales:
                 lake.replace_partitions(kept.unionByName(fresh), "clean", "sales", "sale_date", in_slice)
         append_new(lake, sales.rejected(flagged, self.at), "clean", "sales_quarantine", ["order_id", "_ingest_ts"],
                    probe=F.col("_ingest_ts") >= F.lit(first_arrival))
+        self._set_mark(flagged)
         return lake.read("clean", "sales").select(*SALES_COLUMNS)
 
-    def replay(self, raw: DataFrame, ts_col: str = "_ingest_ts") -> DataFrame:
-        """Run the load once per distinct arrival time, in order, each seeing exactly that arrival.
+    def replay(self, raw: DataFrame) -> DataFrame:
+        """Rebuild both tables as one load per distinct arrival, in order, would; returns the quarantine.
 
-        Each arrival's choice of versions depends only on its own rows, so
-        the choices of all arrivals are made in one distributed pass (one
-        version per order *and* arrival) and written once; the runs then
-        apply them arrival by arrival, reading their slice with a pushed-down
-        filter on the arrival time.
+        A load chooses among its own arrival's rows, and its choice takes the
+        place of the order's earlier one. So an accepted version is in the clean
+        table from its arrival until the order's next one, and all loads can be
+        worked out in one pass. ``clean.sales_versions`` keeps them, and
+        ``clean_after`` reads the clean table as any of the loads left it.
         """
         typed = sales.type_sales(raw)
-        per_arrival = latest_per_key(typed, ["order_id", ts_col],
-                                     sales.version_order(typed, sales.SALES_VERSION_ORDER))
-        flagged = self.lake.checkpoint(sales.with_verdict(per_arrival, self.as_of), "replay_chosen")
-        arrivals = [r[0] for r in flagged.select(ts_col).distinct().orderBy(ts_col).collect()]
-        for ts in arrivals:
-            self.apply(flagged.filter(F.col(ts_col) == F.lit(ts)))
+        chosen = latest_per_key(typed, ["order_id", "_ingest_ts"], sales.version_order(typed, sales.SALES_VERSION_ORDER))
+        next_arrival = F.lead("_ingest_ts").over(Window.partitionBy("order_id").orderBy("_ingest_ts"))
+        versions = self.lake.overwrite(sales.with_verdict(chosen.withColumn("_replaced_at", next_arrival), self.as_of),
+                                       "clean", "sales_versions")
+        self.lake.overwrite(sales.accepted(versions.filter(F.col("_replaced_at").isNull())), "clean", "sales",
+                            partition_by=["sale_date"])
+        self.lake.overwrite(sales.rejected(versions, self.at), "clean", "sales_quarantine")
+        self._set_mark(versions)
         return self.lake.read("clean", "sales_quarantine")
 
+    def clean_after(self, arrival: _dt.datetime) -> DataFrame:
+        """The clean table as the load of ``arrival`` left it, after a replay."""
+        versions = self.lake.read("clean", "sales_versions").filter(F.col("_ingest_ts") <= F.lit(arrival))
+        return sales.accepted(versions.filter(F.col("_replaced_at").isNull() | (F.col("_replaced_at") > F.lit(arrival))))
+
 
 def sales_increment_since(source: DataFrame, target: DataFrame | None) -> DataFrame:
     """Raw rows strictly newer than the target's latest ingest time (2000-01-01 without a target)."""

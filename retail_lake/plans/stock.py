@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from retail_lake.operators import stock
 from retail_lake.operators.enrich import bounded_broadcast
 from retail_lake.sinks.tables import Lake
-from retail_lake.sources.feeds import read_feed
+from retail_lake.sources.feeds import read_feed, stream_feed
 from retail_lake.sources.kafka import decode_events
+from retail_lake.streaming.stock_windows import run_window_stream
 
 # One row per topic partition; topics have at most thousands of partitions.
 PARTITION_BROADCAST_ROWS = 100_000
@@ -21,19 +22,16 @@ def stock_flow_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed windows the watermarked stock stream emits, one micro-batch per arrival.
-
-    Computed from the raw table in one batch job (see ``operators.stock.closed_windows``);
-    ``streaming.stock_windows`` is the streaming job that produces the same table live.
-    """
+    """The closed windows of the raw stock events, read as a stream."""
     lake = Lake.scratch(spark, "stock_windows")
-    windows = stock.closed_windows(stock.stock_events(read_feed(spark, data_dir, "stock_feed")))
-    return lake.overwrite(windows, "business", "stock_windows")
+    events = read_feed(spark, data_dir, "stock_feed")
+    return run_window_stream(lake, stream_feed(spark, data_dir, "stock_feed"), events, "business", "stock_windows",
+                             f"{lake.root}/_checkpoints/stock_windows")
 
 
 def latest_stock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most recent closed stock windows."""
-    return stock.latest_windows(stock_window_stream(spark, data_dir), 20)
+    return stock.latest_windows(stock.closed_windows(stock.stock_events(read_feed(spark, data_dir, "stock_feed"))), 20)
 
 
 def consume_topic(lake: Lake, records: DataFrame, layer: str, table: str) -> DataFrame:

@@ -48,6 +48,11 @@ def align_to(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def _gathered(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of one table partition in few tasks, so few files; large ones are still split."""
+    return df.hint("rebalance", *columns)
+
+
 class Lake:
     """Tables of one lake: ``root/<layer>/<table>`` and ``<namespace>_<layer>.<table>``."""
 
@@ -156,6 +161,8 @@ class Lake:
             keys = [F.col(c) for c in cluster_by]
             out = (out.repartitionByRange(files, *keys) if files else out.repartitionByRange(*keys))
             out = out.sortWithinPartitions(*keys)
+        elif partition_by:
+            out = _gathered(out, partition_by)
         writer = out.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -222,7 +229,7 @@ class Lake:
         name = self.name(layer, table)
         new_rows = df.filter(in_slice)
         path = f"{self.folder(layer, table)}/{_snapshot_id()}"
-        new_rows.write.mode("errorifexists").partitionBy(partition_col).format("parquet").save(path)
+        _gathered(new_rows, [partition_col]).write.mode("errorifexists").partitionBy(partition_col).format("parquet").save(path)
         marker = f"/{partition_col}="
         new_values = {f.split(marker, 1)[1].split("/", 1)[0]
                       for f in self.spark.read.format("parquet").load(path).inputFiles() if marker in f}

@@ -16,9 +16,8 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(feed_path(data_dir, name))
 
 
-def read_table(spark: SparkSession, name_or_sql: str) -> DataFrame:
-    """A catalog table by name, or the result of a SQL query."""
-    text = name_or_sql.strip()
-    if " " in text and text.split(None, 1)[0].upper() in ("SELECT", "WITH"):
-        return spark.sql(text)
-    return spark.table(text)
+def stream_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The same table as a stream."""
+    # Spark streams a table that is one file only if its path is a pattern.
+    pattern = f"{data_dir.rstrip('/')}/{name}[.]parquet"
+    return spark.readStream.schema(read_feed(spark, data_dir, name).schema).parquet(pattern)

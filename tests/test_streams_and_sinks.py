@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_lake.operators import quality, stock, vendor
-from retail_lake.plans import storage
+from retail_lake.plans import incremental, storage
 from retail_lake.plans.daily import append_new
 from retail_lake.plans.incremental import IncrementalSales
 from retail_lake.sinks.files import export_by_day, read_export
@@ -41,6 +41,12 @@ def _stock_line(ts, qty=1, direction="entrada", product=1, region="Sul"):
                        "region": region})
 
 
+def _run_windows(lake, table):
+    stream = lake.spark.readStream.table(f"{lake.database('raw')}.stock")
+    run_window_stream(lake, stream, lake.read("raw", "stock"), "business", table, f"{lake.root}/_ck/{table}",
+                      arrival_col="_file_modified")
+
+
 def test_late_events_in_separate_runs(spark, lake):
     """5-minute windows, 10-minute lateness, one availableNow run per arrival."""
     landing = tempfile.mkdtemp(prefix="stock-landing-")
@@ -52,13 +58,17 @@ def test_late_events_in_separate_runs(spark, lake):
         _write_lines(landing, f"stock_{i}.json", [_stock_line(t) for t in times], 1_700_000_000 + i * 100)
         files.ingest_json(spark, landing, lake, "raw", "stock", f"{lake.root}/_ck/raw", as_text=True,
                           transform=lambda d: d.withColumn("event_ts", F.col("timestamp").cast("timestamp")))
-        run_window_stream(lake, "raw", "stock", "business", "windows", f"{lake.root}/_ck/windows")
+        _run_windows(lake, "windows")
         emitted.append(sorted((r["window_start"].strftime("%H:%M"), r["events"])
                               for r in lake.read("business", "windows").collect()))
     assert emitted == [[], [("10:00", 3)], [("10:00", 3), ("10:05", 2), ("10:15", 1)]]
     # A rerun with nothing new neither repeats nor loses a window.
-    run_window_stream(lake, "raw", "stock", "business", "windows", f"{lake.root}/_ck/windows")
+    _run_windows(lake, "windows")
     assert lake.read("business", "windows").count() == 3
+    # One run over all arrivals drops the same late rows.
+    _run_windows(lake, "caught_up")
+    assert lake.read("business", "caught_up").exceptAll(lake.read("business", "windows")).count() == 0
+    assert lake.read("business", "caught_up").count() == 3
     # The batch replay of the arrivals gives the same closed windows.
     raw = lake.read("raw", "stock").withColumn("_ingest_ts", F.col("_file_modified"))
     replay = stock.closed_windows(stock.stock_events(raw))
@@ -158,6 +168,35 @@ def test_incremental_rerun_changes_nothing_and_matches_full_load(spark):
     assert job.lake.read("clean", "sales_quarantine").count() == quarantine == 2
     assert job.lake.read("clean", "sales").count() == 1
 
+    # The replay of all arrivals in one pass leaves what the loads one by one left.
+    replayed = IncrementalSales(Lake.scratch(spark, "replay"), as_of="2025-05-15")
+    columns = ["order_id", "_ingest_ts", "reason"]
+    assert (sorted(replayed.replay(raw).select(columns).collect())
+            == sorted(job.lake.read("clean", "sales_quarantine").select(columns).collect()))
+    assert replayed.lake.read("clean", "sales").select("order_id", "amount").collect() == [("P2", Decimal("7.00"))]
+    first = replayed.clean_after(dt.datetime(2025, 1, 1, 6, tzinfo=UTC))
+    assert first.select("order_id", "amount").collect() == [("P1", Decimal("10.00"))]
+    assert replayed.mark() == job.mark()
+
+
+def test_load_that_stopped_before_the_quarantine_is_repeated(spark, monkeypatch):
+    raw = spark.createDataFrame(
+        [("P1", "2025-01-01", "5", "1", "Mouse", "1", "-1.00", "Sul", None, dt.datetime(2025, 1, 1, 6, tzinfo=UTC), "a"),
+         ("P2", "2025-01-01", "5", "1", "Mouse", "1", "2.00", "Sul", None, dt.datetime(2025, 1, 1, 6, tzinfo=UTC), "a")],
+        "order_id string, sale_date string, customer_id string, product_id string, product string, quantity string, "
+        "amount string, region string, channel string, _ingest_ts timestamp, _source_file string")
+    job = IncrementalSales(Lake.scratch(spark, "stopped"), as_of="2025-05-15")
+
+    def stop(*args, **options):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(incremental, "append_new", stop)
+        job.load(raw)
+    job.load(raw)
+    assert [r["order_id"] for r in job.lake.read("clean", "sales_quarantine").collect()] == ["P1"]
+    assert [r["order_id"] for r in job.lake.read("clean", "sales").collect()] == ["P2"]
+
 
 def test_decode_topic_records(spark):
     # Made-up topic records: a good payload, one cut off mid-object, one with an unknown field.
