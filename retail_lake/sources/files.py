@@ -5,17 +5,19 @@ own checkpoint: the file source's log remembers which files were read, so a
 rerun or a restart after a failure reads no file twice, and ``availableNow``
 processes whatever is new and stops (a daily job, not a server).
 
+Every micro-batch first leaves out files whose rows are already in the table (it
+reads that one column). So a batch that is repeated after a stop, a lost
+checkpoint or a full reload with a read position of its own adds no file twice.
+
 Lineage comes from the file source's hidden ``_metadata`` column: the file
 path and size of every row, plus the run's ``current_timestamp()``.
 
-CSV binds values to columns by header name. Spark's CSV reader binds by
-position, so the stream only tracks *which* files are new (a ``binaryFile``
-listing that never reads file contents), and every micro-batch reads its
-files grouped by header line, each group with that header's own columns,
-then unions the groups by name. JSON already binds by name; its schema is
-inferred from the files that arrived since the last run and merged, add-only,
-with the table's schema, so fields that first appear in later files become new
-(NULL-backfilled) columns.
+The stream only tracks *which* files are new (a ``binaryFile`` listing that never
+reads file contents); every micro-batch then reads its files by name of column.
+CSV files are grouped by header line, as Spark's CSV reader binds by position.
+The schema of JSON files is inferred from those of the batch. Fields that first
+appear in later files become new (NULL-backfilled) columns, and a column whose
+later values don't fit its type gets a wider one.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, NumericType, StringType, StructField, StructType
 
 from retail_lake.sinks.tables import Lake, align_to
 
@@ -47,44 +49,18 @@ def lineage(size: bool = True, path_col: str = "_source_file") -> dict[str, Colu
     return cols
 
 
-def with_lineage(df: DataFrame, size: bool = True) -> DataFrame:
-    """Add ingest time, source file path and (optionally) file size."""
-    return df.withColumns(lineage(size))
-
-
-def merge_schemas(known: StructType | None, new: StructType) -> StructType:
-    """Add-only merge by name: known fields keep their place and type, new ones are appended."""
-    if known is None:
-        return new
-    fields = list(known.fields)
-    names = set(known.fieldNames())
-    fields += [f for f in new.fields if f.name not in names]
-    return StructType(fields)
-
-
-def infer_json_schema(spark: SparkSession, paths: list[str], as_text: bool) -> StructType | None:
-    """Schema of the given JSON Lines files (None when there is nothing to infer from)."""
-    if not paths:
-        return None
-    schema = spark.read.option("primitivesAsString", as_text).json(paths).schema
-    fields = [f for f in schema.fields if f.name != "_corrupt_record"]
-    return StructType(fields) if fields else None
-
+def merge_schemas(known: StructType, new: StructType) -> StructType:
+    """Known fields keep their place, with a type that also holds the new values; new fields follow."""
+    later = {f.name: f.dataType for f in new.fields}
+    fields = [StructField(f.name, wider_type(f.dataType, later.get(f.name, f.dataType))) for f in known.fields]
+    return StructType(fields + [f for f in new.fields if f.name not in known.fieldNames()])
 
-def unseen_files(lake: Lake, landing: str, target: str) -> list[str]:
-    """Landing files whose schema this target has not looked at yet (a listing, no file is read)."""
-    spark = lake.spark
-    listed = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(landing).select("path")
-    if lake.exists("raw", "_schema_files"):
-        seen = lake.read("raw", "_schema_files").filter(F.col("target") == target).select("path")
-        listed = listed.join(seen, "path", "left_anti")
-    return sorted(r["path"] for r in listed.collect())
 
-
-def _remember_files(lake: Lake, paths: list[str], target: str) -> None:
-    if paths:
-        seen = lake.spark.createDataFrame([(target, p) for p in paths], "target string, path string")
-        lake.append(seen, "raw", "_schema_files")
+def wider_type(known: DataType, new: DataType) -> DataType:
+    """A double for two kinds of number, text for other types that differ."""
+    if known == new:
+        return known
+    return DoubleType() if isinstance(known, NumericType) and isinstance(new, NumericType) else StringType()
 
 
 def drain(writer, checkpoint: str) -> None:
@@ -96,53 +72,51 @@ def drain(writer, checkpoint: str) -> None:
         raise RuntimeError(str(exc))
 
 
+def _ingest(lake: Lake, landing: str, layer: str, table: str, checkpoint: str,
+            load: Callable[[list[str]], None], max_files_per_trigger: int | None) -> DataFrame | None:
+    """Hand every micro-batch's files that aren't in the table yet to ``load``; returns the table, if there is one."""
+    listing = lake.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    if max_files_per_trigger:
+        listing = listing.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = listing.load(landing).select("path", F.col("_metadata.file_path").alias("_source_file"))
+
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        if lake.exists(layer, table):
+            batch = batch.join(lake.read(layer, table).select("_source_file").distinct(), "_source_file", "left_anti")
+        paths = sorted(r["path"] for r in batch.select("path").collect())
+        if paths:
+            load(paths)
+
+    drain(files.writeStream.foreachBatch(load_batch), checkpoint)
+    return lake.read(layer, table) if lake.exists(layer, table) else None
+
+
 def ingest_json(spark: SparkSession, landing: str, lake: Lake, layer: str, table: str, checkpoint: str,
                 as_text: bool, transform: Callable[[DataFrame], DataFrame] | None = None,
-                file_size: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+                file_size: bool = False, max_files_per_trigger: int | None = None) -> DataFrame | None:
     """Append new JSON Lines files of ``landing`` to a raw table; returns the table.
 
     ``as_text`` keeps every field as its JSON text (no type inference).
-    ``transform`` derives columns (e.g. a parsed event time) inside the stream.
-    Only files the table has not inferred from before are read for the
-    schema; their fields are merged, add-only, into the table's schema.
+    ``transform`` derives columns (e.g. a parsed event time) from a batch. A column
+    that needs a wider type has the table written anew, once.
     """
-    known = lake.read(layer, table).schema if lake.exists(layer, table) else None
-    payload_known = None
-    if known is not None:
-        payload_known = StructType([f for f in known.fields
-                                    if not f.name.startswith("_") and f.name != "event_ts"])
-    target = f"{layer}.{table}"
-    new_files = unseen_files(lake, landing, target)
-    inferred = infer_json_schema(spark, new_files, as_text)
-    if inferred is None and payload_known is None:
-        return lake.read(layer, table) if known is not None else None
-    schema = merge_schemas(payload_known, inferred) if inferred is not None else payload_known
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.json(landing)
-    if transform is not None:
-        stream = transform(stream)
-    stream = stream.withColumns(lineage(size=file_size))
-    _ensure_table(lake, layer, table, stream.schema)
-    drain(stream.writeStream.format("parquet").outputMode("append")
-          .option("path", lake.location(layer, table)), checkpoint)
-    _remember_files(lake, new_files, target)
-    spark.catalog.refreshTable(f"{lake.database(layer)}.{table}")
-    return lake.read(layer, table)
-
-
-def _ensure_table(lake: Lake, layer: str, table: str, schema: StructType) -> None:
-    """Create the raw table (empty) or widen it by name to ``schema``."""
-    spark = lake.spark
-    if not lake.exists(layer, table):
-        lake.register(layer, table, schema, f"{lake.folder(layer, table)}/stream")
-        return
-    current = lake.read(layer, table).schema
-    new = [f for f in schema.fields if f.name not in current.fieldNames()]
-    if new:
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
-        spark.sql(f"ALTER TABLE {lake.name(layer, table)} ADD COLUMNS ({ddl})")
+    def load(paths: list[str]) -> None:
+        current = lake.read(layer, table).schema if lake.exists(layer, table) else StructType()
+        known = StructType([f for f in current.fields if not f.name.startswith("_") and f.name != "event_ts"])
+        # A field without any value says nothing about the type of a known column.
+        inferred = (spark.read.option("primitivesAsString", as_text).option("dropFieldIfAllNull", bool(known.fields))
+                         .json(paths).schema)
+        schema = merge_schemas(known, StructType([f for f in inferred.fields if f.name != "_corrupt_record"]))
+        if not schema.fields:
+            return
+        if any(schema[f.name].dataType != f.dataType for f in known.fields):
+            wide = StructType([schema[f.name] if f.name in known.fieldNames() else f for f in current.fields])
+            lake.overwrite(align_to(lake.read(layer, table), wide), layer, table)
+        # Lineage columns come first, while the rows still know their files.
+        rows = spark.read.schema(schema).json(paths).withColumns(lineage(size=file_size))
+        lake.append(transform(rows) if transform else rows, layer, table)
+
+    return _ingest(lake, landing, layer, table, checkpoint, load, max_files_per_trigger)
 
 
 def _header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
@@ -171,65 +145,15 @@ def read_csv_by_header(spark: SparkSession, paths: list[str], options: dict[str,
 
 
 def ingest_csv(spark: SparkSession, landing: str, lake: Lake, layer: str, table: str, checkpoint: str,
-               columns: list[str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+               columns: list[str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame | None:
     """Append new CSV files of ``landing`` to a raw text table, binding columns by header name.
 
     ``columns`` fixes the leading column order of a new table; columns that
-    appear later are appended (the table is widened by name). Every
-    micro-batch appends its rows once: its id is logged with the table, so a
-    batch replayed after a failure is skipped.
+    appear later are appended (the table is widened by name).
     """
-    listing = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    if max_files_per_trigger:
-        listing = listing.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = listing.load(landing).select("path")
-    done = _batches_done(lake, layer, table)
-    state: dict[str, object] = {"schema": lake.read(layer, table).schema if lake.exists(layer, table) else None}
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in done:
-            return
-        paths = sorted(r["path"] for r in batch.collect())
-        rows = read_csv_by_header(spark, paths) if paths else None
-        if rows is not None:
-            known = state["schema"]
-            if known is None:
-                lead = [c for c in (columns or []) if c in rows.columns]
-                rows = rows.select(*lead, *[c for c in rows.columns if c not in lead])
-                lake.append(rows, layer, table)
-                state["schema"] = lake.read(layer, table).schema
-            elif set(rows.columns) <= set(known.fieldNames()):
-                align_to(rows, known).write.mode("append").format("parquet").save(state.setdefault(
-                    "location", lake.location(layer, table)))
-            else:
-                lake.append(rows, layer, table)
-                state["schema"] = lake.read(layer, table).schema
-        _log_batch(lake, layer, table, batch_id, len(paths), state)
+    def load(paths: list[str]) -> None:
+        rows = read_csv_by_header(spark, paths)
+        lead = [c for c in (columns or []) if c in rows.columns]
+        lake.append(rows.select(*lead, *[c for c in rows.columns if c not in lead]), layer, table)
 
-    drain(files.writeStream.foreachBatch(load_batch), checkpoint)
-    if lake.exists("raw", "_ingest_batches"):
-        spark.catalog.refreshTable(f"{lake.database('raw')}._ingest_batches")
-    if not lake.exists(layer, table):
-        return None
-    spark.catalog.refreshTable(f"{lake.database(layer)}.{table}")
-    return lake.read(layer, table)
-
-
-def _batches_done(lake: Lake, layer: str, table: str) -> set[int]:
-    if not lake.exists("raw", "_ingest_batches"):
-        return set()
-    log = lake.read("raw", "_ingest_batches").filter(F.col("target") == f"{layer}.{table}")
-    return {r["batch_id"] for r in log.select("batch_id").collect()}
-
-
-def _log_batch(lake: Lake, layer: str, table: str, batch_id: int, files: int,
-               state: dict[str, object]) -> None:
-    entry = lake.spark.range(1).select(F.lit(f"{layer}.{table}").alias("target"),
-                                       F.lit(batch_id).cast("bigint").alias("batch_id"),
-                                       F.lit(files).cast("bigint").alias("files"),
-                                       F.current_timestamp().alias("logged_at"))
-    if "log_location" not in state:
-        lake.append(entry, "raw", "_ingest_batches")
-        state["log_location"] = lake.location("raw", "_ingest_batches")
-    else:
-        entry.write.mode("append").format("parquet").save(state["log_location"])
+    return _ingest(lake, landing, layer, table, checkpoint, load, max_files_per_trigger)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_lake.operators import quality, stock, vendor
-from retail_lake.plans import incremental, storage
+from retail_lake.plans import flows, incremental, storage
 from retail_lake.plans.daily import append_new
 from retail_lake.plans.incremental import IncrementalSales
 from retail_lake.sinks.files import export_by_day, read_export
@@ -75,6 +75,40 @@ def test_late_events_in_separate_runs(spark, lake):
     assert sorted((r["window_start"].strftime("%H:%M"), r["events"]) for r in replay.collect()) == emitted[-1]
 
 
+def test_no_file_is_added_twice_or_left_out(spark, lake):
+    """After a lost read position, a batch repeated after a stop, and a full reload."""
+    landing = tempfile.mkdtemp(prefix="sales-landing-")
+
+    def land(name, mtime):
+        _write_lines(landing, name, ["order_id,amount", f"{name},1.00"], mtime)
+
+    def orders():
+        return sorted(r["order_id"] for r in lake.read("raw", "sales").collect())
+
+    land("a b.csv", 1_700_000_000)
+    flows.ingest_sales(lake, landing)
+    land("c.csv", 1_700_000_100)
+    files.ingest_csv(spark, landing, lake, "raw", "sales", f"{lake.root}/_ck/new")
+    assert orders() == ["a b.csv", "c.csv"]
+    flows.ingest_sales(lake, landing)  # its own position doesn't know c.csv yet
+    assert orders() == ["a b.csv", "c.csv"]
+    land("d.csv", 1_700_000_200)
+    flows.reload_sales(lake, landing)
+    land("e.csv", 1_700_000_300)
+    flows.ingest_sales(lake, landing)
+    assert orders() == ["a b.csv", "c.csv", "d.csv", "e.csv"]
+
+
+def test_json_columns_get_wider_types(spark, lake):
+    landing = tempfile.mkdtemp(prefix="weather-landing-")
+    for i, line in enumerate(['{"t": 20, "h": 1}', '{"t": 20.5, "h": null}', '{"t": 3, "new": "x"}']):
+        _write_lines(landing, f"{i}.json", [line], 1_700_000_000 + i)
+        table = files.ingest_json(spark, landing, lake, "raw", "weather", f"{lake.root}/_ck/weather", as_text=False)
+    assert sorted(r["t"] for r in table.collect()) == [3.0, 20.0, 20.5]
+    assert dict(table.dtypes)["h"] == "bigint"
+    assert table.filter("new = 'x'").count() == 1
+
+
 def test_csv_binds_by_header_and_adopts_new_columns(spark, lake):
     landing = tempfile.mkdtemp(prefix="sales-landing-")
     _write_lines(landing, "a.csv", ["order_id,amount,region", "P1,10.00,Sul", "P2,,Norte"], 1_700_000_000)
