@@ -114,11 +114,11 @@ def remove_repeated_passages(docs: DataFrame, match_words: int = MATCH_WORDS, gr
     are judged on the input.
 
     Needs ``doc_id`` and ``text``; columns named like the added ones are replaced. A
-    NULL text has no words. Rows with the same id count as one document, and so do
-    all rows without one, which comes last.
+    NULL text has no words. Rows with the same id follow each other in a fixed
+    order, and rows without one come last.
     """
     units = word_units(match_words, gram_words)
-    by_gram = lambda pieces: pieces.repartition("gram").sortWithinPartitions("gram", "doc_id", "start")
+    by_gram = lambda pieces: pieces.repartition("gram").sortWithinPartitions("gram", "doc_id", "row", "start")
     found = repeats.with_repeats(docs, units, by_gram, lambda pieces: known_passages(pieces, match_words))
 
     def cut(texts: pa.Array, stretches: pa.Array) -> pa.Array:

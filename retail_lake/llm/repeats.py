@@ -41,6 +41,7 @@ class Segment(NamedTuple):
     """Units of one document, from number ``start`` on."""
 
     doc_id: int
+    row: int
     start: int
     units: list[bytes] | bytes
 
@@ -79,10 +80,10 @@ def chunks(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[list[Seg
     """Documents in groups of about ``CHUNK`` units; those without a whole window are left out."""
     segments, size = [], 0
     for batch in batches:
-        for doc_id, text in zip(batch["_id"].to_pylist(), utf8_texts(batch["text"])):
+        for doc_id, row, text in zip(batch["_id"].to_pylist(), batch["_row"].to_pylist(), utf8_texts(batch["text"])):
             split = units.split(text)
             for start in range(0, len(split) - units.window + 1, CHUNK):
-                segments.append(Segment(doc_id, start, split[start:start + CHUNK + units.window - 1]))
+                segments.append(Segment(doc_id, row, start, split[start:start + CHUNK + units.window - 1]))
                 size += len(segments[-1].units)
                 if size >= CHUNK:
                     yield segments
@@ -93,7 +94,7 @@ def chunks(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[list[Seg
 
 def pieces_of(segments: list[Segment], units: Units) -> dict[str, np.ndarray]:
     """Every piece of the documents: hashes of its gram and its text, start and size, and where the gram lies in it."""
-    segments = sorted(segments, key=lambda s: (s.doc_id, s.start))
+    segments = sorted(segments, key=lambda s: (s.doc_id, s.row, s.start))
     symbols = np.concatenate([units.hash(s.units) for s in segments])
     grams = gram_hashes(symbols, units.gram)
     chosen = lowest(grams, units.window - units.gram + 1)
@@ -106,13 +107,13 @@ def pieces_of(segments: list[Segment], units: Units) -> dict[str, np.ndarray]:
     # The first and the last window overlap, so together they stand for the whole piece.
     whole = gram_hashes(symbols, units.window)
     text = _mix(_mix(whole[first]) + whole[last]) + (last - first).astype(np.uint64)
-    doc_id, shift = (np.array(x)[segment[first]] for x in ([s.doc_id for s in segments],
-                                                           np.array([s.start for s in segments]) - ends + sizes))
+    doc_id, row, shift = (np.array(x)[segment[first]] for x in ([s.doc_id for s in segments], [s.row for s in segments],
+                                                                np.array([s.start for s in segments]) - ends + sizes))
     return {"gram": grams[chosen[first]].view(np.int64), "text": text.view(np.int64), "doc_id": doc_id,
-            "start": first + shift, "size": last - first + units.window, "at": chosen[first] - first}
+            "row": row, "start": first + shift, "size": last - first + units.window, "at": chosen[first] - first}
 
 
-PLACE = "doc_id long, start long, size long, at long"
+PLACE = "doc_id long, row long, start long, size long, at long"
 
 
 def compared_pieces(docs: DataFrame, units: Units) -> DataFrame:
@@ -129,7 +130,7 @@ def compared_pieces(docs: DataFrame, units: Units) -> DataFrame:
             again = np.ones(len(found["text"]), bool)
             again[first] = False
             # Settled rows need no partner; a key of their own spreads them evenly.
-            found["gram"] = np.where(again, found["text"] + found["start"] + found["doc_id"], found["gram"])
+            found["gram"] = np.where(again, found["text"] + found["start"] + found["row"], found["gram"])
             found["at"] = np.where(again, -1, found["at"])
             yield pa.record_batch(found)
 
@@ -146,34 +147,37 @@ def compared_pieces(docs: DataFrame, units: Units) -> DataFrame:
             kinds = np.flatnonzero(new_text & ~settled)
             opens = new_gram[kinds]
             partners = kinds[~opens | np.r_[~opens[1:], False][:len(kinds)]]
-            places = batch.select(["doc_id", "start", "size", "at"])
+            places = batch.select(["doc_id", "row", "start", "size", "at"])
             if len(kinds):
                 if waiting is not None and not opens[0]:
                     yield waiting
                 waiting = places.slice(kinds[-1], 1) if opens[-1] else None
             yield places.take(pa.array(partners))
             again = places.take(pa.array(np.flatnonzero(settled | ~new_text)))
-            yield again.set_column(3, "at", pa.nulls(len(again), pa.int64()))
+            yield again.set_column(4, "at", pa.nulls(len(again), pa.int64()))
 
-    dealt = docs.select("_id", "text").mapInArrow(pieces, f"gram long, text long, {PLACE}").repartition("gram")
-    return dealt.sortWithinPartitions("gram", "text", "doc_id", "start").mapInArrow(compared, PLACE)
+    dealt = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_UNNAMED)).alias("_id"), "_row", "text") \
+                .mapInArrow(pieces, f"gram long, text long, {PLACE}").repartition("gram")
+    return dealt.sortWithinPartitions("gram", "text", "doc_id", "row", "start").mapInArrow(compared, PLACE)
 
 
 def piece_texts(docs: DataFrame, places: DataFrame, units: Units) -> DataFrame:
-    """``gram`` and ``piece`` as text for the pieces at ``places``, with their ``doc_id`` and ``start``."""
+    """``gram`` and ``piece`` as text for the pieces at ``places``, with their ``doc_id``, ``row`` and ``start``."""
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, found in zip(batch["_id"].to_pylist(), utf8_texts(batch["text"]), batch["places"]):
+            for doc_id, row, text, found in zip(batch["_id"].to_pylist(), batch["_row"].to_pylist(),
+                                                utf8_texts(batch["text"]), batch["places"]):
                 split = units.split(text)
                 start, size, at = (found.values.field(name).to_numpy() for name in ("start", "size", "at"))
                 cut = lambda first, length: [units.join(split[a:b]) for a, b in zip(first.tolist(), (first + length).tolist())]
                 yield pa.record_batch({"gram": pa.array(cut(start + at, units.gram), pa.binary()),
                                        "piece": pa.array(cut(start, size), pa.binary()),
-                                       "doc_id": np.full(len(start), doc_id), "start": start})
+                                       "doc_id": np.full(len(start), doc_id), "row": np.full(len(start), row), "start": start})
 
-    lists = places.groupBy(F.col("doc_id").alias("_at")).agg(F.collect_list(F.struct("start", "size", "at")).alias("places"))
-    return docs.join(lists.hint("shuffle_hash"), F.col("_id") == F.col("_at")) \
-               .mapInArrow(texts, "gram binary, piece binary, doc_id long, start long")
+    lists = places.groupBy(F.col("row").alias("_at"), F.col("doc_id").alias("_id")) \
+                  .agg(F.collect_list(F.struct("start", "size", "at")).alias("places"))
+    return docs.join(lists.hint("shuffle_hash"), F.col("_row") == F.col("_at")) \
+               .mapInArrow(texts, "gram binary, piece binary, doc_id long, row long, start long")
 
 
 class Pieces(NamedTuple):
@@ -181,7 +185,7 @@ class Pieces(NamedTuple):
 
     gram: list[bytes]
     text: list[bytes]
-    doc_id: np.ndarray
+    row: np.ndarray
     start: np.ndarray
 
 
@@ -189,7 +193,7 @@ Repeats = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def common_windows(dealt: DataFrame, find: Callable[[Pieces], Repeats], units: Units, at_once: int = 8192) -> DataFrame:
-    """``doc_id``, ``start`` and ``size`` of stretches made of windows that also start in an earlier piece.
+    """``row``, ``start`` and ``size`` of stretches made of windows that also start in an earlier piece.
 
     ``dealt`` holds pieces in order, those with equal grams in one partition.
     ``find`` gets whole groups of equal grams and gives, for each window that
@@ -198,12 +202,12 @@ def common_windows(dealt: DataFrame, find: Callable[[Pieces], Repeats], units: U
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
             pieces = Pieces(table["gram"].to_pylist(), table["piece"].to_pylist(),
-                            table["doc_id"].to_numpy(), table["start"].to_numpy())
+                            table["row"].to_numpy(), table["start"].to_numpy())
             for piece, place in find(pieces):
                 if len(piece):
                     edge = np.flatnonzero((np.diff(piece) != 0) | (np.diff(place) != 1))
                     a, b = np.r_[0, edge + 1], np.r_[edge, len(piece) - 1]
-                    yield pa.record_batch({"doc_id": pieces.doc_id[piece[a]], "start": pieces.start[piece[a]] + place[a],
+                    yield pa.record_batch({"row": pieces.row[piece[a]], "start": pieces.start[piece[a]] + place[a],
                                            "size": place[b] - place[a] + units.window})
 
         waiting: list[pa.Table] = []
@@ -218,7 +222,7 @@ def common_windows(dealt: DataFrame, find: Callable[[Pieces], Repeats], units: U
         if waiting:
             yield from found(waiting[0])
 
-    return dealt.mapInArrow(stretches, "doc_id long, start long, size long")
+    return dealt.mapInArrow(stretches, "row long, start long, size long")
 
 
 def with_repeats(docs: DataFrame, units: Units, deal: Callable[[DataFrame], DataFrame],
@@ -227,14 +231,17 @@ def with_repeats(docs: DataFrame, units: Units, deal: Callable[[DataFrame], Data
 
     NULL if there are none. ``deal`` brings pieces with equal grams together and in
     order. The texts are shuffled once: both joins below read the same exchange.
+
+    Ids may be missing or occur twice, so stretches belong to numbered rows. The
+    numbers are stored with the rows, as they could differ when worked out again.
     """
-    docs = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_UNNAMED)))
+    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
     places = stored(compared_pieces(docs, units), "pieces")
     partners = piece_texts(docs, places.filter("at is not null"), units)
-    stretches = places.filter("at is null").select("doc_id", "start", "size") \
+    stretches = places.filter("at is null").select("row", "start", "size") \
                       .union(common_windows(deal(partners), find, units))
-    lists = stretches.groupBy(F.col("doc_id").alias("_at")).agg(F.collect_list(F.struct("start", "size")).alias("_stretches"))
-    return docs.join(lists.hint("shuffle_hash"), F.col("_id") == F.col("_at"), "left").drop("_id", "_at")
+    lists = stretches.groupBy(F.col("row").alias("_at")).agg(F.collect_list(F.struct("start", "size")).alias("_stretches"))
+    return docs.join(lists.hint("shuffle_hash"), F.col("_row") == F.col("_at"), "left").drop("_row", "_at")
 
 
 def covered(stretches: pa.Scalar, size: int) -> np.ndarray:

@@ -63,7 +63,7 @@ def earlier_windows(length: int) -> Callable[[repeats.Pieces], repeats.Repeats]:
 
 
 def by_leading_bytes(pieces: DataFrame) -> DataFrame:
-    return pieces.repartitionByRange("gram").sortWithinPartitions("gram", "doc_id", "start")
+    return pieces.repartitionByRange("gram").sortWithinPartitions("gram", "doc_id", "row", "start")
 
 
 def remove_repeated_bytes(docs: DataFrame, match_bytes: int = MATCH_BYTES, gram_bytes: int = GRAM_BYTES) -> DataFrame:
@@ -74,8 +74,8 @@ def remove_repeated_bytes(docs: DataFrame, match_bytes: int = MATCH_BYTES, gram_
     the input. A cut can fall inside a character, so ``kept`` is binary.
 
     Needs ``doc_id`` and ``text``; columns named like the added ones are replaced. A
-    NULL text counts as empty. Rows with the same id count as one document, and so
-    do all rows without one, which comes last.
+    NULL text counts as empty. Rows with the same id follow each other in a fixed
+    order, and rows without one come last.
     """
     units = byte_units(match_bytes, gram_bytes)
     found = repeats.with_repeats(docs, units, by_leading_bytes, earlier_windows(match_bytes))

@@ -65,6 +65,19 @@ def test_automaton_gives_matching_statistics():
         assert list(automaton.matches(text)) == want
 
 
+def test_rows_with_one_id_or_none_are_told_apart(spark):
+    rng = random.Random(4)
+    long, others = prose(rng, 80, 9999), [prose(rng, n, 9999) for n in (60, 200, 90)]
+    looped = prose(rng, 40, 9999)
+    rows = [(1, long), (1, long), *((None, text) for text in others), (None, f"{looped} {looped}")]
+    for remove, size in ((suffix_dedup.remove_repeated_bytes, lambda text: len(text.encode())),
+                         (passage_dedup.remove_repeated_passages, lambda text: len(text.split()))):
+        got = [(r["text"], r["n_removed"]) for r in remove(documents(spark, rows).repartition(3)).collect()]
+        assert sorted(n for text, n in got if text == long) == [0, size(long)]
+        assert sorted(n for text, n in got if text in others) == [0, 0, 0]
+        assert [n for text, n in got if text == rows[-1][1]] == [size(looped)]
+
+
 def test_odd_rows_and_empty_tables(spark):
     for remove in (suffix_dedup.remove_repeated_bytes, passage_dedup.remove_repeated_passages):
         rows = remove(documents(spark, odd_texts())).collect()
