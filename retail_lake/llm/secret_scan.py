@@ -33,16 +33,16 @@ CHARACTER_CLASSES = (
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", r"[A-Za-z0-9+/_=-]{24,}", 4.0),
 )
 # Candidates that are no secrets: plain numbers, words and hyphenated names, runs
-# of the alphabet or digits, and placeholders. The last entry leaves out what the
-# patterns above report anyway.
+# of the alphabet or digits, and placeholders.
 ALLOWED = (
     r"^[0-9_=+/-]+$",
     r"^[A-Za-z]?[a-z]+([_/-][A-Za-z]?[a-z]*)*$",
     r"^[A-Z]+([_/-][A-Z]*)*$",
     r"(?i)abcdefgh|01234567|12345678|qwertyui",
     r"(?i)example|placeholder|changeme|dummy|sample",
-    r"[0-9a-f]{16}|AKIA[A-Z0-9]{14}",
 )
+# Strings with such a part are left out only where a pattern above reports all of them.
+REPORTED = r"[0-9a-f]{16}|AKIA[A-Z0-9]{14}"
 KINDS = ("assign", "access", "hex", "entropy")
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 MASK = "[secret]"
@@ -100,13 +100,18 @@ def is_random(string: Column, alphabet: str, bits: float) -> Column:
     return F.when(allowed, False).otherwise(peak_entropy(string, alphabet) >= bits)
 
 
-def _looks_random(text: Column, alphabet: str, bits: float) -> Callable[[Column], Column]:
-    return lambda span: is_random(F.substring(text, span["start"] + 1, span["end"] - span["start"]), alphabet, bits)
+def _looks_random(text: Column, base: Column, alphabet: str, bits: float) -> Callable[[Column], Column]:
+    def check(span: Column) -> Column:
+        string = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+        covered = F.exists(base, lambda known: (known["start"] <= span["start"]) & (known["end"] >= span["end"]))
+        return F.when(F.regexp_like(string, F.lit(REPORTED)) & covered, False).otherwise(is_random(string, alphabet, bits))
 
+    return check
 
-def entropy_spans(text: Column) -> Column:
-    """Spans of the candidate strings of every character class that look random."""
-    found = [F.filter(match_spans(text, pattern, KINDS.index("entropy")), _looks_random(text, alphabet, bits))
+
+def entropy_spans(text: Column, base: Column) -> Column:
+    """Spans of the candidate strings of every character class that look random, beyond the ``base`` spans."""
+    found = [F.filter(match_spans(text, pattern, KINDS.index("entropy")), _looks_random(text, base, alphabet, bits))
              for alphabet, pattern, bits in CHARACTER_CLASSES]
     return F.array_distinct(F.concat(*found))
 
@@ -123,7 +128,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     assigned = F.filter(match_spans(text, ASSIGNMENT, 0), lambda s, i: F.length(F.get(values, i)) >= ASSIGNED_CHARS)
     base = F.concat(assigned, match_spans(text, ACCESS_KEY, 1), match_spans(text, HEX_STRING, 2))
     return (docs.withColumn("base_spans", F.array_sort(base))
-                .withColumn("secret_spans", F.array_sort(F.concat("base_spans", entropy_spans(text)))))
+                .withColumn("secret_spans", F.array_sort(F.concat("base_spans", entropy_spans(text, F.col("base_spans"))))))
 
 
 def mask_secrets(found: DataFrame, mask: str = MASK) -> DataFrame:
