@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 from retail_lake.llm.tables import read_table
 
 TEXTS = Path(__file__).with_name("licence_texts")
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(copyright\b|\(c\)|©)[^\n]*$"
+# Long texts speak of copyright, and have items (c), where a line may happen to begin.
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n]*(?:<program>\s+)?(copyright\b(?!\W*(?:holders?|owners?|ownership|notices?|and|laws?|permission|on|licen[sc]e|"
+                  r"interest|disclaimer|treaty|statement|if|doctrines|are|patent|the software|also|those|like|line)\b)"
+                  r"|\(c\)(?!\s*(?:you|under)\b)|©)[^\n]*$")
+# What follows it, how to apply the licence, is often left out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 # Spellings that mean the same, in canonical text.
 EQUIVALENT = (
     (r"\blicence", "license"),
-    (r"\bsub license", "sublicense"),
-    (r"\bnon infring", "noninfring"),
-    (r"\bcopyright owner", "copyright holder"),
+    (r"\bsub\s+license", "sublicense"),
+    (r"\bnon\s+infring", "noninfring"),
+    (r"\bcopyright(\s+)owner", "copyright$1holder"),
     (r"\b(un|re)?recognise", "$1recognize"),
     (r"\bhttp\b", "https"),
 )
@@ -66,8 +71,12 @@ def notice_digests(lines: Column) -> Column:
 
 
 def known_texts(spark: SparkSession) -> DataFrame:
-    """Digest and name of each licence whose text comes with the library."""
-    texts = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    """Digests and name of each licence whose text comes with the library, with and without what follows its terms."""
+    texts = []
+    for path in sorted(TEXTS.glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        texts += [(path.stem, part) for part in ([text, terms, terms + end] if end else [text])]
     return spark.createDataFrame(texts, "licence string, text string") \
                 .select(text_digest(canonical_lines(F.col("text"))).alias("_known"), F.col("licence").alias("_licence"))
 
