@@ -6,6 +6,7 @@ represented by the gram inside it whose hash is lowest: equal windows choose the
 same one. Neighbouring windows mostly share it and make up a piece. Pieces meet by
 gram, as hashes: equal ones settle that way. Only where different pieces share a
 gram is their text fetched, to find the windows that they have in common.
+Where very many do, their windows meet one by one instead, as hashes.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_lake.llm.tables import stored
 from retail_lake.llm.words import utf8_texts
 
 CHUNK = 1 << 19  # units looked at together; longer documents are cut, with windows whole
+MANY = 1024      # different pieces with one gram that are compared in one task
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 _UNNAMED = (1 << 63) - 1
@@ -120,9 +122,11 @@ def compared_pieces(docs: DataFrame, units: Units) -> DataFrame:
     """Pieces that may be repeated; ``at`` is NULL where the same piece lies earlier, and so all of its windows do.
 
     Otherwise the piece is the first of its kind, others have the same gram, and
-    ``at`` is the gram's place in it. Equal pieces within a chunk settle before the
+    ``at`` is the gram's place in it; ``many`` tells if these are more than ``MANY``. Equal pieces within a chunk settle before the
     shuffle, so a text that fills the corpus doesn't fill the task that it goes to.
     """
+    limit = MANY
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segments in chunks(batches, units):
             found = pieces_of(segments, units)
@@ -135,7 +139,8 @@ def compared_pieces(docs: DataFrame, units: Units) -> DataFrame:
             yield pa.record_batch(found)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, before = None, (None, None)  # the first piece of the last gram, until another follows
+        # Pieces of the last gram wait until it ends or has many; ``number`` counts them all.
+        waiting, number, before = [], 0, (None, None)
         for batch in batches:
             gram, text, at = (batch[name].to_numpy() for name in ("gram", "text", "at"))
             if not len(gram):
@@ -145,20 +150,80 @@ def compared_pieces(docs: DataFrame, units: Units) -> DataFrame:
             new_text = new_gram | np.r_[text[0] != before[1], text[1:] != text[:-1]]
             before = gram[-1], text[-1]
             kinds = np.flatnonzero(new_text & ~settled)
-            opens = new_gram[kinds]
-            partners = kinds[~opens | np.r_[~opens[1:], False][:len(kinds)]]
-            places = batch.select(["doc_id", "row", "start", "size", "at"])
-            if len(kinds):
-                if waiting is not None and not opens[0]:
-                    yield waiting
-                waiting = places.slice(kinds[-1], 1) if opens[-1] else None
-            yield places.take(pa.array(partners))
+            places = pa.Table.from_batches([batch.select(["doc_id", "row", "start", "size", "at"])])
+            group = np.r_[np.zeros(sum(map(len, waiting)), np.int64), new_gram[kinds].cumsum()]
+            counts = np.bincount(new_gram[kinds].cumsum(), minlength=1)
+            counts[0] += number
+            number, size = counts[-1], counts[group]
+            rows = pa.concat_tables([*waiting, places.take(pa.array(kinds))])
+            open_ended = (group == len(counts) - 1) & (size <= limit)
+            waiting = [rows.filter(pa.array(open_ended))]
+            ready = ~open_ended & (size > 1)
+            yield from rows.filter(pa.array(ready)).append_column("many", pa.array(size[ready] > limit)).to_batches()
             again = places.take(pa.array(np.flatnonzero(settled | ~new_text)))
-            yield again.set_column(4, "at", pa.nulls(len(again), pa.int64()))
+            yield from again.set_column(4, "at", pa.nulls(len(again), pa.int64())) \
+                            .append_column("many", pa.array(np.zeros(len(again), bool))).to_batches()
+        if number > 1:
+            for rows in waiting:
+                yield from rows.append_column("many", pa.array(np.zeros(len(rows), bool))).to_batches()
 
     dealt = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_UNNAMED)).alias("_id"), "_row", "text") \
                 .mapInArrow(pieces, f"gram long, text long, {PLACE}").repartition("gram")
-    return dealt.sortWithinPartitions("gram", "text", "doc_id", "row", "start").mapInArrow(compared, PLACE)
+    return dealt.sortWithinPartitions("gram", "text", "doc_id", "row", "start").mapInArrow(compared, f"{PLACE}, many boolean")
+
+
+def at_places(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``docs`` that have ``places``, with a list of these."""
+    lists = places.groupBy(F.col("row").alias("_at"), F.col("doc_id").alias("_id")) \
+                  .agg(F.collect_list(F.struct("start", "size", "at")).alias("places"))
+    return docs.join(lists.hint("shuffle_hash"), F.col("_row") == F.col("_at"))
+
+
+def repeated_windows(docs: DataFrame, places: DataFrame, units: Units) -> DataFrame:
+    """``row``, ``start`` and ``size`` of stretches at ``places`` made of windows that also start earlier at one.
+
+    Windows are dealt by their own hashes, so no task gets all the text around a
+    gram. Equal ones within a chunk settle before the shuffle.
+    """
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Segment]]:
+        found, size = [], 0
+        for batch in batches:
+            for doc_id, row, text, places in zip(batch["_id"].to_pylist(), batch["_row"].to_pylist(),
+                                                 utf8_texts(batch["text"]), batch["places"]):
+                split = units.split(text)
+                for start, length in zip(*(places.values.field(name).to_pylist() for name in ("start", "size"))):
+                    found.append(Segment(doc_id, row, start, split[start:start + length]))
+                    size += length
+                    if size >= CHUNK:
+                        yield found
+                        found, size = [], 0
+        if found:
+            yield found
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in segments(batches):
+            found.sort(key=lambda s: (s.doc_id, s.row, s.start))
+            sizes = np.array([len(s.units) for s in found])
+            ends = sizes.cumsum()
+            hashes = gram_hashes(np.concatenate([units.hash(s.units) for s in found]), units.window)
+            segment = np.repeat(np.arange(len(found)), sizes)[:len(hashes)]
+            inside = np.flatnonzero(np.arange(len(hashes)) + units.window <= ends[segment])
+            first = np.zeros(len(hashes), bool)
+            first[inside[np.unique(hashes[inside], return_index=True)[1]]] = True
+            again = inside[~first[inside]]
+            edge = np.flatnonzero(np.diff(again) > 1)
+            a, b = again[np.r_[0, edge + 1][:len(again)]], again[np.r_[edge, len(again) - 1][:len(again)]]
+            at = np.r_[np.flatnonzero(first), a]
+            doc_id, row, start = (np.array(x)[segment[at]] for x in zip(*[(s.doc_id, s.row, s.start) for s in found]))
+            yield pa.record_batch({
+                "window": hashes[at].view(np.int64) + np.where(first[at], 0, row + at), "again": pa.array(~first[at]),
+                "doc_id": doc_id, "row": row, "start": start + at - (ends - sizes)[segment[at]],
+                "size": np.r_[np.zeros(len(at) - len(a), np.int64), b - a] + units.window})
+
+    kind = "window long, again boolean, doc_id long, row long, start long, size long"
+    order = Window.partitionBy("window", "again").orderBy("doc_id", "row", "start")
+    return at_places(docs, places).mapInArrow(windows, kind).withColumn("_rank", F.row_number().over(order)) \
+                                  .filter("again or _rank > 1").select("row", "start", "size")
 
 
 def piece_texts(docs: DataFrame, places: DataFrame, units: Units) -> DataFrame:
@@ -174,10 +239,7 @@ def piece_texts(docs: DataFrame, places: DataFrame, units: Units) -> DataFrame:
                                        "piece": pa.array(cut(start, size), pa.binary()),
                                        "doc_id": np.full(len(start), doc_id), "row": np.full(len(start), row), "start": start})
 
-    lists = places.groupBy(F.col("row").alias("_at"), F.col("doc_id").alias("_id")) \
-                  .agg(F.collect_list(F.struct("start", "size", "at")).alias("places"))
-    return docs.join(lists.hint("shuffle_hash"), F.col("_row") == F.col("_at")) \
-               .mapInArrow(texts, "gram binary, piece binary, doc_id long, row long, start long")
+    return at_places(docs, places).mapInArrow(texts, "gram binary, piece binary, doc_id long, row long, start long")
 
 
 class Pieces(NamedTuple):
@@ -230,16 +292,17 @@ def with_repeats(docs: DataFrame, units: Units, deal: Callable[[DataFrame], Data
     """``docs`` with ``_stretches``: start and size of the parts made of windows that also start earlier.
 
     NULL if there are none. ``deal`` brings pieces with equal grams together and in
-    order. The texts are shuffled once: both joins below read the same exchange.
+    order. The texts are shuffled once: all joins below read the same exchange.
 
     Ids may be missing or occur twice, so stretches belong to numbered rows. The
     numbers are stored with the rows, as they could differ when worked out again.
     """
     docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
     places = stored(compared_pieces(docs, units), "pieces")
-    partners = piece_texts(docs, places.filter("at is not null"), units)
+    partners = piece_texts(docs, places.filter("at is not null and not many"), units)
     stretches = places.filter("at is null").select("row", "start", "size") \
-                      .union(common_windows(deal(partners), find, units))
+                      .union(common_windows(deal(partners), find, units)) \
+                      .union(repeated_windows(docs, places.filter("at is not null and many"), units))
     lists = stretches.groupBy(F.col("row").alias("_at")).agg(F.collect_list(F.struct("start", "size")).alias("_stretches"))
     return docs.join(lists.hint("shuffle_hash"), F.col("_row") == F.col("_at"), "left").drop("_row", "_at")
 

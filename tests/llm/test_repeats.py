@@ -52,6 +52,27 @@ def test_repeated_passages_go(spark, monkeypatch, chunk):
     assert {r["doc_id"]: r["kept"] for r in rows} == {i: b" ".join(kept).decode() for i, kept in want.items()}
 
 
+def test_no_task_compares_all_texts_around_a_common_phrase(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MANY", 20)
+    rng = random.Random(6)
+    footer = prose(rng, 25, 9999)
+    texts = {i: " ".join([prose(rng, 40, 9999), footer, prose(rng, 40, 9999)]) for i in range(150)} | corpus(7)
+    whole = repeats.with_repeats
+
+    def checked(docs, units, deal, find):
+        def few(pieces):
+            assert max(map(pieces.gram.count, set(pieces.gram)), default=0) <= 20
+            return find(pieces)
+        return whole(docs, units, deal, few)
+
+    monkeypatch.setattr(repeats, "with_repeats", checked)
+    docs = documents(spark, texts).repartition(5)
+    strings = {r["doc_id"]: bytes(r["kept"]) for r in suffix_dedup.remove_repeated_bytes(docs).collect()}
+    assert strings == {i: bytes(kept) for i, kept in without_repeats(texts, 100, bytes).items()}
+    passages = {r["doc_id"]: r["kept"].encode() for r in passage_dedup.remove_repeated_passages(docs).collect()}
+    assert passages == {i: b" ".join(kept) for i, kept in without_repeats(texts, 20, bytes.split).items()}
+
+
 def test_automaton_gives_matching_statistics():
     rng = random.Random(3)
     for _ in range(30):
