@@ -74,7 +74,7 @@ def first_graph(vectors: DataFrame, dimensions: int, trees: int = TREES) -> Data
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
-                if rows + part.num_rows > LEAF_ROWS or waiting and waiting[-1]["tree"][-1] != part["tree"][0]:
+                if waiting and (rows + part.num_rows > LEAF_ROWS or waiting[-1]["tree"][-1] != part["tree"][0]):
                     yield from leaf(waiting)
                     waiting, rows = [], 0
                 waiting.append(part)

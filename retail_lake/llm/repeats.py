@@ -297,7 +297,8 @@ def with_repeats(docs: DataFrame, units: Units, deal: Callable[[DataFrame], Data
     Ids may be missing or occur twice, so stretches belong to numbered rows. The
     numbers are stored with the rows, as they could differ when worked out again.
     """
-    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    # Inner joins ask for a row number that isn't NULL; asked for here, it leaves one exchange to all joins.
+    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "documents").filter("_row is not null")
     places = stored(compared_pieces(docs, units), "pieces")
     partners = piece_texts(docs, places.filter("at is not null and not many"), units)
     stretches = places.filter("at is null").select("row", "start", "size") \

@@ -36,8 +36,8 @@ CHARACTER_CLASSES = (
 # of the alphabet or digits, and placeholders.
 ALLOWED = (
     r"^[0-9_=+/-]+$",
-    r"^[A-Za-z]?[a-z]+([_/-][A-Za-z]?[a-z]*)*$",
-    r"^[A-Z]+([_/-][A-Z]*)*$",
+    r"^(?!.*[A-Za-z][A-Z])[A-Za-z]?[a-z][A-Za-z_/-]*$",
+    r"^[A-Z][A-Z_/-]*$",
     r"(?i)abcdefgh|01234567|12345678|qwertyui",
     r"(?i)example|placeholder|changeme|dummy|sample",
 )
@@ -45,74 +45,101 @@ ALLOWED = (
 REPORTED = r"[0-9a-f]{16}|AKIA[A-Z0-9]{14}"
 KINDS = ("assign", "access", "hex", "entropy")
 SPAN = "array<struct<start:int,kind:int,end:int>>"
+MATCH = "array<struct<start:int,end:int,string:string>>"
 MASK = "[secret]"
 _BLOCK = 256
+_TEXT_BLOCK = 1024
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, and not again for every element of a lambda in ``use``."""
+    return F.transform(F.array(value), use)[0]
 
 
 def running(values: Column, start: Column, merge: Callable[[Column, Column], Column]) -> Column:
     """``merge`` of all values up to each position, in blocks so that long arrays stay cheap."""
     append = lambda done, x: F.concat(done, F.array(merge(F.element_at(done, -1), x)))
-    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(values) / _BLOCK).cast("int")),
-                         lambda b: F.slice(values, b * _BLOCK + 1, _BLOCK))
-    before = F.aggregate(F.transform(blocks, lambda b: F.aggregate(b, start, merge)), F.array(start), append)
-    return F.flatten(F.transform(blocks, lambda b, i: F.slice(
-        F.aggregate(b, F.array(F.get(before, i)), append), 2, _BLOCK)))
+    cut = lambda all: F.transform(F.sequence(F.lit(0), F.floor(F.size(all) / _BLOCK).cast("int")),
+                                  lambda b: F.slice(all, b * _BLOCK + 1, _BLOCK))
+    before = lambda blocks: F.aggregate(F.transform(blocks, lambda b: F.aggregate(b, start, merge)), F.array(start), append)
+    joined = lambda blocks, before: F.flatten(F.zip_with(blocks, F.slice(before, 1, F.size(blocks)), lambda b, first: F.slice(
+        F.aggregate(b, F.array(first), append), 2, _BLOCK)))
+    return bound(values, lambda all: bound(cut(all), lambda blocks: joined(blocks, before(blocks))))
+
 
+def matches(text: Column, pattern: str) -> Column:
+    """``start``, ``end`` and ``string`` of every match, from the lengths of matches and of the text between."""
+    step = lambda m, between: F.struct(m.alias("string"), (F.length(between) + F.length(m)).alias("step"))
+    steps = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1), step)
+    # The text after the last match has no match beside it.
+    found = lambda steps: F.zip_with(
+        steps, running(F.transform(steps, lambda s: s["step"]), F.lit(0), lambda a, b: a + b),
+        lambda s, end: F.struct((end - F.length(s["string"])).alias("start"), end.alias("end"), s["string"].alias("string")))
+    return F.when(F.regexp_like(text, F.lit(pattern)), bound(F.filter(steps, lambda s: s["string"].isNotNull()), found)) \
+            .otherwise(F.array().cast(MATCH))
 
-def match_spans(text: Column, pattern: str, kind: int) -> Column:
-    """Start and end of every match, in characters, from the lengths of matches and of the text between."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    ends = running(F.transform(found, lambda m, i: F.length(F.get(between, i)) + F.length(m)),
-                   F.lit(0), lambda a, b: a + b)
-    spans = F.transform(found, lambda m, i: F.struct((F.get(ends, i) - F.length(m)).alias("start"),
-                                                     F.lit(kind).alias("kind"), F.get(ends, i).alias("end")))
-    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array().cast(SPAN))
 
+def as_spans(found: Column, kind: int) -> Column:
+    return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end")))
 
-def peak_entropy(string: Column, alphabet: str) -> Column:
-    """Highest entropy, in bits per character, of any window of ``string``.
+
+def peak_entropy(string: Column, alphabet: str, enough: float = math.inf) -> Column:
+    """Highest entropy, in bits per character, of any window of ``string``; of those up to the first with ``enough``.
 
     The window keeps a count per character. One step changes at most two counts:
     the character that enters and the one that leaves.
     """
     part = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(WINDOW + 2)])
     codes = F.transform(F.split(string, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
+    steps = lambda codes: F.slice(F.arrays_zip(
+        codes.alias("enters"), F.concat(F.array_repeat(F.lit(-1), WINDOW), codes).alias("leaves"),
+        F.sequence(F.lit(1), F.size(codes)).alias("n")), 1, F.length(string))
     zero = F.struct(F.array_repeat(F.lit(0), len(alphabet)).alias("counts"), F.lit(0.0).alias("sum"),
                     F.lit(0.0).alias("peak"))
 
-    def step(state: Column, i: Column) -> Column:
-        enters, leaves = F.get(codes, i), F.coalesce(F.get(codes, i - WINDOW), F.lit(-1))
+    def step(state: Column, at: Column) -> Column:
+        enters, leaves = at["enters"], at["leaves"]
         more, less = F.get(state["counts"], enters), F.get(state["counts"], leaves)
         total = F.when(enters == leaves, state["sum"]).otherwise(
             state["sum"] + F.get(part, more + 1) - F.get(part, more)
             + F.coalesce(F.get(part, less - 1) - F.get(part, less), F.lit(0.0)))
         counts = F.transform(state["counts"], lambda c, k: c + (k == enters).cast("int") - (k == leaves).cast("int"))
-        bits = F.when(i >= WINDOW - 1, F.lit(math.log2(WINDOW)) - total / WINDOW).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("sum"), F.greatest(state["peak"], bits).alias("peak"))
+        bits = F.when(at["n"] >= WINDOW, F.lit(math.log2(WINDOW)) - total / WINDOW).otherwise(0.0)
+        moved = F.struct(counts.alias("counts"), total.alias("sum"), F.greatest(state["peak"], bits).alias("peak"))
+        return F.when(state["peak"] >= enough, state).otherwise(moved)
 
-    return F.aggregate(F.sequence(F.lit(0), F.length(string) - 1), zero, step, lambda state: state["peak"])
+    return F.aggregate(bound(codes, steps), zero, step, lambda state: state["peak"])
 
 
 def is_random(string: Column, alphabet: str, bits: float) -> Column:
     """Whether ``string`` is not allow-listed and reaches ``bits`` in some window."""
     allowed = reduce(or_, [F.regexp_like(string, F.lit(harmless)) for harmless in ALLOWED])
-    return F.when(allowed, False).otherwise(peak_entropy(string, alphabet) >= bits)
+    return F.when(allowed, False).otherwise(peak_entropy(string, alphabet, bits) >= bits)
 
 
-def _looks_random(text: Column, base: Column, alphabet: str, bits: float) -> Callable[[Column], Column]:
-    def check(span: Column) -> Column:
-        string = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        covered = F.exists(base, lambda known: (known["start"] <= span["start"]) & (known["end"] >= span["end"]))
-        return F.when(F.regexp_like(string, F.lit(REPORTED)) & covered, False).otherwise(is_random(string, alphabet, bits))
+def not_reported(found: Column, base: Column) -> Column:
+    """Matches without those that are ``REPORTED`` strings and lie in one of the ``base`` spans.
 
-    return check
+    In the order of their starts, a match lies in a span if the furthest end so far isn't before its own.
+    """
+    known = F.transform(base, lambda s: F.struct(s["start"].alias("start"), F.lit(False).alias("new"), s["end"].alias("end"),
+                                                 F.lit("").alias("string")))
+    new = F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(True).alias("new"), m["end"].alias("end"),
+                                                m["string"].alias("string")))
+    reach = lambda rows: running(F.transform(rows, lambda r: F.when(r["new"], 0).otherwise(r["end"])), F.lit(0),
+                                 lambda a, b: F.greatest(a, b))
+    told = lambda rows: F.zip_with(rows, reach(rows), lambda r, end: F.struct(
+        r["start"].alias("start"), r["end"].alias("end"), r["string"].alias("string"),
+        (r["new"] & ~((end >= r["end"]) & F.regexp_like(r["string"], F.lit(REPORTED)))).alias("open")))
+    return F.filter(bound(F.array_sort(F.concat(known, new)), told), lambda r: r["open"])
 
 
 def entropy_spans(text: Column, base: Column) -> Column:
     """Spans of the candidate strings of every character class that look random, beyond the ``base`` spans."""
-    found = [F.filter(match_spans(text, pattern, KINDS.index("entropy")), _looks_random(text, base, alphabet, bits))
-             for alphabet, pattern, bits in CHARACTER_CLASSES]
+    found = []
+    for alphabet, pattern, bits in CHARACTER_CLASSES:
+        random = F.filter(not_reported(matches(text, pattern), base), lambda m: is_random(m["string"], alphabet, bits))
+        found.append(F.when(F.regexp_like(text, F.lit(pattern)), as_spans(random, KINDS.index("entropy"))).otherwise(F.array().cast(SPAN)))
     return F.array_distinct(F.concat(*found))
 
 
@@ -125,8 +152,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     values = F.regexp_extract_all(text, F.lit(ASSIGNMENT), F.lit(2))
-    assigned = F.filter(match_spans(text, ASSIGNMENT, 0), lambda s, i: F.length(F.get(values, i)) >= ASSIGNED_CHARS)
-    base = F.concat(assigned, match_spans(text, ACCESS_KEY, 1), match_spans(text, HEX_STRING, 2))
+    assigned = F.zip_with(as_spans(matches(text, ASSIGNMENT), 0), values, lambda s, value: F.when(F.length(value) >= ASSIGNED_CHARS, s))
+    base = F.concat(F.filter(assigned, lambda s: s.isNotNull()),
+                    as_spans(matches(text, ACCESS_KEY), 1), as_spans(matches(text, HEX_STRING), 2))
     return (docs.withColumn("base_spans", F.array_sort(base))
                 .withColumn("secret_spans", F.array_sort(F.concat("base_spans", entropy_spans(text, F.col("base_spans"))))))
 
@@ -134,11 +162,17 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 def mask_secrets(found: DataFrame, mask: str = MASK) -> DataFrame:
     """Replace each stretch of text covered by ``secret_spans`` with ``mask``; a NULL text stays NULL."""
     spans, text = F.col("secret_spans"), F.col("text")
+    # Pieces are read from blocks of the text, as finding a place in a text takes longer the later it is.
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_TEXT_BLOCK}}}"), F.lit(0))
+    block = lambda place: F.floor(place / _TEXT_BLOCK).cast("int")
+    piece = lambda blocks, a, b: F.substring(F.array_join(F.slice(blocks, block(a) + 1, block(b) - block(a) + 1), ""),
+                                             a % _TEXT_BLOCK + 1, b - a)
     covered = F.concat(F.array(F.lit(0)), running(F.transform(spans, lambda s: s["end"]), F.lit(0), lambda a, b: F.greatest(a, b)))
-    kept = F.transform(spans, lambda s, i: F.when(s["start"] < F.get(covered, i), "").otherwise(F.concat(
-        F.substring(text, F.get(covered, i) + 1, s["start"] - F.get(covered, i)), F.lit(mask))))
-    rest = F.substring(text, F.element_at(covered, -1) + 1, F.length(text))
-    return found.withColumn("text", F.when(F.size(spans) == 0, text).otherwise(F.concat(F.array_join(kept, ""), rest)))
+    kept = lambda blocks: F.zip_with(spans, F.slice(covered, 1, F.size(spans)), lambda s, done: F.when(
+        s["start"] < done, "").otherwise(F.concat(piece(blocks, done, s["start"]), F.lit(mask))))
+    rest = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
+    masked = F.concat(F.array_join(bound(blocks, kept), ""), rest)
+    return found.withColumn("text", F.when(F.size(spans) == 0, text).otherwise(masked))
 
 
 def spans_text(spans: Column) -> Column:

@@ -9,7 +9,7 @@ from struct import pack
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHE_BYTES = 192 << 20
+CACHE_BYTES = 192 << 20  # of both generations of known words
 ENTRY_BYTES = 170  # of a dictionary entry, beside its contents
 ENCODED_AT_ONCE = 4096
 ID = np.dtype("<u4")
@@ -22,7 +22,9 @@ class WordEncoder:
 
     Most words of a corpus repeat, so each is encoded once and then looked up.
     Many new words are a known one with other punctuation or capitals, which the
-    tokenizer treats apart or drops. What is kept stays within ``CACHE_BYTES``.
+    tokenizer treats apart or drops. What is kept stays near ``CACHE_BYTES``: once
+    the known words take half of it they become the older generation, from which
+    words still in use move on, and the older ones before them go.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -30,23 +32,36 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
+        self.older_words: dict[bytes, bytes] = {}
+        self.older_parts: dict[str, bytes] = {}
         self.size = 0
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of every UTF-8 text as little-endian 32-bit numbers."""
         split = [(text if SPECIAL in text else text.lower()).split() for text in texts]
-        if self.size > CACHE_BYTES:
+        if self.size > CACHE_BYTES // 2:
+            self.older_words, self.older_parts = self.words, self.parts
             self.words, self.parts, self.size = {}, {"": b""}, 0
-        new = {word: two_parts(word.decode()) for word in set().union(*split) if word not in self.words}
-        self._learn(list({part for parts in new.values() for part in parts if part not in self.parts}))
+        missing = set().union(*split).difference(self.words)
+        for word in missing.intersection(self.older_words):
+            self._keep(word, self.older_words[word])
+        new = {word: two_parts(word.decode()) for word in missing.difference(self.older_words)}
+        self._learn({part for parts in new.values() for part in parts if part not in self.parts})
         for word, (stem, marks) in new.items():
-            self.words[word] = ids = self.parts[stem] + self.parts[marks]
-            self.size += len(word) + len(ids) + ENTRY_BYTES
+            self._keep(word, self.parts[stem] + self.parts[marks])
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
-    def _learn(self, parts: list[str]) -> None:
-        for at in range(0, len(parts), ENCODED_AT_ONCE):
-            some = parts[at:at + ENCODED_AT_ONCE]
+    def _keep(self, word: bytes, ids: bytes) -> None:
+        self.words[word] = ids
+        self.size += len(word) + len(ids) + ENTRY_BYTES
+
+    def _learn(self, parts: set[str]) -> None:
+        known = {part: self.older_parts[part] for part in parts if part in self.older_parts}
+        self.parts |= known
+        self.size += sum(len(part) + len(ids) + ENTRY_BYTES for part, ids in known.items())
+        new = [part for part in parts if part not in known]
+        for at in range(0, len(new), ENCODED_AT_ONCE):
+            some = new[at:at + ENCODED_AT_ONCE]
             for part, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 ids = encoding.ids
                 self.parts[part] = pack(f"<{len(ids)}I", *ids)
