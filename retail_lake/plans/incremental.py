@@ -83,7 +83,7 @@ class IncrementalSales:
         fresh = sales.accepted(flagged)
         keys = flagged.select("order_id")
         if not lake.exists("clean", "sales"):
-            lake.overwrite(fresh, "clean", "sales", partition_by=["sale_date"])
+            lake.overwrite(fresh, "clean", "sales", partition_by="sale_date")
         else:
             old = lake.read("clean", "sales")
             replaced = old.join(keys, "order_id", "left_semi").select("sale_date")
@@ -112,7 +112,7 @@ class IncrementalSales:
         versions = self.lake.overwrite(sales.with_verdict(chosen.withColumn("_replaced_at", next_arrival), self.as_of),
                                        "clean", "sales_versions")
         self.lake.overwrite(sales.accepted(versions.filter(F.col("_replaced_at").isNull())), "clean", "sales",
-                            partition_by=["sale_date"])
+                            partition_by="sale_date")
         self.lake.overwrite(sales.rejected(versions, self.at), "clean", "sales_quarantine")
         self._set_mark(versions)
         return self.lake.read("clean", "sales_quarantine")

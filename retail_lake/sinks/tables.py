@@ -12,6 +12,11 @@ in place; removing them is a retention decision for whoever runs the lake.
 
 Appends add files to the current snapshot and widen the table by name first
 (``ALTER TABLE ADD COLUMNS``); older files simply read NULL for new columns.
+
+Tables of which parts are replaced, such as single days, have one folder per value of a
+column instead. Spark's dynamic partition overwrite replaces the parts when a write
+has succeeded; until then, and after a failed one, readers find the old rows. Their
+catalog entry is a view over the folder, so nothing has to be kept in step with the files.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,6 +32,8 @@ from pyspark.sql.types import StructType
 from retail_lake.session import shared_folder
 
 LAYERS = ("landing", "raw", "clean", "business")
+# A part that has lost all its rows is replaced by one row with this column set, which readers don't see.
+EMPTIED = "_emptied"
 
 
 def _ddl(schema: StructType, skip: tuple[str, ...] = ()) -> str:
@@ -61,8 +69,8 @@ class Lake:
         self.root = root.rstrip("/")
         self.namespace = namespace
         self._databases: set[str] = set()
-        # Location and partition columns per table, as last set by this object.
-        self._layout: dict[tuple[str, str], tuple[str, list[str]]] = {}
+        # Location and column of the parts (if any) per table, as last set by this object.
+        self._layout: dict[tuple[str, str], tuple[str, str | None]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str = "run") -> "Lake":
@@ -82,7 +90,11 @@ class Lake:
         return f"`{self.database(layer)}`.`{table}`"
 
     def folder(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
+        """Where a table's files are; those of ``<table>__next`` become snapshots of ``table``."""
+        return f"{self.root}/{layer}/{table.removesuffix('__next')}"
+
+    def parts_folder(self, layer: str, table: str) -> str:
+        return f"{self.folder(layer, table)}/parts"
 
     def exists(self, layer: str, table: str) -> bool:
         """Whether the table is in the catalog or can be found again on storage."""
@@ -93,10 +105,18 @@ class Lake:
         """Register the newest complete snapshot of a table that this session's catalog doesn't know.
 
         A catalog kept in memory ends with its session, while the files stay.
-        Snapshots are named by time, and Spark marks a finished write. Tables with
-        partitions may be spread over several snapshots, so they need a persistent
-        catalog; here they count as missing and are built anew.
+        Snapshots are named by time, and Spark marks a finished write. A table in parts
+        has a folder of its own. An unfinished ``__next`` table starts anew.
         """
+        if table.endswith("__next"):
+            return False
+        try:
+            schema = self.spark.read.parquet(self.parts_folder(layer, table)).schema
+        except AnalysisException:
+            pass
+        else:
+            self._show_parts(layer, table, schema)
+            return True
         hadoop = self.spark._jvm.org.apache.hadoop.fs
         folder = hadoop.Path(self.folder(layer, table))
         files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
@@ -104,11 +124,9 @@ class Lake:
         if not found:
             return False
         path = max(str(status.getPath().getParent()) for status in found)
-        if files.globStatus(hadoop.Path(f"{path}/*=*")):
-            return False
         # Appends may have widened the table, so the schema is that of all its files.
         schema = self.spark.read.option("mergeSchema", True).parquet(path).schema
-        self._create(layer, table, schema, path, [])
+        self._create(layer, table, schema, path)
         return True
 
     def location(self, layer: str, table: str) -> str:
@@ -122,70 +140,62 @@ class Lake:
         self.exists(layer, table)
         return self.spark.table(self.name(layer, table))
 
-    def partition_columns(self, layer: str, table: str) -> list[str]:
-        if (layer, table) in self._layout:
-            return list(self._layout[(layer, table)][1])
-        cols = self.spark.catalog.listColumns(f"{self.database(layer)}.{table}")
-        return [c.name for c in cols if c.isPartition]
+    def part_column(self, layer: str, table: str) -> str | None:
+        """The column whose values have a folder each, for a table in parts."""
+        if not self.exists(layer, table):
+            return None
+        if (layer, table) not in self._layout:
+            if self.spark.catalog.getTable(f"{self.database(layer)}.{table}").tableType != "VIEW":
+                return None
+            path = self.parts_folder(layer, table)
+            self._layout[(layer, table)] = (path, self.spark.read.parquet(path).schema.fieldNames()[-1])
+        return self._layout[(layer, table)][1]
 
     # writes -------------------------------------------------------------------
-    def _create(self, layer: str, table: str, schema: StructType, path: str,
-                partition_by: list[str]) -> None:
+    def _create(self, layer: str, table: str, schema: StructType, path: str) -> None:
         name = self.name(layer, table)
-        parts = ""
-        if partition_by:
-            parts = " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
-            ordered = StructType([f for f in schema.fields if f.name not in partition_by]
-                                 + [schema[c] for c in partition_by])
-            schema = ordered
-        self.spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet{parts} LOCATION '{path}'")
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        self._layout[(layer, table)] = (path, list(partition_by))
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet LOCATION '{path}'")
+        self._layout[(layer, table)] = (path, None)
+
+    def _show_parts(self, layer: str, table: str, schema: StructType) -> None:
+        """Enter a table in parts into the catalog. In ``schema`` its column follows ``EMPTIED``."""
+        path, part = self.parts_folder(layer, table), schema.fieldNames()[-1]
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields if f.name != EMPTIED)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, table)} AS "
+                       f"SELECT {columns} FROM parquet.`{path}` WHERE {EMPTIED} IS NULL")
+        self._layout[(layer, table)] = (path, part)
 
     def overwrite(self, df: DataFrame, layer: str, table: str, *,
-                  partition_by: list[str] | None = None,
+                  partition_by: str | None = None,
                   cluster_by: list[str] | None = None,
                   files: int | None = None) -> DataFrame:
         """Replace the table with ``df`` through a snapshot swap; return the new table.
 
+        ``partition_by`` makes it a table in parts, one for each value of the column,
+        which it then stays.
         ``cluster_by`` range-partitions the rows and sorts each file on those
         columns, so every file covers a narrow key range (min/max statistics
         then let readers skip files). ``files`` bounds the number of output
         files for a clustered write.
         """
-        partition_by = list(partition_by or [])
+        part = partition_by or self.part_column(layer, table)
+        if part:
+            return self.replace_partitions(df, layer, table, part, F.lit(True))
         path = f"{self.folder(layer, table)}/{_snapshot_id()}"
         out = df
         if cluster_by:
             keys = [F.col(c) for c in cluster_by]
             out = (out.repartitionByRange(files, *keys) if files else out.repartitionByRange(*keys))
             out = out.sortWithinPartitions(*keys)
-        elif partition_by:
-            out = _gathered(out, partition_by)
-        writer = out.write.mode("errorifexists").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        name = self.name(layer, table)
+        out.write.mode("errorifexists").parquet(path)
         if self.exists(layer, table):
-            same_shape = (self.read(layer, table).schema.simpleString() == self._table_schema(df, partition_by)
-                          and self.partition_columns(layer, table) == partition_by)
-            if same_shape and not partition_by:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-                self._layout[(layer, table)] = (path, [])
-                self.spark.catalog.refreshTable(f"{self.database(layer)}.{table}")
+            if self.read(layer, table).schema.simpleString() == df.schema.simpleString():
+                self.relocate(layer, table, path)
                 return self.read(layer, table)
-            self.spark.sql(f"DROP TABLE {name}")
-            self._layout.pop((layer, table), None)
-        self._create(layer, table, df.schema, path, partition_by)
+            self.forget(layer, table)
+        self._create(layer, table, df.schema, path)
         return self.read(layer, table)
 
-    def _table_schema(self, df: DataFrame, partition_by: list[str]) -> str:
-        fields = [f for f in df.schema.fields if f.name not in partition_by]
-        fields += [df.schema[c] for c in partition_by]
-        return StructType(fields).simpleString()
-
     def append(self, df: DataFrame, layer: str, table: str, *, widen: bool = True) -> None:
         """Append ``df`` by column name; widen the table with new columns first."""
         if not self.exists(layer, table):
@@ -193,6 +203,11 @@ class Lake:
             return
         name = self.name(layer, table)
         current = self.read(layer, table).schema
+        part = self.part_column(layer, table)
+        if part:
+            rows = align_to(df, current).withColumn(EMPTIED, F.lit(None).cast("boolean"))
+            _gathered(rows, [part]).write.mode("append").partitionBy(part).parquet(self.parts_folder(layer, table))
+            return
         new = [f for f in df.schema.fields if f.name not in current.fieldNames()]
         if new:
             if not widen:
@@ -200,60 +215,41 @@ class Lake:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_ddl(StructType(new))})")
             self.spark.catalog.refreshTable(f"{self.database(layer)}.{table}")
             current = self.read(layer, table).schema
-        parts = self.partition_columns(layer, table)
-        if parts:
-            align_to(df, current).write.insertInto(f"{self.database(layer)}.{table}")
-        else:
-            align_to(df, current).write.mode("append").format("parquet").save(self.location(layer, table))
+        align_to(df, current).write.mode("append").format("parquet").save(self.location(layer, table))
         self.spark.catalog.refreshTable(f"{self.database(layer)}.{table}")
 
-    def partition_values(self, layer: str, table: str, partition_col: str) -> DataFrame:
-        """The table's partition values from the catalog (no data files are read)."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(layer, table)}")
-        dtype = self.read(layer, table).schema[partition_col].dataType
-        value = F.regexp_extract(F.col("partition"), f"(?:^|/){partition_col}=([^/]*)", 1)
-        return listed.select(F.when(value == "__HIVE_DEFAULT_PARTITION__", F.lit(None))
-                             .otherwise(F.url_decode(value)).cast(dtype).alias(partition_col))
-
     def replace_partitions(self, df: DataFrame, layer: str, table: str,
                            partition_col: str, in_slice: Column) -> DataFrame:
-        """Replace exactly the partitions selected by ``in_slice`` with ``df``'s rows.
-
-        ``df`` is first limited to the slice. Its rows go to a fresh snapshot
-        folder; each slice partition of the table is then pointed at its new
-        folder, slice partitions without new rows are dropped from the table,
-        and partitions outside the slice are not touched at all. The affected
-        partition values come from the file listing and the catalog, not from
-        scanning data.
+        """Replace exactly the parts of the table selected by ``in_slice`` with ``df``'s rows of these.
+
+        Parts outside the slice keep their files. ``df`` may be worked out from the
+        table itself. Every part that exists gets one ``EMPTIED`` row, so that one without
+        new rows is replaced too.
         """
-        name = self.name(layer, table)
-        new_rows = df.filter(in_slice)
-        path = f"{self.folder(layer, table)}/{_snapshot_id()}"
-        _gathered(new_rows, [partition_col]).write.mode("errorifexists").partitionBy(partition_col).format("parquet").save(path)
-        marker = f"/{partition_col}="
-        new_values = {f.split(marker, 1)[1].split("/", 1)[0]
-                      for f in self.spark.read.format("parquet").load(path).inputFiles() if marker in f}
-        current = self.partition_values(layer, table, partition_col).filter(in_slice)
-        old_values = {str(r[0]) for r in current.collect() if r[0] is not None}
-        # Two catalog statements: drop the slice's current partitions, add the new ones.
-        if old_values:
-            specs = ", ".join(f"PARTITION (`{partition_col}` = '{v}')" for v in sorted(old_values))
-            self.spark.sql(f"ALTER TABLE {name} DROP {specs}")
-        if new_values:
-            specs = " ".join(f"PARTITION (`{partition_col}` = '{v}') LOCATION '{path}/{partition_col}={v}'"
-                             for v in sorted(new_values))
-            self.spark.sql(f"ALTER TABLE {name} ADD {specs}")
-        self.spark.catalog.refreshTable(f"{self.database(layer)}.{table}")
+        path = self.parts_folder(layer, table)
+        columns = [c for c in df.columns if c != partition_col]
+        rows = df.filter(in_slice).select(*columns, F.lit(None).cast("boolean").alias(EMPTIED), partition_col)
+        if self.part_column(layer, table):
+            old = self.spark.read.parquet(path).select(F.col(partition_col).cast(df.schema[partition_col].dataType)).filter(in_slice).distinct()
+        else:
+            # A new table gets an emptied part too, so that it has a file even without rows.
+            old = df.sparkSession.range(1).select(F.lit(None).cast(df.schema[partition_col].dataType).alias(partition_col))
+        emptied = old.select(*[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in columns], F.lit(True).alias(EMPTIED), partition_col)
+        _gathered(rows.union(emptied), [partition_col]).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+        if self.exists(layer, table) and not self.part_column(layer, table):
+            self.forget(layer, table)
+        self._show_parts(layer, table, rows.schema)
         return self.read(layer, table)
 
     def register(self, layer: str, table: str, schema: StructType, path: str) -> None:
         """Register an existing (or empty) folder as an unpartitioned table."""
-        self._create(layer, table, schema, path, [])
+        self._create(layer, table, schema, path)
 
     def relocate(self, layer: str, table: str, path: str) -> None:
         """Point the table at another folder of the same schema (an atomic swap)."""
         self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{path}'")
-        self._layout[(layer, table)] = (path, self.partition_columns(layer, table))
+        self._layout[(layer, table)] = (path, None)
         self.spark.catalog.refreshTable(f"{self.database(layer)}.{table}")
 
     def forget(self, layer: str, table: str) -> None:

@@ -146,7 +146,7 @@ def test_overwrite_is_a_swap_and_a_failed_check_keeps_the_table(spark, lake):
 def test_replace_recent_days_only(spark, lake):
     old = spark.createDataFrame([("A", dt.date(2025, 4, 20), 1), ("B", dt.date(2025, 4, 23), 1),
                                  ("C", dt.date(2025, 4, 25), 1), ("N", None, 1)], "k string, date date, v int")
-    lake.overwrite(old, "business", "fact", partition_by=["date"])
+    lake.overwrite(old, "business", "fact", partition_by="date")
     new = spark.createDataFrame([("A", dt.date(2025, 4, 20), 2), ("B", dt.date(2025, 4, 23), 2),
                                  ("D", dt.date(2025, 4, 29), 2)], "k string, date date, v int")
     out = storage.replace_recent(lake, new, "business", "fact", "date", dt.date(2025, 4, 30), 7)
@@ -277,3 +277,35 @@ def test_topic_consumption_resumes_after_last_offset(spark, lake):
     consume_topic(lake, records([(0, 0), (0, 1), (1, 0)]), "raw", "events")
     out = consume_topic(lake, records([(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]), "raw", "events")
     assert sorted((r["partition"], r["offset"]) for r in out.collect()) == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]
+
+
+DAYS = "k string, date date, v int"
+
+
+def test_days_are_replaced_whole_and_only_after_success(spark, lake):
+    day = lambda n: dt.date(2025, 1, n)
+    table = lake.overwrite(spark.createDataFrame([("a", day(1), 1), ("b", day(2), 1), ("c", None, 1)], DAYS), "business", "days",
+                           partition_by="date")
+    second = F.col("date") == F.lit(day(2))
+    # Worked out from the table itself: the second day loses its only row.
+    lake.replace_partitions(table.filter("k <> 'b'"), "business", "days", "date", second)
+    assert sorted(r["k"] for r in lake.read("business", "days").collect()) == ["a", "c"]
+    failing = table.withColumn("v", F.when(F.col("k") == "a", F.raise_error(F.lit("stopped"))).otherwise(F.col("v")).cast("int"))
+    with pytest.raises(Exception, match="stopped"):
+        lake.replace_partitions(failing, "business", "days", "date", F.lit(True))
+    lake.append(spark.createDataFrame([("d", day(2), 2)], DAYS), "business", "days")
+    # Another catalog, as after a restart, finds the same rows.
+    again = Lake(spark, lake.root, namespace=f"{lake.namespace}_again")
+    assert sorted(r["k"] for r in again.read("business", "days").collect()) == ["a", "c", "d"]
+    assert again.read("business", "days").schema == table.schema
+    empty = again.overwrite(table.limit(0), "business", "none", partition_by="date")
+    assert empty.count() == 0 and empty.schema == table.schema
+
+
+def test_a_reloaded_table_is_found_after_a_restart(spark, lake):
+    landing = f"{lake.root}/landing/reload"
+    _write_lines(landing, "a.csv", ["order_id,amount", "P1,1.00", "P2,2.00"], 1_700_000_000)
+    flows.ingest_sales(lake, landing)
+    lake.append(lake.read("raw", "sales"), "raw", "sales")  # as if a file had been read twice
+    assert flows.reload_sales(lake, landing).count() == 2
+    assert Lake(spark, lake.root, namespace=f"{lake.namespace}_again").read("raw", "sales").count() == 2
