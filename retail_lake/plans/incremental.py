@@ -15,6 +15,7 @@ once per (order, arrival), so a rerun with nothing new changes nothing.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,6 +50,28 @@ def increment_since_target(source: DataFrame, lake: Lake, layer: str, table: str
     return rows_since(source, mark or EPOCH_MARK)
 
 
+def merge_versions(lake: Lake, layer: str, table: str, part: str, fresh: DataFrame, chosen: DataFrame,
+                   before_write: Callable[[list], None] = lambda parts: None) -> None:
+    """Put ``fresh`` into a table in parts, in place of all rows of the orders in ``chosen``.
+
+    Only the parts that lose or gain rows are written; ``before_write`` gets their values.
+    """
+    keys = chosen.select("order_id")
+    gained = fresh.select(part)
+    if not lake.exists(layer, table):
+        before_write([r[0] for r in gained.distinct().collect()])
+        lake.overwrite(fresh, layer, table, partition_by=part)
+        return
+    old = lake.read(layer, table)
+    lost = old.join(keys, "order_id", "left_semi").select(part)
+    touched = [r[0] for r in gained.union(lost).distinct().collect()]
+    if touched:
+        before_write(touched)
+        in_slice = F.col(part).isin(touched)
+        kept = old.filter(in_slice).join(keys, "order_id", "left_anti")
+        lake.replace_partitions(kept.unionByName(fresh), layer, table, part, in_slice)
+
+
 class IncrementalSales:
     """Clean sales and quarantine maintained by increments in one lake."""
 
@@ -80,18 +103,7 @@ class IncrementalSales:
         first_arrival = flagged.agg(F.min("_ingest_ts")).first()[0]
         if first_arrival is None:
             return lake.read("clean", "sales").select(*SALES_COLUMNS) if lake.exists("clean", "sales") else None
-        fresh = sales.accepted(flagged)
-        keys = flagged.select("order_id")
-        if not lake.exists("clean", "sales"):
-            lake.overwrite(fresh, "clean", "sales", partition_by="sale_date")
-        else:
-            old = lake.read("clean", "sales")
-            replaced = old.join(keys, "order_id", "left_semi").select("sale_date")
-            touched = [r[0] for r in fresh.select("sale_date").union(replaced).distinct().collect()]
-            if touched:
-                in_slice = F.col("sale_date").isin(touched)
-                kept = old.filter(in_slice).join(keys, "order_id", "left_anti")
-                lake.replace_partitions(kept.unionByName(fresh), "clean", "sales", "sale_date", in_slice)
+        merge_versions(lake, "clean", "sales", "sale_date", sales.accepted(flagged), flagged)
         append_new(lake, sales.rejected(flagged, self.at), "clean", "sales_quarantine", ["order_id", "_ingest_ts"],
                    probe=F.col("_ingest_ts") >= F.lit(first_arrival))
         self._set_mark(flagged)

@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lake.operators import stock
-from retail_lake.operators.enrich import bounded_broadcast
 from retail_lake.sinks.tables import Lake
 from retail_lake.sources.feeds import read_feed, stream_feed
-from retail_lake.sources.kafka import decode_events
+from retail_lake.sources.kafka import EVENT_FIELDS
+from retail_lake.streaming.store_stock import store_stock, stream_topic
 from retail_lake.streaming.stock_windows import run_window_stream
 
-# One row per topic partition; topics have at most thousands of partitions.
-PARTITION_BROADCAST_ROWS = 100_000
-
 
 def stock_flow_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """In, out and event count per 5-minute window, product and region over every event."""
@@ -34,37 +31,18 @@ def latest_stock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.latest_windows(stock.closed_windows(stock.stock_events(read_feed(spark, data_dir, "stock_feed"))), 20)
 
 
-def consume_topic(lake: Lake, records: DataFrame, layer: str, table: str) -> DataFrame:
-    """Append decoded records after the last offset already written, per partition.
-
-    ``records`` is what the broker hands out (a batch read of the topic from
-    the earliest offset, or a topic table). The last written offset of every
-    topic partition is kept in a small companion table (one row per
-    partition), so a restart resumes exactly after the last offset written
-    without scanning the events table. Records at or before it are skipped.
-    """
-    offsets_table = f"{table}_offsets"
-    fresh = records
-    if lake.exists(layer, offsets_table):
-        written = lake.read(layer, offsets_table)
-        fresh = (records.join(bounded_broadcast(written, PARTITION_BROADCAST_ROWS), "partition", "left")
-                        .filter(F.col("_last_offset").isNull() | (F.col("offset") > F.col("_last_offset")))
-                        .drop("_last_offset"))
-    batch = lake.checkpoint(decode_events(fresh).withColumn("_ingest_ts", F.current_timestamp()),
-                            f"{table}_incoming")
-    lake.append(batch, layer, table)
-    seen = batch.groupBy("partition").agg(F.max("offset").alias("_last_offset"))
-    if lake.exists(layer, offsets_table):
-        seen = (seen.unionByName(lake.read(layer, offsets_table))
-                    .groupBy("partition").agg(F.max("_last_offset").alias("_last_offset")))
-    lake.overwrite(seen, layer, offsets_table)
-    return lake.read(layer, table)
-
-
 def ingest_stock_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every record of the stock event topic into the raw topic table."""
     lake = Lake.scratch(spark, "stock_messages")
-    return consume_topic(lake, read_feed(spark, data_dir, "stock_messages"), "raw", "stock_events_topic")
+    raw = stream_topic(lake, stream_feed(spark, data_dir, "stock_messages"), f"{lake.root}/_checkpoints/topic", keep_stock=False)
+    return raw.select(*EVENT_FIELDS, "broker_ts", "partition", "offset", "event_ts", "_ingest_ts")
+
+
+def store_stock_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current stock of every product in every store, kept by the stream of the stock event topic."""
+    lake = Lake.scratch(spark, "store_stock")
+    stream_topic(lake, stream_feed(spark, data_dir, "stock_messages"), f"{lake.root}/_checkpoints/topic")
+    return store_stock(lake)
 
 
 # Expected rows in DuckDB SQL over the feed tables -------------------------------------
@@ -98,6 +76,24 @@ SELECT window_start, window_start + INTERVAL '5 minutes' AS window_end, product_
 FROM counted GROUP BY window_start, product_id, region
 HAVING window_start + INTERVAL '5 minutes' <= (SELECT max(event_ts) FROM valid) - INTERVAL '10 minutes'"""
 
+STORE_STOCK_SQL = """
+WITH parsed AS (
+  SELECT CASE WHEN json_valid(decode(value)) THEN decode(value) END AS text FROM (SELECT DISTINCT value FROM stock_messages)),
+events AS (
+  SELECT text->>'store_id' AS store_id, TRY_CAST(text->>'product_id' AS INTEGER) AS product_id,
+    TRY_CAST(text->>'quantity' AS INTEGER) AS quantity, text->>'event_kind' AS kind,
+    timezone('UTC', CASE WHEN regexp_full_match(text->>'timestamp',
+      '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]{1,9})?)?')
+      THEN TRY_CAST(replace(text->>'timestamp', 'T', ' ') AS TIMESTAMP) END) AS event_ts
+  FROM parsed),
+counting AS (SELECT * FROM events WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND quantity IS NOT NULL
+             AND kind IS NOT NULL AND event_ts IS NOT NULL),
+counts AS (SELECT store_id, product_id, event_ts AS counted_at, quantity AS counted FROM counting WHERE kind = 'contagem'
+           QUALIFY row_number() OVER (PARTITION BY store_id, product_id ORDER BY event_ts DESC, quantity DESC) = 1)
+SELECT store_id, product_id, any_value(counted) + coalesce(sum(CASE kind WHEN 'reposicao' THEN quantity WHEN 'venda' THEN -quantity ELSE 0 END)
+         FILTER (WHERE event_ts > counted_at), 0) AS stock, any_value(counted_at) AS counted_at, count(*) AS events
+FROM counting LEFT JOIN counts USING (store_id, product_id) GROUP BY store_id, product_id"""
+
 LATEST_STOCK_WINDOWS_SQL = f"""SELECT window_start, window_end, product_id, region, qty_in, qty_out
 FROM ({STOCK_WINDOW_STREAM_SQL})
 ORDER BY window_start DESC, product_id ASC NULLS FIRST, region ASC NULLS FIRST LIMIT 20"""

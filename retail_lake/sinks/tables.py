@@ -23,6 +23,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,6 +58,25 @@ def align_to(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+# A table in parts has many small files, for which Spark's defaults are too coarse: one task would
+# write them all, and a job would list a few dozen folders.
+PARTS_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+                  "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the time of one step."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
+
+
 def _gathered(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows of one table partition in few tasks, so few files; large ones are still split."""
     return df.hint("rebalance", *columns)
@@ -71,6 +92,8 @@ class Lake:
         self._databases: set[str] = set()
         # Location and column of the parts (if any) per table, as last set by this object.
         self._layout: dict[tuple[str, str], tuple[str, str | None]] = {}
+        # Columns of the files of tables in parts, by location.
+        self._schemas: dict[str, StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str = "run") -> "Lake":
@@ -111,7 +134,8 @@ class Lake:
         if table.endswith("__next"):
             return False
         try:
-            schema = self.spark.read.parquet(self.parts_folder(layer, table)).schema
+            with _settings(self.spark, PARTS_SETTINGS):
+                schema = self.spark.read.parquet(self.parts_folder(layer, table)).schema
         except AnalysisException:
             pass
         else:
@@ -138,7 +162,16 @@ class Lake:
 
     def read(self, layer: str, table: str) -> DataFrame:
         self.exists(layer, table)
-        return self.spark.table(self.name(layer, table))
+        with _settings(self.spark, PARTS_SETTINGS):
+            if self._layout.get((layer, table), (None, None))[1]:
+                return self._parts(layer, table)
+            return self.spark.table(self.name(layer, table))
+
+    def _parts(self, layer: str, table: str) -> DataFrame:
+        """A table in parts as its view shows it, without looking for its schema in the files again."""
+        path, part = self._layout[(layer, table)]
+        rows = self.spark.read.schema(self._schemas[path]).parquet(path)
+        return rows.filter(F.col(EMPTIED).isNull()).drop(EMPTIED)
 
     def part_column(self, layer: str, table: str) -> str | None:
         """The column whose values have a folder each, for a table in parts."""
@@ -147,8 +180,7 @@ class Lake:
         if (layer, table) not in self._layout:
             if self.spark.catalog.getTable(f"{self.database(layer)}.{table}").tableType != "VIEW":
                 return None
-            path = self.parts_folder(layer, table)
-            self._layout[(layer, table)] = (path, self.spark.read.parquet(path).schema.fieldNames()[-1])
+            self._show_parts(layer, table, self.spark.read.parquet(self.parts_folder(layer, table)).schema)
         return self._layout[(layer, table)][1]
 
     # writes -------------------------------------------------------------------
@@ -163,7 +195,7 @@ class Lake:
         columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields if f.name != EMPTIED)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, table)} AS "
                        f"SELECT {columns} FROM parquet.`{path}` WHERE {EMPTIED} IS NULL")
-        self._layout[(layer, table)] = (path, part)
+        self._layout[(layer, table)], self._schemas[path] = (path, part), schema
 
     def overwrite(self, df: DataFrame, layer: str, table: str, *,
                   partition_by: str | None = None,
@@ -226,20 +258,23 @@ class Lake:
         table itself. Every part that exists gets one ``EMPTIED`` row, so that one without
         new rows is replaced too.
         """
-        path = self.parts_folder(layer, table)
+        path, known = self.parts_folder(layer, table), self.exists(layer, table)
+        in_parts = known and self.part_column(layer, table) is not None
         columns = [c for c in df.columns if c != partition_col]
         rows = df.filter(in_slice).select(*columns, F.lit(None).cast("boolean").alias(EMPTIED), partition_col)
-        if self.part_column(layer, table):
-            old = self.spark.read.parquet(path).select(F.col(partition_col).cast(df.schema[partition_col].dataType)).filter(in_slice).distinct()
+        if in_parts:
+            old = self.read(layer, table).select(partition_col).filter(in_slice).distinct()
         else:
             # A new table gets an emptied part too, so that it has a file even without rows.
             old = df.sparkSession.range(1).select(F.lit(None).cast(df.schema[partition_col].dataType).alias(partition_col))
         emptied = old.select(*[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in columns], F.lit(True).alias(EMPTIED), partition_col)
-        _gathered(rows.union(emptied), [partition_col]).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
-        if self.exists(layer, table) and not self.part_column(layer, table):
-            self.forget(layer, table)
-        self._show_parts(layer, table, rows.schema)
+        with _settings(self.spark, PARTS_SETTINGS):
+            _gathered(rows.union(emptied), [partition_col]).write.mode("overwrite") \
+                .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+            if known and not in_parts:
+                self.forget(layer, table)
+            if not in_parts or self._schemas[path] != rows.schema:
+                self._show_parts(layer, table, rows.schema)
         return self.read(layer, table)
 
     def register(self, layer: str, table: str, schema: StructType, path: str) -> None:

@@ -5,9 +5,10 @@ own checkpoint: the file source's log remembers which files were read, so a
 rerun or a restart after a failure reads no file twice, and ``availableNow``
 processes whatever is new and stops (a daily job, not a server).
 
-Every micro-batch first leaves out files whose rows are already in the table (it
-reads that one column). So a batch that is repeated after a stop, a lost
-checkpoint or a full reload with a read position of its own adds no file twice.
+A small table beside the raw one records the files read. So a batch that is repeated
+after a stop, or read anew after a lost checkpoint, adds no file twice. A file is
+recorded before and after its rows are written; only of files that lack the second
+entry the raw table itself is asked, from the time of the first entry on.
 
 Lineage comes from the file source's hidden ``_metadata`` column: the file
 path and size of every row, plus the run's ``current_timestamp()``.
@@ -22,7 +23,9 @@ later values don't fit its type gets a wider one.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,20 +75,41 @@ def drain(writer, checkpoint: str) -> None:
         raise RuntimeError(str(exc))
 
 
+def _unread(lake: Lake, batch: DataFrame, layer: str, table: str, record: str) -> DataFrame:
+    """Files of ``batch`` whose rows are not in the table yet."""
+    if not lake.exists(layer, record):
+        if not lake.exists(layer, table):
+            return batch
+        in_doubt = lake.read(layer, table)  # written before there was a record
+    else:
+        known = lake.read(layer, record)
+        done = known.filter("loaded").select("_source_file").distinct()
+        batch = batch.join(done, "_source_file", "left_anti")
+        started = known.join(done, "_source_file", "left_anti").agg(F.min("noted_at")).first()[0]
+        if started is None or not lake.exists(layer, table):
+            return batch
+        in_doubt = lake.read(layer, table).filter(F.col("_ingest_ts") >= F.lit(started))
+    return batch.join(in_doubt.select("_source_file").distinct(), "_source_file", "left_anti")
+
+
 def _ingest(lake: Lake, landing: str, layer: str, table: str, checkpoint: str,
-            load: Callable[[list[str]], None], max_files_per_trigger: int | None) -> DataFrame | None:
+            load: Callable[[list[str]], None], max_files_per_trigger: int | None, record: str | None = None) -> DataFrame | None:
     """Hand every micro-batch's files that aren't in the table yet to ``load``; returns the table, if there is one."""
+    record = record or f"{table}_files"
     listing = lake.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if max_files_per_trigger:
         listing = listing.option("maxFilesPerTrigger", max_files_per_trigger)
     files = listing.load(landing).select("path", F.col("_metadata.file_path").alias("_source_file"))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        if lake.exists(layer, table):
-            batch = batch.join(lake.read(layer, table).select("_source_file").distinct(), "_source_file", "left_anti")
-        paths = sorted(r["path"] for r in batch.select("path").collect())
-        if paths:
-            load(paths)
+        new = sorted(map(tuple, _unread(lake, batch, layer, table, record).select("path", "_source_file").collect()))
+        if new:
+            names = lake.spark.createDataFrame([(name,) for _, name in new], "_source_file string")
+            note = lambda loaded: lake.append(names.select("_source_file", F.current_timestamp().alias("noted_at"),
+                                                           F.lit(loaded).alias("loaded")), layer, record)
+            note(False)
+            load([path for path, _ in new])
+            note(True)
 
     drain(files.writeStream.foreachBatch(load_batch), checkpoint)
     return lake.read(layer, table) if lake.exists(layer, table) else None
@@ -119,9 +143,14 @@ def ingest_json(spark: SparkSession, landing: str, lake: Lake, layer: str, table
     return _ingest(lake, landing, layer, table, checkpoint, load, max_files_per_trigger)
 
 
-def _header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """Column names of one CSV file, from its first line (a one-partition, one-row read)."""
-    return tuple(spark.read.option("header", True).option("inferSchema", False).csv(path).columns)
+def csv_headers(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files of each header line, as its column names, in one job over the first lines. Empty files have none."""
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"),
+                                          F.col("_metadata.file_block_start").alias("block")).filter("block = 0")
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file, header in lines.groupBy("file").agg(F.min_by("value", "line")).collect():
+        groups.setdefault(tuple(next(csv.reader([header.removeprefix("\ufeff")]), ())), []).append(unquote(file))
+    return {header: sorted(files) for header, files in sorted(groups.items())}
 
 
 def read_csv_by_header(spark: SparkSession, paths: list[str], options: dict[str, str] | None = None) -> DataFrame | None:
@@ -131,11 +160,8 @@ def read_csv_by_header(spark: SparkSession, paths: list[str], options: dict[str,
     schema in that header's order, and the groups are unioned by name (a
     column a group lacks is NULL there).
     """
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for p in paths:
-        groups.setdefault(_header_of(spark, p), []).append(p)
     out = None
-    for header, files in groups.items():
+    for header, files in csv_headers(spark, paths).items():
         schema = StructType([StructField(c, StringType()) for c in header])
         part = (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
                      .options(**(options or {})).csv(files)
@@ -145,15 +171,19 @@ def read_csv_by_header(spark: SparkSession, paths: list[str], options: dict[str,
 
 
 def ingest_csv(spark: SparkSession, landing: str, lake: Lake, layer: str, table: str, checkpoint: str,
-               columns: list[str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame | None:
+               columns: list[str] | None = None, max_files_per_trigger: int | None = None,
+               record: str | None = None) -> DataFrame | None:
     """Append new CSV files of ``landing`` to a raw text table, binding columns by header name.
 
     ``columns`` fixes the leading column order of a new table; columns that
-    appear later are appended (the table is widened by name).
+    appear later are appended (the table is widened by name). ``record`` names the
+    table of files read, if not ``<table>_files``.
     """
     def load(paths: list[str]) -> None:
         rows = read_csv_by_header(spark, paths)
+        if rows is None:
+            return
         lead = [c for c in (columns or []) if c in rows.columns]
         lake.append(rows.select(*lead, *[c for c in rows.columns if c not in lead]), layer, table)
 
-    return _ingest(lake, landing, layer, table, checkpoint, load, max_files_per_trigger)
+    return _ingest(lake, landing, layer, table, checkpoint, load, max_files_per_trigger, record)

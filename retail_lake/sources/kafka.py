@@ -36,18 +36,18 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, username
     return reader.load()
 
 
-def decode_events(records: DataFrame) -> DataFrame:
-    """Typed events from topic records, with broker time, partition, offset and event time.
+def decode_events(records: DataFrame, *also: str) -> DataFrame:
+    """Typed events from topic records, with broker time, partition, offset and event time (and ``also`` columns).
 
     A payload that is not one complete JSON object gives NULL in every field
     (``from_json`` in permissive mode); missing fields are NULL, unknown ones
     are ignored.
     """
     text = F.col("value").cast("string")
-    whole_object = F.trim(text).rlike(r"^\{.*\}$")
+    whole_object = F.trim(text).rlike(r"(?s)^\s*\{.*\}\s*\z")
     parsed = F.when(whole_object, F.from_json(text, EVENT_SCHEMA, {"mode": "PERMISSIVE"}))
     return (records.select(parsed.alias("e"), F.col("timestamp").alias("broker_ts"),
                            F.col("partition").cast("int").alias("partition"),
-                           F.col("offset").cast("bigint").alias("offset"))
-            .select(*[F.col(f"e.{f}").alias(f) for f in EVENT_FIELDS], "broker_ts", "partition", "offset")
+                           F.col("offset").cast("bigint").alias("offset"), *also)
+            .select(*[F.col(f"e.{f}").alias(f) for f in EVENT_FIELDS], "broker_ts", "partition", "offset", *also)
             .withColumn("event_ts", parse_local_datetime_utc("timestamp")))

@@ -237,7 +237,7 @@ def test_decode_topic_records(spark):
     values = [b'{"event_id":"EVT-1","timestamp":"2025-01-01T00:00:01.5","store_id":"LOJA-001","product_id":3,'
               b'"quantity":4,"event_kind":"venda"}',
               b'{"event_id":"EVT-2","timestamp":"2025-01-01T00:0',
-              b'{"event_id":"EVT-3","store_id":"LOJA-002","quantity":1,"extra":true}']
+              b'{"event_id":"EVT-3","store_id":"LOJA-002",\n"quantity":1,"extra":true}\n']
     records = spark.createDataFrame([(None, v, "t", 0, i, dt.datetime(2025, 1, 1, tzinfo=UTC), 0)
                                      for i, v in enumerate(values)],
                                     "key binary, value binary, topic string, partition int, offset bigint, "
@@ -264,21 +264,6 @@ def test_expectation_metrics_counts_nulls_as_failures(spark):
     assert (out["passed"], out["failed"]) == (1, 2)
 
 
-def test_topic_consumption_resumes_after_last_offset(spark, lake):
-    from retail_lake.plans.stock import consume_topic
-
-    def records(offsets):
-        # Made-up topic records with a minimal payload.
-        return spark.createDataFrame([(None, b'{"event_id":"E"}', "t", p, o, dt.datetime(2025, 1, 1, tzinfo=UTC), 0)
-                                      for p, o in offsets],
-                                     "key binary, value binary, topic string, partition int, offset bigint, "
-                                     "timestamp timestamp, timestamp_type int")
-
-    consume_topic(lake, records([(0, 0), (0, 1), (1, 0)]), "raw", "events")
-    out = consume_topic(lake, records([(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]), "raw", "events")
-    assert sorted((r["partition"], r["offset"]) for r in out.collect()) == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]
-
-
 DAYS = "k string, date date, v int"
 
 
