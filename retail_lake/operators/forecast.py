@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_lake.functions.text import REGIONS
+from retail_lake.operators.star import calendar_columns
 
 # Smallest denominator of the percentage error, as in common MAPE implementations.
 MAPE_EPSILON = 2.220446049250313e-16
@@ -132,3 +133,31 @@ def score_demand(model: PipelineModel, rows: DataFrame) -> DataFrame:
     prepared = rows.withColumn("weekend", F.col("weekend").cast("int"))
     return model.transform(prepared).select("date", "region", "revenue", "prediction", *(
         ["split"] if "split" in rows.columns else []))
+
+
+# What nobody knows of a day before it is over.
+UNKNOWN_AHEAD = ("orders", "mean_amount")
+RECENT_ROWS = 7
+
+
+def recent_revenue(daily_kpis: DataFrame, features: DataFrame) -> DataFrame:
+    """``recent``, the last seven revenues of each region that has features, oldest first, and the last ``date`` of all."""
+    newest = Window.partitionBy("region").orderBy(F.desc("date"))
+    last = daily_kpis.withColumn("_row", F.row_number().over(newest)).filter(F.col("_row") <= RECENT_ROWS)
+    rows = F.sort_array(F.collect_list(F.struct("date", F.col("revenue").cast("double").alias("revenue"))))
+    recent = last.groupBy("region").agg(F.transform(rows, lambda r: r["revenue"]).alias("recent"))
+    return recent.join(features.select("region").distinct(), "region").withColumn("date", F.lit(features.agg(F.max("date")).first()[0]))
+
+
+def next_day(state: DataFrame, model: PipelineModel) -> DataFrame:
+    """The day after ``date`` per region: its prediction, which then counts as the latest of the ``recent`` revenues."""
+    day = F.date_add("date", 1)
+    calendar = calendar_columns(day)
+    mean = F.aggregate("recent", F.lit(0.0), lambda a, b: a + b) / F.size("recent")
+    rows = state.select("region", "recent", day.alias("date"), calendar["weekday_number"].alias("weekday_number"),
+                        calendar["weekend"].cast("int").alias("weekend"), calendar["month"].alias("month"),
+                        F.element_at("recent", -1).alias("revenue_lag1"), F.element_at("recent", 1).alias("revenue_lag7"),
+                        mean.alias("mean_prev7"))
+    scored = model.transform(region_indicators(rows))
+    return scored.select("date", "region", "revenue_lag7", "prediction", F.concat(
+        F.slice("recent", 2, RECENT_ROWS - 1), F.array("prediction")).alias("recent"))

@@ -13,11 +13,13 @@ from retail_lake.functions.rules import (REGION_MISSING, REVENUE_NOT_POSITIVE, U
 from retail_lake.functions.text import canonical_region
 from retail_lake.operators.cleaning import desc_nulls_last, latest_per_key
 from retail_lake.operators.enrich import bounded_broadcast
+from retail_lake.operators.kpis import exact_mean
 
 VENDOR_COLUMNS = ["vendor_id", "sale_date", "region", "revenue", "_ingest_ts"]
 # Partition counts of one range-partitioned sort; bounded by the cluster's parallelism.
 PARTITION_BROADCAST_ROWS = 1_000_000
 DIMENSION_BROADCAST_ROWS = 1_000_000
+PLACE_BITS = 33  # of Spark's increasing ids, for the rows of one partition
 
 
 def type_vendor_revenue(raw: DataFrame) -> DataFrame:
@@ -52,17 +54,18 @@ def gapless_ids(df: DataFrame, order_by: Sequence[str], id_col: str) -> DataFram
     """Number rows 1..n without gaps in ``order_by`` order, without a single-partition sort.
 
     The rows are range-partitioned on the sort key (Spark samples the key to
-    balance the ranges, so a hot value is split across partitions), numbered
-    within each partition, and shifted by the row count of all earlier
-    partitions. Only one count per partition goes through an ordered window.
+    balance the ranges, so a hot value is split across partitions) and sorted. A
+    row's place in its partition, plus the rows of all earlier partitions, is its
+    number; so one shuffle does. Only one count per partition goes through an ordered window.
     Needs a checkpoint directory (``retail_lake.session.shared_folder``).
     """
     keys = [F.col(c) for c in order_by]
-    ranged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-                .withColumn("_part", F.spark_partition_id()))
+    place = F.monotonically_increasing_id()  # the partition above the lower bits, the place in it below
+    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_place", place)
     # Materialised (reliable checkpoint) so the counts and the numbered rows
     # come from one and the same partitioning, also after a lost executor.
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*keys))).checkpoint()
+    local = ranged.withColumns({"_part": F.shiftright("_place", PLACE_BITS),
+                                "_local": F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)) + 1}).drop("_place").checkpoint()
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
@@ -85,3 +88,12 @@ def vendor_fact(clean: DataFrame) -> DataFrame:
     keyed = (with_ids.join(bounded_broadcast(time_dim, DIMENSION_BROADCAST_ROWS), "sale_date", "left")
                      .join(bounded_broadcast(region_dim, DIMENSION_BROADCAST_ROWS), "region", "left"))
     return keyed.select("sale_id", "sale_date", "vendor_id", "region", "revenue", "time_id", "region_id")
+
+
+def vendor_kpis(fact: DataFrame) -> DataFrame:
+    """Reports and revenue per day and region; an empty region and a missing date are groups of their own."""
+    totals = fact.groupBy("sale_date", "region").agg(
+        F.count(F.lit(1)).alias("reports"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+        F.min("revenue").alias("min_revenue"), F.max("revenue").alias("max_revenue"))
+    return totals.select("sale_date", "region", "reports", "revenue",
+                         exact_mean(F.col("revenue"), F.col("reports"), 6, 14).alias("mean_revenue"), "min_revenue", "max_revenue")

@@ -70,6 +70,23 @@ class ForecastRun:
         return self.lake.overwrite(scored, "business", "demand_forecast")
 
 
+    def outlook(self, days: int = 7) -> DataFrame:
+        """Forecast the days after the last one on record, each from the ones before it, and write the forecast table.
+
+        The model knows all days so far, but no feature of which the value only turns out on the day.
+        """
+        known = forecast.region_indicators(self.features).drop(*forecast.UNKNOWN_AHEAD)
+        path = f"{self.model_path}_outlook"
+        forecast.train_demand(known, self.params).write().overwrite().save(path)
+        model = PipelineModel.load(path)
+        state, found = forecast.recent_revenue(self.daily.daily_kpis, self.features), None
+        for number in range(1, days + 1):
+            # One row per region; written, so that a day isn't worked out again for each later one.
+            state = self.lake.checkpoint(forecast.next_day(state, model), f"outlook_day_{number}")
+            found = state if found is None else found.unionByName(state)
+        return self.lake.overwrite(found.drop("recent"), "business", "demand_outlook")
+
+
 def _run(spark: SparkSession, data_dir: str, name: str) -> ForecastRun:
     return ForecastRun(DailyRun.from_feeds(spark, data_dir, name))
 
@@ -115,6 +132,11 @@ def demand_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics
 
 
+def demand_outlook_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of each region for the seven days after the last day on record, with the naive forecast beside it."""
+    return _run(spark, data_dir, "demand_outlook").outlook()
+
+
 # Expected rows in DuckDB SQL over the feed tables -------------------------------------
 
 def _features_sql() -> str:

@@ -9,6 +9,7 @@ from retail_lake.operators import vendor
 from retail_lake.plans.daily import append_new
 from retail_lake.sinks.tables import Lake
 from retail_lake.sources.feeds import read_feed
+from retail_lake.sources.files import ingest_json
 
 
 class VendorRun:
@@ -38,6 +39,22 @@ class VendorRun:
         return self.lake.overwrite(vendor.vendor_fact(self.clean()), "business", "fact_vendor_revenue")
 
 
+def run_vendor_reports(lake: Lake, landing: str) -> DataFrame:
+    """New report files (JSON Lines) to the raw table, then the clean, quarantine, fact and KPI tables; returns the KPIs.
+
+    A file's time of arrival decides which report of a vendor and day is the latest.
+    Without new files no table changes.
+    """
+    raw = ingest_json(lake.spark, landing, lake, "raw", "vendor_revenue", f"{lake.root}/_checkpoints/vendor_revenue", as_text=True)
+    landed = raw.agg(F.max("_ingest_ts").alias("landed_until"))
+    done = lake.read("clean", "vendor_runs").agg(F.max("landed_until")).first()[0] if lake.exists("clean", "vendor_runs") else None
+    if done is None or landed.first()[0] > done:
+        fact = VendorRun(lake, raw.withColumn("_ingest_ts", F.col("_file_modified"))).fact()
+        lake.overwrite(vendor.vendor_kpis(fact), "business", "kpi_vendor_daily")
+        lake.append(landed, "clean", "vendor_runs")
+    return lake.read("business", "kpi_vendor_daily")
+
+
 def _run(spark: SparkSession, data_dir: str, name: str) -> VendorRun:
     return VendorRun(Lake.scratch(spark, name), read_feed(spark, data_dir, "vendor_revenue_feed"))
 
@@ -90,3 +107,8 @@ VENDOR_FACT_KEYS_SQL = f"""WITH {VENDOR_CTES_SQL}
 SELECT row_number() OVER (ORDER BY sale_date, vendor_id) AS sale_id, sale_date, vendor_id, region, revenue,
   dense_rank() OVER (ORDER BY sale_date) AS time_id, dense_rank() OVER (ORDER BY region) AS region_id
 FROM vendor_clean"""
+
+VENDOR_KPIS_SQL = f"""WITH {VENDOR_CTES_SQL}
+SELECT sale_date, region, count(*) AS reports, sum(revenue) AS revenue,
+  round(CAST(sum(revenue) AS DECIMAL(28,10)) / count(*), 6) AS mean_revenue, min(revenue) AS min_revenue, max(revenue) AS max_revenue
+FROM vendor_clean GROUP BY sale_date, region"""
