@@ -183,7 +183,8 @@ def repeated_windows(docs: DataFrame, places: DataFrame, units: Units) -> DataFr
     """``row``, ``start`` and ``size`` of stretches at ``places`` made of windows that also start earlier at one.
 
     Windows are dealt by their own hashes, so no task gets all the text around a
-    gram. Equal ones within a chunk settle before the shuffle.
+    gram; there are 128 bits of these, as windows may be many. Equal ones within a
+    chunk settle before the shuffle.
     """
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Segment]]:
         found, size = [], 0
@@ -205,7 +206,8 @@ def repeated_windows(docs: DataFrame, places: DataFrame, units: Units) -> DataFr
             found.sort(key=lambda s: (s.doc_id, s.row, s.start))
             sizes = np.array([len(s.units) for s in found])
             ends = sizes.cumsum()
-            hashes = gram_hashes(np.concatenate([units.hash(s.units) for s in found]), units.window)
+            symbols = np.concatenate([units.hash(s.units) for s in found])
+            hashes, more = gram_hashes(symbols, units.window), gram_hashes(_mix(symbols ^ _ODD), units.window)
             segment = np.repeat(np.arange(len(found)), sizes)[:len(hashes)]
             inside = np.flatnonzero(np.arange(len(hashes)) + units.window <= ends[segment])
             first = np.zeros(len(hashes), bool)
@@ -216,12 +218,13 @@ def repeated_windows(docs: DataFrame, places: DataFrame, units: Units) -> DataFr
             at = np.r_[np.flatnonzero(first), a]
             doc_id, row, start = (np.array(x)[segment[at]] for x in zip(*[(s.doc_id, s.row, s.start) for s in found]))
             yield pa.record_batch({
-                "window": hashes[at].view(np.int64) + np.where(first[at], 0, row + at), "again": pa.array(~first[at]),
+                "window": hashes[at].view(np.int64) + np.where(first[at], 0, row + at), "more": more[at].view(np.int64),
+                "again": pa.array(~first[at]),
                 "doc_id": doc_id, "row": row, "start": start + at - (ends - sizes)[segment[at]],
                 "size": np.r_[np.zeros(len(at) - len(a), np.int64), b - a] + units.window})
 
-    kind = "window long, again boolean, doc_id long, row long, start long, size long"
-    order = Window.partitionBy("window", "again").orderBy("doc_id", "row", "start")
+    kind = "window long, more long, again boolean, doc_id long, row long, start long, size long"
+    order = Window.partitionBy("window", "more", "again").orderBy("doc_id", "row", "start")
     return at_places(docs, places).mapInArrow(windows, kind).withColumn("_rank", F.row_number().over(order)) \
                                   .filter("again or _rank > 1").select("row", "start", "size")
 
