@@ -255,7 +255,7 @@ class Lake:
         """Replace exactly the parts of the table selected by ``in_slice`` with ``df``'s rows of these.
 
         Parts outside the slice keep their files. ``df`` may be worked out from the
-        table itself. Every part that exists gets one ``EMPTIED`` row, so that one without
+        table itself; what was read from it before has to be read anew afterwards. Every part that exists gets one ``EMPTIED`` row, so that one without
         new rows is replaced too.
         """
         path, known = self.parts_folder(layer, table), self.exists(layer, table)

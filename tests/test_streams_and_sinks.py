@@ -275,7 +275,7 @@ def test_days_are_replaced_whole_and_only_after_success(spark, lake):
     # Worked out from the table itself: the second day loses its only row.
     lake.replace_partitions(table.filter("k <> 'b'"), "business", "days", "date", second)
     assert sorted(r["k"] for r in lake.read("business", "days").collect()) == ["a", "c"]
-    failing = table.withColumn("v", F.when(F.col("k") == "a", F.raise_error(F.lit("stopped"))).otherwise(F.col("v")).cast("int"))
+    failing = lake.read("business", "days").withColumn("v", F.when(F.col("k") == "a", F.raise_error(F.lit("stopped"))).otherwise(F.col("v")).cast("int"))
     with pytest.raises(Exception, match="stopped"):
         lake.replace_partitions(failing, "business", "days", "date", F.lit(True))
     lake.append(spark.createDataFrame([("d", day(2), 2)], DAYS), "business", "days")
