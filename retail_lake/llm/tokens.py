@@ -43,9 +43,12 @@ class WordEncoder:
             self.older_words, self.older_parts = self.words, self.parts
             self.words, self.parts, self.size = {}, {"": b""}, 0
         missing = set().union(*split).difference(self.words)
-        for word in missing.intersection(self.older_words):
-            self._keep(word, self.older_words[word])
-        new = {word: two_parts(word.decode()) for word in missing.difference(self.older_words)}
+        new = {}
+        for word in missing:
+            if ids := self.older_words.get(word):  # looked up one by one: the older words are many more
+                self._keep(word, ids)
+            else:
+                new[word] = two_parts(word.decode())
         self._learn({part for parts in new.values() for part in parts if part not in self.parts})
         for word, (stem, marks) in new.items():
             self._keep(word, self.parts[stem] + self.parts[marks])
