@@ -3,7 +3,9 @@
 Every source gets a target number of words. A document of a source is then
 taken ``floor(rate)`` times, where ``rate`` is the target over the source's
 size, plus once more with a probability equal to the fraction. The draw is a
-hash of the document id, so reruns agree.
+hash of the document id and a seed, so reruns agree. Chance alone would leave
+sources of few or very unequal documents far from their targets; so several seeds
+are tried for each source, and the one that comes nearest is kept.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from retail_lake.operators.vendor import gapless_ids
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
+SEEDS = 64
 SOURCE_BROADCAST_ROWS = 100_000
 
 
@@ -61,13 +64,34 @@ def words_per_weight(sources: DataFrame) -> float:
         level = raised
 
 
-def uniform_draw(key: Column, seed: int) -> Column:
+def uniform_draw(key: Column, seed: Column) -> Column:
     """A number in [0, 1) that depends on ``key`` and ``seed`` only."""
-    return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return F.pmod(F.xxhash64(key, seed), F.lit(1 << 53)) / F.lit(float(1 << 53))
+
+
+def copy_rate() -> Column:
+    """How often a source's documents are taken on average."""
+    return F.when(F.col("_source_size") > 0, F.col("_target") / F.col("_source_size")).otherwise(0.0)
+
+
+def with_seeds(targets: DataFrame, sizes: DataFrame, seeds: int = SEEDS) -> DataFrame:
+    """``targets`` with the ``_seed`` whose extra copies bring each source nearest to its target; of ties the smallest.
+
+    ``sizes`` has ``_id``, ``_source`` and ``_size`` of every document. All seeds are
+    tried in one aggregate, whose rows are sums per source before they are shuffled.
+    """
+    fraction = copy_rate() - F.floor(copy_rate())
+    drawn = [F.sum(F.when(uniform_draw(F.col("_id"), F.lit(seed)) < fraction, F.col("_size")).otherwise(0)).alias(f"_{seed}")
+             for seed in range(seeds)]
+    sums = sizes.join(bounded_broadcast(targets, SOURCE_BROADCAST_ROWS), sizes["_source"].eqNullSafe(targets["_source"])) \
+                .groupBy(targets["_source"], "_source_size", "_target").agg(*drawn)
+    misses = [F.struct(F.abs(F.col(f"_{seed}") - fraction * F.col("_source_size")), F.lit(seed).alias("seed"))
+              for seed in range(seeds)]
+    return sums.select("_source", "_source_size", "_target", F.array_min(F.array(*misses))["seed"].alias("_seed"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, max_repeats: int = MAX_REPEATS,
-                seed: int = 0) -> DataFrame:
+                seeds: int = SEEDS) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``.
 
     Needs ``doc_id``, ``source`` and ``text``; columns of ``docs`` named like
@@ -76,14 +100,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, max_repeats:
     repeated rows included, draw alike. An empty table gives an empty result.
     """
     sized = docs.withColumn("size", word_count(F.col("text")))
-    targets = source_targets(sized.select(F.col("source").alias("_source"), F.col("size").alias("_size")),
-                             weights, max_repeats)
-    rate = F.when(F.col("_source_size") > 0, F.col("_target") / F.col("_source_size")).otherwise(0.0)
-    extra = uniform_draw(F.col("doc_id"), seed) < rate - F.floor(rate)
+    sizes = stored(sized.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size")),
+                   "sizes")
+    targets = stored(with_seeds(source_targets(sizes, weights, max_repeats), sizes, seeds), "targets")
+    extra = uniform_draw(F.col("doc_id"), F.col("_seed")) < copy_rate() - F.floor(copy_rate())
     return (sized.join(bounded_broadcast(targets, SOURCE_BROADCAST_ROWS), F.col("source").eqNullSafe(F.col("_source")))
                  .withColumns({"source_size": F.col("_source_size"), "target": F.col("_target"),
-                               "copies": F.floor(rate) + extra.cast("long")})
-                 .drop("_source", "_source_size", "_target"))
+                               "copies": F.floor(copy_rate()) + extra.cast("long")})
+                 .drop("_source", "_source_size", "_target", "_seed"))
 
 
 def repeated(mixed: DataFrame) -> DataFrame:

@@ -45,6 +45,19 @@ def test_documents_are_taken_at_their_sources_rate(spark):
     assert mixing.repeated(mixed).count() == sum(r["copies"] for r in rows)
 
 
+def test_sources_of_few_documents_come_near_their_targets(spark):
+    # 12 sources of 15 documents each, some ten times as long as others.
+    docs = documents(spark, {}, None)
+    for source in range(12):
+        docs = docs.union(documents(spark, {100 * source + i: "w " * (20 + 13 * i) for i in range(15)}, f"s{source:02}"))
+    rows = mixing.mix_sources(docs).collect()
+    for source in {r["source"] for r in rows}:
+        own = [r for r in rows if r["source"] == source]
+        rate = own[0]["target"] / own[0]["source_size"]
+        assert {r["copies"] for r in own} <= {int(rate), int(rate) + 1}
+        assert sum(r["size"] * r["copies"] for r in own) == pytest.approx(own[0]["target"], rel=0.05)
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = documents(spark, odd_texts(), None)
     rows = mixing.mix_sources(docs).collect()
