@@ -3,7 +3,8 @@
 NN-descent starts from a rough graph and improves it: neighbours of a vector are
 likely neighbours of each other, so in every round each vector introduces the
 ones it is linked with. Searches then walk the graph greedily, always on from the
-nearest vectors found so far. Nearness is the inner product.
+nearest vectors found so far. Nearness is the inner product. Both go on until a
+round finds hardly anything new, so larger tables get as many rounds as they need.
 
 Vectors travel once to each block of work that compares them, not once per pair.
 """
@@ -11,6 +12,7 @@ Vectors travel once to each block of work that compares them, not once per pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +26,24 @@ TREES = 8            # random partitions that start the graph
 LEAF_ROWS = 4096     # vectors compared with each other in one leaf
 LEAF_DEGREE = 16     # neighbours that a leaf gives each vector
 SAMPLE = 15          # neighbours, and vectors it is a neighbour of, that a vector introduces
-DESCENT_ROUNDS = 2
 BEAM = 80            # nearest vectors found so far whose neighbours are looked at
-SEARCH_ROUNDS = 3
+SETTLED = 0.02       # share of links, or of vectors found, that a last round may still change
 BLOCK_ROWS = 1024
 EDGE = "id long, other long, score double"
 
 
 def best(edges: DataFrame, n: int) -> DataFrame:
-    """The ``n`` nearest ``other`` of each ``id``; ties go to the smaller one."""
+    """The ``n`` nearest ``other`` of each ``id``, each named once; ties go to the smaller one."""
     order = Window.partitionBy("id").orderBy(F.desc("score"), "other")
-    return edges.distinct().withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= n).drop("_rank")
+    return edges.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= n).drop("_rank")
+
+
+def merged(edges: DataFrame) -> DataFrame:
+    """Links found more than once as one, with the first ``round`` that found them.
+
+    Their scores may differ in the last digits, as blocks multiply in different orders.
+    """
+    return edges.groupBy("id", "other").agg(F.max("score").alias("score"), F.min("round").alias("round"))
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -92,10 +101,10 @@ def first_graph(vectors: DataFrame, dimensions: int, trees: int = TREES) -> Data
     return sorted_rows.repartitionByRange(parts, "tree", "path").sortWithinPartitions("tree", "path").mapInArrow(leaves, EDGE)
 
 
-def in_blocks(pairs: DataFrame, vectors: DataFrame, compare) -> DataFrame:
+def in_blocks(pairs: DataFrame, vectors: DataFrame, compare, schema: str = EDGE) -> DataFrame:
     """``compare`` the pairs ``id``, ``other`` of each ``block``, given the vectors they name."""
     named = pairs.select(F.col("block").alias("to"), F.explode(F.array("id", "other")).alias("id")).distinct()
-    return pairs.groupBy("block").cogroup(named.join(vectors, "id").groupBy("to")).applyInArrow(compare, EDGE)
+    return pairs.groupBy("block").cogroup(named.join(vectors, "id").groupBy("to")).applyInArrow(compare, schema)
 
 
 def introduce(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
@@ -121,24 +130,27 @@ def introduce(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
     return _edges(ids[a[near]], ids[b[near]], score[near])
 
 
-def neighbour_graph(vectors: DataFrame, dimensions: int, rounds: int = DESCENT_ROUNDS) -> DataFrame:
-    """``DEGREE`` near neighbours of every vector, as ``id``, ``other`` and ``score``.
+def neighbour_graph(vectors: DataFrame, dimensions: int, settled: float = SETTLED) -> DataFrame:
+    """``DEGREE`` near neighbours of every vector, as ``id``, ``other``, ``score`` and the ``round`` that found them.
 
-    How many vectors one may introduce is bounded, as some are neighbours of very many.
+    Rounds go on until one changes at most the share ``settled`` of all links. How many
+    vectors one may introduce is bounded, as some are neighbours of very many.
     """
-    graph = stored(best(first_graph(vectors, dimensions), DEGREE), "graph")
+    graph = stored(best(merged(first_graph(vectors, dimensions).withColumn("round", F.lit(0))), DEGREE), "graph")
     blocks = -(-vectors.count() // BLOCK_ROWS)
-    for _ in range(rounds):
+    some = Window.partitionBy("id").orderBy(F.xxhash64("id", "other"))
+    for number in count(1):
         near = best(graph, SAMPLE)
-        some = Window.partitionBy("id").orderBy(F.xxhash64("id", "other"))
         back = near.select(F.col("other").alias("id"), F.col("id").alias("other")) \
                    .withColumn("_rank", F.row_number().over(some)).filter(F.col("_rank") <= SAMPLE)
         pairs = near.select("id", "other").union(back.select("id", "other")) \
                     .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
         worst = graph.groupBy("id").agg(F.when(F.count("*") == DEGREE, F.min("score")).otherwise(-np.inf).alias("worst"))
         known = vectors.join(worst, "id", "left").fillna(-np.inf, ["worst"])
-        graph = stored(best(graph.union(in_blocks(pairs, known, introduce)), DEGREE), "graph")
-    return graph
+        found = in_blocks(pairs, known, introduce).withColumn("round", F.lit(number))
+        graph = stored(best(merged(graph.union(found)), DEGREE), "graph")
+        if graph.filter(F.col("round") == number).count() <= settled * graph.count():
+            return graph
 
 
 def score_pairs(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
@@ -148,27 +160,28 @@ def score_pairs(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
     a, b = (order[np.searchsorted(ids, pairs[name].to_numpy(), sorter=order)] for name in ("id", "other"))
     scores = np.concatenate([np.einsum("ij,ij->i", data[a[at:at + 8192]].astype(np.float64), data[b[at:at + 8192]].astype(np.float64))
                              for at in range(0, len(a), 8192)])
-    return _edges(pairs["id"].to_numpy(), pairs["other"].to_numpy(), scores)
+    return _edges(pairs["id"].to_numpy(), pairs["other"].to_numpy(), scores).append_column("round", pairs["round"])
 
 
-def search(queries: DataFrame, graph: DataFrame, vectors: DataFrame, rounds: int = SEARCH_ROUNDS) -> DataFrame:
+def search(queries: DataFrame, graph: DataFrame, vectors: DataFrame, settled: float = SETTLED) -> DataFrame:
     """``id``, ``other`` and ``score`` of the ``BEAM`` nearest vectors found for each query ``id``, itself included.
 
-    A query is a vector of the graph and starts at itself. Each round looks at
-    the neighbours of the nearest vectors whose neighbours it hasn't seen yet.
+    A query is a vector of the graph and starts at itself. Each round looks at the
+    neighbours of the vectors that the last one added to the nearest. The walk ends
+    when these are at most the share ``settled`` of all that are nearest.
     """
     blocks = -(-queries.count() // BLOCK_ROWS)
     links = graph.select(F.col("id").alias("other"), F.col("other").alias("next"))
-    found = queries.select("id", F.col("id").alias("other"))
-    done = None
-    for _ in range(rounds + 1):
-        fresh = found.select("id", "other") if done is None else found.join(done, ["id", "other"], "left_anti")
-        reached = fresh.join(links, "other").select("id", F.col("next").alias("other")) \
-                       .union(found.select("id", "other")).distinct() \
+    found = queries.select("id", F.col("id").alias("other"), F.lit(0).alias("round"))
+    for number in count(1):
+        fresh = found.filter(F.col("round") == number - 1)
+        reached = fresh.join(links, "other").select("id", F.col("next").alias("other"), F.lit(number).alias("round")) \
+                       .union(found.select("id", "other", "round")) \
+                       .groupBy("id", "other").agg(F.min("round").alias("round")) \
                        .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-        done = found.select("id", "other")
-        found = stored(best(in_blocks(reached, vectors, score_pairs), BEAM), "found")
-    return found
+        found = stored(best(in_blocks(reached, vectors, score_pairs, f"{EDGE}, round int"), BEAM), "found")
+        if found.filter(F.col("round") == number).count() <= settled * found.count():
+            return found.drop("round")
 
 
 def nearest(embeddings: DataFrame, is_query, n: int) -> DataFrame:
@@ -176,7 +189,7 @@ def nearest(embeddings: DataFrame, is_query, n: int) -> DataFrame:
 
     Needs ``vec_id`` and ``embedding``; other columns are left out. Vectors that are
     NULL, zero or hold a NULL or non-finite number take no part, nor do rows without
-    an id. Equal vectors are searched for once and share what is found; of ties the
+    an id. Neither do vectors of another length than most. Equal vectors are searched for once and share what is found; of ties the
     smaller id comes first. Repeated ids count once per vector.
     """
     whole = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -184,11 +197,12 @@ def nearest(embeddings: DataFrame, is_query, n: int) -> DataFrame:
                      .filter(F.forall("vector", lambda x: F.coalesce(whole(x), F.lit(False))) & F.exists("vector", lambda x: x != 0))
     rows = stored(rows, "vectors")
     vectors = stored(rows.groupBy("vector").agg(F.min("vec_id").alias("id")), "distinct-vectors")
-    first = vectors.first()
-    if first is None:
+    length = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    if length is None:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
+    vectors = vectors.filter(F.size("vector") == length["length"])
     members = stored(rows.join(vectors, "vector").select("vec_id", "id"), "members")
-    graph = neighbour_graph(vectors, len(first["vector"]))
+    graph = neighbour_graph(vectors, length["length"])
     queries = members.filter(is_query("vec_id")).select(F.col("vec_id").alias("query_id"), "id")
     found = search(queries.select("id").distinct(), graph, vectors)
     # One more than n of each group of equal vectors, as the query may be among them.

@@ -38,7 +38,7 @@ def test_search_finds_most_neighbours_and_exact_scores(spark, monkeypatch):
 def test_equal_vectors_and_odd_rows(spark):
     a, b = [1.0, 0.0], [0.6, 0.8]
     rows = [(i, a, "x") for i in range(30)] + [(40, b, "x"), (40, b, "x"), (41, b, "x"), (60, None, "x"), (80, [0.0, 0.0], "x"),
-                                               (100, [float("nan"), 1.0], "x"), (120, [None, 1.0], "x"), (None, a, "x")]
+                                               (100, [float("nan"), 1.0], "x"), (120, [None, 1.0], "x"), (None, a, "x"), (140, [1.0, 2.0, 3.0], "x")]
     near = search(spark, rows, 5)
     assert set(near) == {0, 20, 40}
     assert [i for i, _ in near[0]] == [1, 2, 3, 4, 5]
