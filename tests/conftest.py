@@ -27,7 +27,7 @@ def duck():
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     folder = data_dir("sf0.01")
-    for name in ("sales_feed", "weather_feed", "stock_feed", "stock_messages", "vendor_revenue_feed"):
+    for name in ("sales_feed", "weather_feed", "stock_feed", "stock_messages", "vendor_revenue_feed", "price_list", "store_directory"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
