@@ -489,6 +489,14 @@ product_kpis AS (
 
 CLEAN_SALES_SQL = f"WITH {SALES_CTES_SQL} SELECT * FROM clean_sales"
 CLEAN_WEATHER_SQL = f"WITH {SALES_CTES_SQL} SELECT * FROM clean_weather"
+WEATHER_QUARANTINE_SQL = f"""WITH {SALES_CTES_SQL}
+SELECT date, region, avg_temp, rain_mm, humidity_pct, _ingest_ts, 'clima_invalido' AS reason FROM weather_chosen WHERE NOT valid"""
+# All columns of the shared quarantine but the time of the run.
+QUARANTINE_UNION_SQL = f"""WITH {SALES_CTES_SQL}, rejects AS (
+  SELECT * FROM sales_quarantine
+  UNION ALL BY NAME SELECT * EXCLUDE (valid), 'clima_invalido' AS reason FROM weather_chosen WHERE NOT valid
+  UNION ALL BY NAME SELECT *, 'clima_nao_encontrado' AS reason FROM without_weather)
+SELECT {", ".join(QUARANTINE_COLUMNS[:-1])} FROM rejects"""
 ENRICH_SALES_WEATHER_SQL = f"WITH {SALES_CTES_SQL} SELECT * FROM enriched"
 FACT_SALES_SQL = f"WITH {SALES_CTES_SQL} SELECT * FROM fact"
 DIM_PRODUCT_SQL = f"WITH {SALES_CTES_SQL} SELECT * FROM dim_product"
