@@ -77,3 +77,26 @@ def test_prices_and_pairs_of_single_sales(spark):
     pairs = reports.shared_buyers(reports.baskets(fact.union(fact))).collect()
     assert [tuple(r) for r in pairs] == [(1, 2, 2, 1, 1, 1.5)]
     assert reports.shared_buyers(reports.baskets(fact.limit(0))).collect() == []
+
+
+def test_regional_stream_goes_on_after_a_stop(spark):
+    """Two runs of the stream, with events of the first delivered again in the second, give the windows of one run."""
+    feed = read_feed(spark, data_dir("sf0.001"), "stock_feed")
+    stores = read_feed(spark, data_dir("sf0.001"), "store_directory")
+    arrivals = [r[0] for r in feed.select("_ingest_ts").distinct().orderBy("_ingest_ts").collect()]
+    middle, next_arrival = arrivals[len(arrivals) // 2:][:2]
+    early, late = feed.filter(F.col("_ingest_ts") <= middle), feed.filter(F.col("_ingest_ts") > middle)
+    again = early.filter(F.col("_ingest_ts") == middle).withColumns({"_ingest_ts": F.lit(next_arrival), "_source_file": F.lit("again")})
+    payload = [c for c in feed.columns if c not in stock.LINEAGE]
+
+    def windows(*deliveries):
+        lake = Lake.scratch(spark, "regional_test")
+        folder = f"{lake.root}/landing/stock"
+        for rows in deliveries:
+            rows.coalesce(1).write.mode("append").parquet(folder)
+            out = stock.run_window_stream(lake, spark.readStream.schema(feed.schema).parquet(folder), spark.read.parquet(folder), "business",
+                                          "regional", f"{lake.root}/_ck", prepare=stock.placed_in_regions(stores, payload))
+        return rows_of_spark(out)
+
+    once = windows(early.union(late))
+    assert once and windows(early, late.union(again)) == once
