@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_lake.operators import sales
-from retail_lake.operators.cleaning import latest_per_key
 from retail_lake.plans.daily import AS_OF, append_new
 from retail_lake.sales_columns import SALES_COLUMNS
 from retail_lake.sinks.tables import Lake
@@ -118,8 +117,7 @@ class IncrementalSales:
         worked out in one pass. ``clean.sales_versions`` keeps them, and
         ``clean_after`` reads the clean table as any of the loads left it.
         """
-        typed = sales.type_sales(raw)
-        chosen = latest_per_key(typed, ["order_id", "_ingest_ts"], sales.version_order(typed, sales.SALES_VERSION_ORDER))
+        chosen = sales.choose_versions(sales.type_sales(raw), per=("_ingest_ts",))
         next_arrival = F.lead("_ingest_ts").over(Window.partitionBy("order_id").orderBy("_ingest_ts"))
         versions = self.lake.overwrite(sales.with_verdict(chosen.withColumn("_replaced_at", next_arrival), self.as_of),
                                        "clean", "sales_versions")
