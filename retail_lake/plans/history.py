@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_lake.operators import sales
-from retail_lake.operators.cleaning import latest_per_key
 from retail_lake.plans.daily import AS_OF, SALES_CTES_SQL
 from retail_lake.plans.incremental import merge_versions
 from retail_lake.sales_columns import SALES_COLUMNS
@@ -27,8 +26,7 @@ HISTORY_COLUMNS = ["order_id", "valid_from", "valid_to", "accepted", *PAYLOAD]
 
 def arrived_versions(raw: DataFrame, as_of: _dt.date | str = AS_OF) -> DataFrame:
     """One version per order and arrival, chosen like the latest one of an order, and whether it passes the rules."""
-    typed = sales.type_sales(raw)
-    chosen = latest_per_key(typed, ["order_id", "_ingest_ts"], sales.version_order(typed, sales.SALES_VERSION_ORDER))
+    chosen = sales.choose_versions(sales.type_sales(raw), per=("_ingest_ts",))
     return sales.with_verdict(chosen, as_of).select(
         "order_id", F.col("_ingest_ts").alias("valid_from"), F.col("_accepted").alias("accepted"), *PAYLOAD,
         F.to_date("_ingest_ts").alias("arrival_day"))
@@ -46,12 +44,14 @@ class OrderHistory:
 
         Arrivals may come in any order, and one that comes again changes nothing.
         """
-        new = self.lake.checkpoint(arrived_versions(raw, self.as_of), "arrived_versions")
-        versions = new
-        if self.lake.exists(*VERSIONS):
-            earlier = self.lake.read(*VERSIONS).drop("valid_to").join(new.select("order_id"), "order_id", "left_semi")
-            versions = earlier.join(new.select("order_id", "valid_from"), ["order_id", "valid_from"], "left_anti").unionByName(new)
+        new = arrived_versions(raw, self.as_of)
         next_arrival = F.lead("valid_from").over(Window.partitionBy("order_id").orderBy("valid_from"))
+        if not self.lake.exists(*VERSIONS):
+            self.lake.overwrite(new.withColumn("valid_to", next_arrival), *VERSIONS, partition_by="arrival_day")
+            return self.versions()
+        new = self.lake.checkpoint(new, "arrived_versions")
+        earlier = self.lake.read(*VERSIONS).drop("valid_to").join(new.select("order_id"), "order_id", "left_semi")
+        versions = earlier.join(new.select("order_id", "valid_from"), ["order_id", "valid_from"], "left_anti").unionByName(new)
         ended = self.lake.checkpoint(versions.withColumn("valid_to", next_arrival), "ended_versions")
         merge_versions(self.lake, *VERSIONS, "arrival_day", ended, new)
         return self.versions()

@@ -2,7 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from retail_lake.operators import sales
+from retail_lake.plans.history import OrderHistory
+from retail_lake.sinks.tables import Lake
 
 RAW = ("order_id string, sale_date string, customer_id string, product_id string, product string, quantity string, amount string, "
        "region string, channel string, _ingest_ts timestamp, _source_file string")
@@ -25,3 +29,10 @@ def test_versions_are_ranked_once_after_one_shuffle(spark, capsys):
     text = plan(chosen, capsys)
     assert text.count("Exchange") == 1 and "WindowGroupLimit" not in text[text.index("Exchange"):]
     assert sorted((r["order_id"], str(r["amount"])) for r in chosen.collect()) == [("a", "2.00"), ("b", "3.00")]
+
+
+def test_first_load_of_the_history_writes_only_the_history(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), "first_history")
+    got = OrderHistory(lake).load(raw_sales(spark)).select("order_id", F.dayofmonth("valid_from"), F.dayofmonth("valid_to")).collect()
+    assert sorted(map(tuple, got), key=str) == [("a", 1, 2), ("a", 2, None), ("b", 1, None)]
+    assert not (tmp_path / "work").exists()
