@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from retail_lake.operators import sales
+from retail_lake.operators import kpis, sales
 from retail_lake.plans.history import OrderHistory
 from retail_lake.sinks.tables import Lake
 
@@ -36,3 +36,14 @@ def test_first_load_of_the_history_writes_only_the_history(spark, tmp_path):
     got = OrderHistory(lake).load(raw_sales(spark)).select("order_id", F.dayofmonth("valid_from"), F.dayofmonth("valid_to")).collect()
     assert sorted(map(tuple, got), key=str) == [("a", 1, 2), ("a", 2, None), ("b", 1, None)]
     assert not (tmp_path / "work").exists()
+
+
+def test_orders_and_customers_are_counted_after_they_meet(spark, capsys):
+    rows = [(None, None, "x", 1, "1.00"), (None, None, "x", 1, "2.00"), (None, None, "y", 1, None), ("d", "Sul", "z", None, None)]
+    sold = spark.createDataFrame(rows, "sale_date string, region string, order_id string, customer_id int, amount string") \
+                .withColumn("amount", F.col("amount").cast("decimal(12,2)"))
+    out = kpis.daily_kpis_basic(sold)
+    assert "Expand" not in plan(out, capsys)
+    assert dict(out.dtypes)["revenue"] == "decimal(22,2)" and dict(out.dtypes)["mean_ticket"] == "decimal(16,2)"
+    got = [[v if v is None else str(v) for v in r] for r in out.collect()]
+    assert sorted(got, key=str) == [["d", "Sul", "1", "0", None, None], [None, None, "2", "1", "3.00", "1.50"]]
