@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from retail_lake.operators import kpis, sales
+from retail_lake.operators import kpis, sales, star
 from retail_lake.plans.history import OrderHistory
 from retail_lake.sinks.tables import Lake
 
@@ -47,3 +47,13 @@ def test_orders_and_customers_are_counted_after_they_meet(spark, capsys):
     assert dict(out.dtypes)["revenue"] == "decimal(22,2)" and dict(out.dtypes)["mean_ticket"] == "decimal(16,2)"
     got = [[v if v is None else str(v) for v in r] for r in out.collect()]
     assert sorted(got, key=str) == [["d", "Sul", "1", "0", None, None], [None, None, "2", "1", "3.00", "1.50"]]
+
+
+def test_zorder_ranks_travel_to_the_rows(spark, capsys):
+    rows = spark.range(100).select(F.when(F.col("id") > 0, F.concat(F.lit("r"), F.col("id") % 5)).alias("region"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table whose size is not known to be small
+    try:
+        text = plan(star.with_zorder_key(rows, ["region"]), capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
