@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.operators import sales
@@ -117,20 +117,15 @@ class IncrementalSales:
         worked out in one pass. ``clean.sales_versions`` keeps them, and
         ``clean_after`` reads the clean table as any of the loads left it.
         """
-        chosen = sales.choose_versions(sales.type_sales(raw), per=("_ingest_ts",))
-        next_arrival = F.lead("_ingest_ts").over(Window.partitionBy("order_id").orderBy("_ingest_ts"))
-        versions = self.lake.overwrite(sales.with_verdict(chosen.withColumn("_replaced_at", next_arrival), self.as_of),
-                                       "clean", "sales_versions")
-        self.lake.overwrite(sales.accepted(versions.filter(F.col("_replaced_at").isNull())), "clean", "sales",
-                            partition_by="sale_date")
+        versions = self.lake.overwrite(sales.version_history(raw, self.as_of), "clean", "sales_versions")
+        self.lake.overwrite(sales.accepted(sales.in_force(versions)), "clean", "sales", partition_by="sale_date")
         self.lake.overwrite(sales.rejected(versions, self.at), "clean", "sales_quarantine")
         self._set_mark(versions)
         return self.lake.read("clean", "sales_quarantine")
 
     def clean_after(self, arrival: _dt.datetime) -> DataFrame:
         """The clean table as the load of ``arrival`` left it, after a replay."""
-        versions = self.lake.read("clean", "sales_versions").filter(F.col("_ingest_ts") <= F.lit(arrival))
-        return sales.accepted(versions.filter(F.col("_replaced_at").isNull() | (F.col("_replaced_at") > F.lit(arrival))))
+        return sales.accepted(sales.in_force(self.lake.read("clean", "sales_versions"), arrival))
 
 
 def sales_increment_since(source: DataFrame, target: DataFrame | None) -> DataFrame:

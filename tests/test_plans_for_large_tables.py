@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from retail_lake.operators import kpis, sales, star
+from retail_lake.plans.daily import AS_OF, DailyRun
 from retail_lake.plans.history import OrderHistory
 from retail_lake.sinks.tables import Lake
 
@@ -57,3 +58,27 @@ def test_zorder_ranks_travel_to_the_rows(spark, capsys):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def rejected_and_put_right(spark):
+    """Order c is rejected twice for its amount, then accepted twice; order d stays rejected."""
+    at = lambda day: dt.datetime(2025, 3, day, 6, tzinfo=dt.timezone.utc)
+    row = lambda order, amount, day: (order, "2025-03-01", "7", "1", "Mouse", "1", amount, "Sul", None, at(day), f"{day}.csv")
+    later = [row("c", "-1.00", 1), row("c", "-2.00", 2), row("c", "5.00", 3), row("c", "6.00", 4), row("d", "7.00", 1), row("d", None, 2)]
+    return raw_sales(spark).union(spark.createDataFrame(later, RAW))
+
+
+def test_states_of_the_fact_come_from_one_history_without_tables_between(spark, tmp_path):
+    raw = rejected_and_put_right(spark)
+    readings = spark.createDataFrame([("2025-03-01", "Sul", 20.0, 0.0, 50, dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc))],
+                                     "date string, region string, avg_temp double, rain_mm double, humidity_pct bigint, _ingest_ts timestamp")
+    versions = Lake(spark, f"{tmp_path}/history", "one_history").checkpoint(sales.version_history(raw, AS_OF), "versions")
+    for day in (1, 2, 3, None):
+        arrival = day and dt.datetime(2025, 3, day, 6, tzinfo=dt.timezone.utc)
+        run = DailyRun.of_state(Lake(spark, f"{tmp_path}/{day}", f"state_{day}"), versions, readings, arrival)
+        got = sorted(run.fact_rows().collect())
+        assert not (tmp_path / f"{day}/work/sales_chosen").exists() and not (tmp_path / f"{day}/clean/sales_enriched").exists()
+        some = raw.filter(F.col("_ingest_ts") <= F.lit(arrival)) if arrival else raw
+        whole = DailyRun(Lake(spark, f"{tmp_path}/{day}_whole", f"whole_{day}"), some, readings)
+        assert got == sorted(whole.fact.collect()) and got
+        assert run.sales_quarantine.count() == whole.sales_quarantine.count()
