@@ -127,6 +127,11 @@ class IncrementalSales:
         """The clean table as the load of ``arrival`` left it, after a replay."""
         return sales.accepted(sales.in_force(self.lake.read("clean", "sales_versions"), arrival))
 
+    def after_rejections(self) -> DataFrame:
+        """The versions that took the place of a rejected one (``order_id`` and ``_ingest_ts``), after a replay."""
+        replaced = self.lake.read("clean", "sales_versions").filter(~F.col("_accepted") & F.col("_replaced_at").isNotNull())
+        return replaced.select("order_id", F.col("_replaced_at").alias("_ingest_ts"))
+
 
 def sales_increment_since(source: DataFrame, target: DataFrame | None) -> DataFrame:
     """Raw rows strictly newer than the target's latest ingest time (2000-01-01 without a target)."""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from retail_lake.operators import kpis, sales, star
 from retail_lake.plans.daily import AS_OF, DailyRun
 from retail_lake.plans.history import OrderHistory
+from retail_lake.plans.incremental import IncrementalSales
+from retail_lake.plans.reports import reject_status
 from retail_lake.sinks.tables import Lake
 
 RAW = ("order_id string, sale_date string, customer_id string, product_id string, product string, quantity string, amount string, "
@@ -82,3 +84,13 @@ def test_states_of_the_fact_come_from_one_history_without_tables_between(spark,
         whole = DailyRun(Lake(spark, f"{tmp_path}/{day}_whole", f"whole_{day}"), some, readings)
         assert got == sorted(whole.fact.collect()) and got
         assert run.sales_quarantine.count() == whole.sales_quarantine.count()
+
+
+def test_status_of_rejects_needs_only_the_versions_after_them(spark, tmp_path):
+    raw = rejected_and_put_right(spark)
+    load = IncrementalSales(Lake(spark, str(tmp_path), "after_rejections"))
+    history, after = load.replay(raw), load.after_rejections()
+    assert sorted((r["order_id"], r["_ingest_ts"].day) for r in after.collect()) == [("c", 2), ("c", 3)]
+    got = sorted(reject_status(history, after).collect())
+    assert got == sorted(reject_status(history, raw).collect())
+    assert [(r["order_id"], r["rejections"], r["open"]) for r in got] == [("c", 2, False), ("d", 1, True)]
