@@ -71,11 +71,11 @@ def enforce_positive_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted sales exported as one CSV file per sale day, read back with the clean types."""
+    """Accepted sales exported as one gzipped CSV file per sale day, read back with the clean types."""
     run = DailyRun.from_feeds(spark, data_dir, "export_sales")
     clean = run.clean_sales
     folder = f"{run.lake.root}/landing/export/sales_daily"
-    export_by_day(clean, folder, "sale_date", "csv")
+    export_by_day(clean, folder, "sale_date", "csv", compression="gzip")
     return read_export(spark, folder, "csv", clean.schema)
 
 

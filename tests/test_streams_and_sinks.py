@@ -1,10 +1,12 @@
 """Streams (late data, restarts, file ingestion) and sinks (swaps, guards, slices, layout) on small rows."""
 
 import datetime as dt
+import gzip
 import json
 import os
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -178,6 +180,16 @@ def test_export_one_file_per_day_round_trip(spark, lake):
     assert back == {"P1": "a  ", "P2": None, "P3": None}
 
 
+def test_export_packs_the_file_of_each_day(spark, lake):
+    df = spark.createDataFrame([("a", dt.date(2025, 3, 1)), ("b", dt.date(2025, 3, 1)), ("c", dt.date(2025, 3, 2))], "order_id string, sale_date date")
+    folder = f"{lake.root}/export_packed"
+    export_by_day(df, folder, "sale_date", compression="gzip")
+    files = sorted(Path(folder.removeprefix("file:")).glob("day=*/part-*"))
+    assert [f.parent.name for f in files] == ["day=2025-03-01", "day=2025-03-02"]
+    assert [gzip.decompress(f.read_bytes()).splitlines()[0] for f in files] == [b"order_id,sale_date"] * 2
+    assert sorted(read_export(spark, folder, "csv", df.schema).collect()) == sorted(df.collect())
+
+
 def test_append_new_is_idempotent(spark, lake):
     df = spark.createDataFrame([("P1", "x"), (None, "y")], "order_id string, reason string")
     append_new(lake, df, "clean", "q", ["order_id", "reason"])
