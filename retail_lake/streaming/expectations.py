@@ -20,7 +20,7 @@ from retail_lake.functions.rules import holds
 from retail_lake.operators import kpis, quality
 from retail_lake.plans.raw import hard_expectations, soft_expectations, typed_for_expectations
 from retail_lake.sales_columns import SALES_COLUMNS
-from retail_lake.sinks.tables import Lake
+from retail_lake.sinks.tables import COMPRESSION, Lake
 
 METRICS_NAME = "sales_expectations"
 
@@ -77,7 +77,7 @@ def run_clean_stage(lake: Lake, source: DataFrame, layer: str, table: str, check
     path = f"{lake.folder(layer, table)}/stream"
     observed = ObservedTotals(METRICS_NAME)
     spark.streams.addListener(observed)
-    query = (kept.writeStream.format("parquet").outputMode("append").option("path", path)
+    query = (kept.writeStream.format("parquet").option("compression", COMPRESSION).outputMode("append").option("path", path)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     try:
         query.awaitTermination()

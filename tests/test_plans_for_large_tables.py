@@ -94,3 +94,12 @@ def test_status_of_rejects_needs_only_the_versions_after_them(spark, tmp_path):
     got = sorted(reject_status(history, after).collect())
     assert got == sorted(reject_status(history, raw).collect())
     assert [(r["order_id"], r["rejections"], r["open"]) for r in got] == [("c", 2, False), ("d", 1, True)]
+
+
+def test_tables_are_packed_with_zstandard(spark, tmp_path):
+    lake, rows = Lake(spark, str(tmp_path), "packed"), spark.range(10).withColumn("day", F.col("id") % 2)
+    lake.overwrite(rows, "clean", "whole")
+    lake.append(rows, "clean", "whole")
+    lake.overwrite(rows, "clean", "in_parts", partition_by="day")
+    files = list(tmp_path.rglob("part-*.parquet"))
+    assert files and all(f.name.endswith(".zstd.parquet") for f in files)
