@@ -10,6 +10,7 @@ from retail_lake.plans.history import OrderHistory
 from retail_lake.plans.incremental import IncrementalSales
 from retail_lake.plans.reports import reject_status
 from retail_lake.sinks.tables import Lake
+from retail_lake.sources.files import ingest_json
 
 RAW = ("order_id string, sale_date string, customer_id string, product_id string, product string, quantity string, amount string, "
        "region string, channel string, _ingest_ts timestamp, _source_file string")
@@ -103,3 +104,17 @@ def test_tables_are_packed_with_zstandard(spark, tmp_path):
     lake.overwrite(rows, "clean", "in_parts", partition_by="day")
     files = list(tmp_path.rglob("part-*.parquet"))
     assert files and all(f.name.endswith(".zstd.parquet") for f in files)
+
+
+def test_many_landing_files_are_listed_in_few_tasks(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for n in range(70):
+        (tmp_path / f"landing/{n}.json").write_text(f'{{"n": {n}}}\n')
+    before = spark.sparkContext._jsc.sc().dagScheduler().nextJobId()
+    raw = ingest_json(spark, f"{tmp_path}/landing", Lake(spark, f"{tmp_path}/lake", "few_tasks"), "raw", "numbers", f"{tmp_path}/checkpoint", as_text=False)
+    assert raw.count() == 70
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in range(before, spark.sparkContext._jsc.sc().dagScheduler().nextJobId())]
+    stages = [tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
+    tasks = [stage.numTasks for stage in stages if stage]
+    assert tasks and max(tasks) <= 64
