@@ -118,3 +118,21 @@ def test_many_landing_files_are_listed_in_few_tasks(spark, tmp_path):
     stages = [tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
     tasks = [stage.numTasks for stage in stages if stage]
     assert tasks and max(tasks) <= 64
+
+
+def test_rows_of_another_table_in_parts_are_written_without_a_shuffle(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), "from_parts")
+    source = lake.overwrite(spark.range(40).withColumn("day", F.col("id") % 4), "clean", "source", partition_by="day")
+    tracker, scheduler = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().dagScheduler()
+
+    def stages(table, **how):
+        before = scheduler.nextJobId()
+        lake.replace_partitions(source, "clean", table, "day", F.lit(True), **how)
+        return sum(len(tracker.getJobInfo(job).stageIds) for job in range(before, scheduler.nextJobId()))
+
+    assert stages("direct", from_parts=True) < stages("gathered")
+    # Day 1 loses all its rows, day 2 some, and day 3 isn't replaced.
+    rest = source.filter("day <> 1 AND id <> 2")
+    lake.replace_partitions(rest, "clean", "direct", "day", F.col("day") < 3, from_parts=True)
+    got = sorted(r["id"] for r in lake.read("clean", "direct").collect())
+    assert got == [n for n in range(40) if n % 4 != 1 and n != 2]
