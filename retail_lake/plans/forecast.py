@@ -7,12 +7,13 @@ scoring always loads it back from storage.
 from __future__ import annotations
 
 import json
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lake.operators import forecast
+from retail_lake.operators import forecast, kpis, star
 from retail_lake.plans.daily import DailyRun
 from retail_lake.sinks.tables import Lake
 
@@ -27,10 +28,19 @@ class ForecastRun:
         self._features = None
         self._split = None
 
+    @cached_property
+    def daily_kpis(self) -> DataFrame:
+        """The run's daily KPIs. If it has none yet, they come straight from the clean tables, as no forecast reads single orders."""
+        if "daily_kpis" in vars(self.daily):
+            return self.daily.daily_kpis
+        return self.lake.overwrite(kpis.daily_kpis(self.daily.fact_rows()), "business", "kpi_daily")
+
     @property
     def features(self) -> DataFrame:
         if self._features is None:
-            built = forecast.demand_features(self.daily.daily_kpis, self.daily.dim_date)
+            # The KPIs have a row for every day with sales, so the calendar needs no other table.
+            dates = self.lake.overwrite(star.dim_date(self.daily_kpis), "business", "dim_date")
+            built = forecast.demand_features(self.daily_kpis, dates)
             self._features = self.lake.overwrite(built, "business", "demand_features")
         return self._features
 
@@ -79,7 +89,7 @@ class ForecastRun:
         path = f"{self.model_path}_outlook"
         forecast.train_demand(known, self.params).write().overwrite().save(path)
         model = PipelineModel.load(path)
-        state, found = forecast.recent_revenue(self.daily.daily_kpis, self.features), None
+        state, found = forecast.recent_revenue(self.daily_kpis, self.features), None
         for number in range(1, days + 1):
             # One row per region; written, so that a day isn't worked out again for each later one.
             state = self.lake.checkpoint(forecast.next_day(state, model), f"outlook_day_{number}")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.operators import kpis, sales, star
 from retail_lake.plans.daily import AS_OF, DailyRun
+from retail_lake.plans.forecast import ForecastRun
 from retail_lake.plans.history import OrderHistory
 from retail_lake.plans.incremental import IncrementalSales
 from retail_lake.plans.reports import reject_status
@@ -136,3 +137,18 @@ def test_rows_of_another_table_in_parts_are_written_without_a_shuffle(spark, tmp
     lake.replace_partitions(rest, "clean", "direct", "day", F.col("day") < 3, from_parts=True)
     got = sorted(r["id"] for r in lake.read("clean", "direct").collect())
     assert got == [n for n in range(40) if n % 4 != 1 and n != 2]
+
+
+def test_forecasts_need_no_table_of_single_orders_beyond_the_clean_ones(spark, tmp_path):
+    at = dt.datetime(2025, 3, 20, 6, tzinfo=dt.timezone.utc)
+    days = [f"2025-03-{n:02d}" for n in range(1, 11)]
+    sold = spark.createDataFrame([(day, day, "7", "1", "Mouse", "1", f"{n}.00", "Sul", None, at, "a.csv") for n, day in enumerate(days, 1)], RAW)
+    readings = spark.createDataFrame([(day, "Sul", 20.0, 0.0, 50, at) for day in days],
+                                     "date string, region string, avg_temp double, rain_mm double, humidity_pct bigint, _ingest_ts timestamp")
+    run = ForecastRun(DailyRun(Lake(spark, f"{tmp_path}/new", "forecast_new"), sold, readings))
+    got = sorted(run.features.collect())
+    assert [(r["revenue"], r["revenue_lag7"]) for r in got] == [(8.0, 1.0), (9.0, 2.0), (10.0, 3.0)]
+    assert not (tmp_path / "new/business/fact_sales").exists() and not (tmp_path / "new/clean/sales_enriched").exists()
+    known = DailyRun(Lake(spark, f"{tmp_path}/known", "forecast_known"), sold, readings)
+    known.run_all()
+    assert sorted(ForecastRun(known).features.collect()) == got
